@@ -9,10 +9,12 @@ use the session setting ``hirelens.as_of`` if present, else today's date.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.plans import funnel
+from hirelens.functions.scalars import resolve_as_of
+from hirelens.plans import awards, funnel
 from hirelens.sources.catalog import Tables
 
 AsOf = dt.date | str | None
@@ -59,3 +61,94 @@ def approx_distinct_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Per employer company: estimated distinct candidates submitted."""
     t = Tables(spark, root)
     return funnel.approx_distinct_candidates(t.job_posting, t.submission)
+
+
+# Award requests ----------------------------------------------------------------
+
+def _award_rows(t: Tables) -> DataFrame:
+    return awards.award_rows(t.hire_message, t.message, t.submission, t.job_posting, t.person)
+
+
+def _award_fx(t: Tables, as_of: AsOf) -> DataFrame:
+    requests = awards.award_requests(t.hire_message, t.message, t.submission, t.job_posting)
+    return awards.award_fx(requests, t.conversion_rate, as_of)
+
+
+def award_reply_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each award request with each direct reply, Pending when unanswered."""
+    t = Tables(spark, root)
+    return awards.award_reply_pairs(t.hire_message, t.message)
+
+
+def first_accepted_award(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission, its earliest accepted award request."""
+    t = Tables(spark, root)
+    return awards.first_accepted_award(t.hire_message, t.message)
+
+
+def award_acceptance_by_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer company: award requests accepted, only declined and pending."""
+    t = Tables(spark, root)
+    return awards.award_acceptance_by_employer(t.hire_message, t.message, t.submission,
+                                               t.job_posting)
+
+
+def symmetric_contract_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each award row with every contract in force between its two sides."""
+    t = Tables(spark, root)
+    return awards.symmetric_contract_match(_award_rows(t), t.contract)
+
+
+def commission_rate(spark: SparkSession, root: str,
+                    standard: Decimal = awards.STANDARD_COMMISSION,
+                    retained: Decimal = awards.RETAINED_COMMISSION) -> DataFrame:
+    """The platform commission fraction of each award row and matching contract."""
+    t = Tables(spark, root)
+    matched = awards.contract_matches(_award_rows(t), t.contract)
+    return awards.commission_rate(matched, standard, retained)
+
+
+def retainer_paid(spark: SparkSession, root: str) -> DataFrame:
+    """Retainer already paid on each award row's retained posting."""
+    t = Tables(spark, root)
+    return awards.retainer_paid(_award_rows(t), t.company, t.ledger_entry)
+
+
+def placement_type(spark: SparkSession, root: str) -> DataFrame:
+    """Placement label of each award row, contract and placement transaction type."""
+    t = Tables(spark, root)
+    matched = awards.contract_matches(_award_rows(t), t.contract)
+    return awards.placement_types(matched, t.ledger_entry).select(
+        "hire_message_id", "contract_id", "transaction_id", "transaction_type_id", "placement_type")
+
+
+def rate_asof_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Latest USD rate of each request's currency at the request time."""
+    t = Tables(spark, root)
+    return awards.rate_asof_lookup(t.hire_message, t.message, t.conversion_rate)
+
+
+def hire_fx_conversion(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Each award request's salary in US dollars at the rate the award rules choose."""
+    t = Tables(spark, root)
+    return awards.hire_fx_conversion(_award_fx(t, resolve_as_of(spark, as_of)))
+
+
+def fx_reported_rate(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The conversion date and rounded rate shown on the award report."""
+    t = Tables(spark, root)
+    as_of = resolve_as_of(spark, as_of)
+    return awards.fx_reported_rate(_award_fx(t, as_of), as_of)
+
+
+def award_fee(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Each award request's fee, type, display percentage and US-dollar value."""
+    t = Tables(spark, root)
+    return awards.award_fee(_award_fx(t, resolve_as_of(spark, as_of)))
+
+
+def award_net_split(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Platform, employer and recruiter nets of each award, local and USD."""
+    t = Tables(spark, root)
+    return awards.award_net_split(_award_rows(t), t.contract, t.company, t.ledger_entry,
+                                  t.message, t.conversion_rate, resolve_as_of(spark, as_of))
