@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.scalars import resolve_as_of
-from hirelens.plans import awards, funnel
+from hirelens.plans import awards, funnel, hires, ledger
 from hirelens.sources.catalog import Tables
 
 AsOf = dt.date | str | None
@@ -152,3 +152,94 @@ def award_net_split(spark: SparkSession, root: str, as_of: AsOf = None) -> DataF
     t = Tables(spark, root)
     return awards.award_net_split(_award_rows(t), t.contract, t.company, t.ledger_entry,
                                   t.message, t.conversion_rate, resolve_as_of(spark, as_of))
+
+
+# Hires and payments ----------------------------------------------------------------
+
+def _hire_rows(t: Tables, parties: bool = False) -> DataFrame:
+    rows = hires.hire_rows(t.hire, t.submission, t.job_posting)
+    return hires.with_parties(rows, t.person) if parties else rows
+
+
+def contract_interval_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each hire with the preferred-vendor contracts in force at its start date."""
+    t = Tables(spark, root)
+    return hires.contract_interval_match(_hire_rows(t, parties=True), t.contract)
+
+
+def vendor_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Contract terms and vendor type of each hire."""
+    t = Tables(spark, root)
+    return hires.vendor_terms(_hire_rows(t, parties=True), t.contract, t.ledger_entry)
+
+
+def payment_timeliness(spark: SparkSession, root: str) -> DataFrame:
+    """On-time date, due date and payment-term status of each hire payment record."""
+    t = Tables(spark, root)
+    return hires.payment_timeliness(_hire_rows(t), t.person, t.company, t.payment)
+
+
+def adjusted_payment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Payment status of each hire payment record against the hire's creation time."""
+    t = Tables(spark, root)
+    return hires.adjusted_payment_status(t.hire, t.payment)
+
+
+def hire_payment_table(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly hire payment table (see :func:`write_hire_payment_table`)."""
+    t = Tables(spark, root)
+    return hires.hire_payment_table(_hire_rows(t), t.person, t.company, t.payment, t.ledger_entry)
+
+
+def payment_late_rate_by_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer and start year: paid hire records and how many were late."""
+    t = Tables(spark, root)
+    return hires.payment_late_rate_by_employer(_hire_rows(t), t.person, t.company, t.payment)
+
+
+def hire_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days from posting creation to each hiring milestone."""
+    t = Tables(spark, root)
+    return hires.hire_cycle_times(_hire_rows(t), t.hire_message, t.message)
+
+
+def fiscal_year_of_start(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal year of each start date, for April and June years."""
+    return hires.fiscal_year_of_start(Tables(spark, root).hire)
+
+
+def period_award_buckets(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Each hire's USD award in fiscal and calendar year buckets around the run date."""
+    t = Tables(spark, root)
+    return hires.period_award_buckets(_hire_rows(t), t.conversion_rate, resolve_as_of(spark, as_of))
+
+
+def hire_ledger_nets(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Nets of each hire's latest placement transaction, local and USD."""
+    t = Tables(spark, root)
+    return hires.hire_ledger_nets(_hire_rows(t), t.ledger_entry, t.company, t.conversion_rate,
+                                  resolve_as_of(spark, as_of))
+
+
+def approx_time_to_hire_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer: approximate median and 90th percentile of days to start."""
+    return hires.approx_time_to_hire_quantiles(_hire_rows(Tables(spark, root)))
+
+
+# Ledger ------------------------------------------------------------------------------
+
+def latest_placement_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission, its latest placement transaction."""
+    return ledger.latest_placement_transaction(Tables(spark, root).ledger_entry)
+
+
+def employer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Net employer spend per submission from the ledger."""
+    t = Tables(spark, root)
+    return ledger.employer_spend(t.ledger_entry, t.company)
+
+
+def revenue_modified_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Hires whose submission's transactions carry a positive revenue modification."""
+    t = Tables(spark, root)
+    return ledger.revenue_modified_flag(t.hire, t.ledger_entry)

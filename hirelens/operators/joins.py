@@ -70,14 +70,16 @@ def party_interval_matches(rows: DataFrame, row_id: str, at: str,
 
     Each row's party pairs are exploded (at most ``len(A) * len(B)``), joined
     to the contracts on the pair as an equi-key, and a contract reached
-    through several pairs counts once. Returns ``row_id`` plus ``keep`` for
-    every match; rows without a match are absent (callers left-join).
+    through several pairs counts once. Returns ``row_id``, ``contract_id`` and
+    ``keep`` (contract columns, or ``at``) for every match; rows without a match are absent
+    (callers left-join).
     """
     pairs = [F.struct(F.col(a).alias("p1"), F.col(b).alias("p2")) for a in sides_a for b in sides_b]
     probes = (rows.select(row_id, at, F.explode(F.array_distinct(F.array(*pairs))).alias("pair"))
               .select(row_id, at, "pair.p1", "pair.p2")
               .where(F.col("p1").isNotNull() & F.col("p2").isNotNull() & F.col(at).isNotNull()))
-    extra = [c for c in keep if c not in ("contract_id", "start_date", "end_date")]
+    extra = [c for c in keep if c in contracts.columns
+             and c not in ("contract_id", "start_date", "end_date")]
     base = contracts.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
     forward = base.select("contract_id", F.col("source_party_id").alias("p1"),
                           F.col("target_party_id").alias("p2"), "start_date", "end_date", *extra)
@@ -88,7 +90,8 @@ def party_interval_matches(rows: DataFrame, row_id: str, at: str,
         oriented = forward.unionByName(backward)
     matched = (probes.join(oriented, ["p1", "p2"])
                .where((F.col("start_date") <= F.col(at)) & (F.col(at) <= F.col("end_date"))))
-    return matched.select(row_id, *keep).dropDuplicates([row_id, "contract_id"])
+    cols = ["contract_id", *[c for c in keep if c != "contract_id"]]
+    return matched.select(row_id, *cols).dropDuplicates([row_id, "contract_id"])
 
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order: str,
