@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.scalars import resolve_as_of
-from hirelens.plans import awards, funnel, hires, ledger
+from hirelens.plans import awards, employers, funnel, hires, intake, ledger, postings
 from hirelens.sources.catalog import Tables
 
 AsOf = dt.date | str | None
@@ -243,3 +243,51 @@ def revenue_modified_flag(spark: SparkSession, root: str) -> DataFrame:
     """Hires whose submission's transactions carry a positive revenue modification."""
     t = Tables(spark, root)
     return ledger.revenue_modified_flag(t.hire, t.ledger_entry)
+
+
+# Employers and postings --------------------------------------------------------------
+
+def employer_posting_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last live posting time of every employer company."""
+    t = Tables(spark, root)
+    return employers.employer_posting_span(t.company, t.job_posting)
+
+
+def posting_quarter_counts(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Per hiring manager: postings created in each quarter of the run date's year."""
+    t = Tables(spark, root)
+    return employers.posting_quarter_counts(t.job_posting, resolve_as_of(spark, as_of))
+
+
+def email_suppression(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Days since last login and email-suppression indicators per user."""
+    t = Tables(spark, root)
+    return employers.email_suppression(t.person, resolve_as_of(spark, as_of))
+
+
+def user_posting_kpis(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Posting measures per employer user."""
+    t = Tables(spark, root)
+    return employers.user_posting_kpis(t.job_posting, t.submission, t.person, t.hire,
+                                       t.hire_message, t.message, resolve_as_of(spark, as_of))
+
+
+def user_engagement_metrics(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Competition and engagement percentages, days till drop and user source."""
+    t = Tables(spark, root)
+    as_of = resolve_as_of(spark, as_of)
+    kpis = employers.user_posting_kpis(t.job_posting, t.submission, t.person, t.hire,
+                                       t.hire_message, t.message, as_of)
+    return employers.user_engagement_metrics(kpis, t.person, as_of)
+
+
+def posting_usd_report(spark: SparkSession, root: str) -> DataFrame:
+    """Postings and their hires with fee and salary range in US dollars."""
+    t = Tables(spark, root)
+    return postings.posting_usd_report(t.job_posting, t.company, t.submission, t.hire,
+                                       t.conversion_rate)
+
+
+def raw_intake_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Row, repeat and key-conflict counts of every raw table, read with its schema."""
+    return intake.raw_intake_validation(spark, root)

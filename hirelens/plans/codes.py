@@ -116,3 +116,11 @@ VENDOR_TYPE_MAP = {
 PAYMENT_LABELS = {"R": "Refunded", "U": "Unpaid"}
 ADJUSTED_PAYMENT_LABELS = {"R": "Refunded", "U": "Unpaid", "PP": "Partial Payment"}
 MIN_DUE_TERM_DAYS = 60
+
+# Employer user source by the user's workflow handler; any other is STANDARD.
+USER_SOURCE_LABELS = {
+    "WorkableHiringManager": "WORKABLE",
+    "ConnectHiringManager": "Connect Direct",
+    "GreenhouseHiringManager": "Greenhouse",
+}
+DEFAULT_USER_SOURCE = "STANDARD"
