@@ -14,8 +14,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.scalars import resolve_as_of
-from hirelens.plans import awards, employers, funnel, hires, intake, ledger, postings
+from hirelens.plans import (
+    awards, employers, funnel, hires, intake, ledger, postings, reports,
+)
 from hirelens.sources.catalog import Tables
+from hirelens.streaming import incremental
 
 AsOf = dt.date | str | None
 
@@ -291,3 +294,41 @@ def posting_usd_report(spark: SparkSession, root: str) -> DataFrame:
 def raw_intake_validation(spark: SparkSession, root: str) -> DataFrame:
     """Row, repeat and key-conflict counts of every raw table, read with its schema."""
     return intake.raw_intake_validation(spark, root)
+
+
+# Wide stored reports -------------------------------------------------------------------
+
+def award_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The award report, one row per request, contract, placement type and reply."""
+    t = Tables(spark, root)
+    return reports.award_report(_award_rows(t), t.contract, t.company, t.ledger_entry, t.message,
+                                t.conversion_rate, resolve_as_of(spark, as_of))
+
+
+def hire_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The nightly hire report: paid, accepted, placed hires with terms and nets."""
+    t = Tables(spark, root)
+    return reports.hire_report(t.hire, t.submission, t.job_posting, t.person, t.company,
+                               t.payment, t.hire_message, t.message, t.ledger_entry, t.contract,
+                               t.conversion_rate, resolve_as_of(spark, as_of))
+
+
+def hire_report_enriched(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The hire report widened with awards, cycle times and fiscal periods."""
+    t = Tables(spark, root)
+    as_of = resolve_as_of(spark, as_of)
+    base = hire_report(spark, root, as_of)
+    return reports.hire_report_enriched(base, t.hire, t.submission, t.job_posting,
+                                        t.hire_message, t.message, t.conversion_rate, as_of)
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The interview funnel kept current from the status history stream."""
+    return incremental.funnel_stream(spark, root)
+
+
+def ledger_net_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger balances per company and chart type kept current from journal lines."""
+    return incremental.ledger_net_stream(spark, root)

@@ -325,12 +325,13 @@ def rate_asof_lookup(hire_message: DataFrame, message: DataFrame,
 NET = T.DecimalType(20, 2)
 
 
-def award_net_split(rows: DataFrame, contract: DataFrame, company: DataFrame,
-                    ledger: DataFrame, message: DataFrame, conversion_rate: DataFrame,
-                    as_of: dt.date | str | None = None,
-                    standard: Decimal = STANDARD_COMMISSION,
-                    retained: Decimal = RETAINED_COMMISSION) -> DataFrame:
-    """Platform, employer and recruiter nets of each award row, local and USD.
+def award_split_rows(rows: DataFrame, contract: DataFrame, company: DataFrame,
+                     ledger: DataFrame, message: DataFrame, conversion_rate: DataFrame,
+                     as_of: dt.date | str | None = None,
+                     standard: Decimal = STANDARD_COMMISSION,
+                     retained: Decimal = RETAINED_COMMISSION) -> DataFrame:
+    """Award rows with fee, currency, contract, placement type, reply,
+    retainer, commission and the three nets, local and USD.
 
     Rows are one per award request, matching contract, placement type of the
     submission and reply. A net is the posted amount of the row's transaction
@@ -345,7 +346,7 @@ def award_net_split(rows: DataFrame, contract: DataFrame, company: DataFrame,
     typed = placement_types(matched, ledger)
     with_reply = typed.join(
         replies(message).select(F.col("request_message_id").alias("message_id"), "reply_message_id",
-                                "response_code"), "message_id", "left")
+                                "reply_date", "response_code"), "message_id", "left")
     retainer = retainer_paid(rows, company, ledger)
     gross = company.select(F.col("company_id").alias("posting_company_id"),
                            is_y("retained_gross_up_flag").alias("gross_up"))
@@ -367,7 +368,7 @@ def award_net_split(rows: DataFrame, contract: DataFrame, company: DataFrame,
     accepted = F.col("response_code").eqNullSafe("A")
     rate = F.col("usd_rate").cast(T.DecimalType(12, 6))
     fee = F.col("fee_amount").cast(T.DecimalType(18, 2))
-    cols = {}
+    cols = {"award_response": F.coalesce(F.col("response_code"), F.lit("Pending"))}
     for side, factor in factors.items():
         post = F.when(accepted, F.col(f"posted_{side}_net"))
         factor4 = factor.cast(T.DecimalType(5, 4))
@@ -375,6 +376,22 @@ def award_net_split(rows: DataFrame, contract: DataFrame, company: DataFrame,
         cols[f"{side}_net"] = F.coalesce(post, estimate).cast(NET)
         estimate_usd = (fee - F.coalesce(F.col(retainers[side]), F.lit(0))) * factor4 * rate
         cols[f"{side}_net_usd"] = F.round(F.coalesce(post, estimate_usd), 2).cast(NET)
-    return df.select(HMID, "contract_id", "transaction_id", "reply_message_id",
-                     F.coalesce(F.col("response_code"), F.lit("Pending")).alias("award_response"),
-                     "placement_type", "commission", *[v.alias(k) for k, v in cols.items()])
+    return df.withColumns(cols)
+
+
+NET_SPLIT_COLUMNS = [
+    HMID, "contract_id", "transaction_id", "reply_message_id", "award_response", "placement_type",
+    "commission", "platform_net", "platform_net_usd", "employer_net", "employer_net_usd",
+    "recruiter_net", "recruiter_net_usd",
+]
+
+
+def award_net_split(rows: DataFrame, contract: DataFrame, company: DataFrame,
+                    ledger: DataFrame, message: DataFrame, conversion_rate: DataFrame,
+                    as_of: dt.date | str | None = None,
+                    standard: Decimal = STANDARD_COMMISSION,
+                    retained: Decimal = RETAINED_COMMISSION) -> DataFrame:
+    """Platform, employer and recruiter nets of each award row, local and USD
+    (see :func:`award_split_rows`)."""
+    return award_split_rows(rows, contract, company, ledger, message, conversion_rate, as_of,
+                            standard, retained).select(NET_SPLIT_COLUMNS)

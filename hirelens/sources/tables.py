@@ -28,6 +28,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (rather than a folder)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the complete versions under ``path``, oldest first."""
     fs, hpath = _fs(spark, path)
