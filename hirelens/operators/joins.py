@@ -91,7 +91,7 @@ def party_interval_matches(rows: DataFrame, row_id: str, at: str,
     matched = (probes.join(oriented, ["p1", "p2"])
                .where((F.col("start_date") <= F.col(at)) & (F.col(at) <= F.col("end_date"))))
     cols = ["contract_id", *[c for c in keep if c != "contract_id"]]
-    return matched.select(row_id, *cols).dropDuplicates([row_id, "contract_id"])
+    return matched.select(row_id, *cols).distinct()
 
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order: str,

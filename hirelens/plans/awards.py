@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.operators.rows import drop_copies
 from hirelens.functions.scalars import days_between, is_y, run_midnight
 from hirelens.operators.joins import party_interval_matches
 from hirelens.plans import ledger as L
@@ -50,9 +51,8 @@ def award_requests(hire_message: DataFrame, message: DataFrame, submission: Data
     """Award requests whose request message, submission and posting exist,
     with the request, submission and posting attributes the award rules use."""
     req = message.select("message_id", F.col("creation_date").alias("request_date"))
-    subs = (submission.select(SID, PID, "recruiter_person_id",
-                              F.col("creation_date").alias("sub_created"))
-            .dropDuplicates([SID]))
+    subs = drop_copies(submission.select(SID, PID, "recruiter_person_id",
+                                         F.col("creation_date").alias("sub_created")), SID)
     post = job_posting.select(
         PID, F.col("company_id").alias("posting_company_id"), "hiring_manager_person_id",
         F.col("workflow_handler_name").alias("handler"), "retained_flag", "flat_fee_flag",
@@ -119,7 +119,7 @@ def award_acceptance_by_employer(hire_message: DataFrame, message: DataFrame,
     outcome = (replies(message).groupBy("request_message_id").agg(
         F.bool_or(code == "A").alias("has_a"), F.bool_or(code == "D").alias("has_d"),
         F.bool_or(code.isNotNull()).alias("has_code")))
-    subs = submission.select(SID, PID).dropDuplicates([SID])
+    subs = drop_copies(submission.select(SID, PID), SID)
     post = job_posting.select(PID, "company_id")
     reqs = (hire_message.select(HMID, SID, F.col("message_id").alias("request_message_id"))
             .join(subs, SID).join(post, PID)
@@ -175,41 +175,54 @@ def commission_rate(matched: DataFrame, standard: Decimal = STANDARD_COMMISSION,
 
 # Retainers ------------------------------------------------------------------------
 
-def retainer_paid(rows: DataFrame, company: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Retainer already paid on a retained posting, to deduct from the company
-    and recruiter estimates. Zero unless the posting is retained; NULL when a
-    retained posting has no retainer lines.
-
-    Retainer lines are reduced per posting and account company first; the
-    award rows then pick the company whose lines count (the recruiter's when
-    the employer grosses up, else the employer's) as a computed join key.
-    """
+def retainer_sums(ledger: DataFrame) -> DataFrame:
+    """Retainer lines (type 35) reduced per posting and account company: all
+    lines, lines off the platform revenue lookup, and lines on the employer
+    lookups. Empty sums are NULL."""
     lines = (ledger.where((F.col("transaction_type_id") == RETAINER_TYPE)
                           & F.col(PID).isNotNull())
              .select(PID, "entry_id", "account_company_id", "chart_lookup_id", "amount"))
     lookup = F.col("chart_lookup_id")
-    sums = (L.distinct_lines(lines, PID).groupBy(PID, "account_company_id").agg(
+    return (L.distinct_lines(lines, PID).groupBy(PID, "account_company_id").agg(
         F.sum("amount").alias("all_lines"),
         F.sum(F.when(lookup != PLATFORM_REVENUE_LOOKUP, F.col("amount"))).alias("not_revenue"),
         F.sum(F.when(lookup.isin(list(EMPLOYER_LOOKUPS)), F.col("amount"))).alias("employer_lookups"),
     ))
+
+
+def with_retainers(rows: DataFrame, company: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add ``retainer_company`` and ``retainer_recruiter`` to award rows.
+
+    Zero unless the posting is retained; then the retainer lines of the
+    posting's company (or, when the employer grosses up, of the recruiter's
+    company), NULL when there are none. The company is a computed join key,
+    so this is one equi-join with the per-posting sums.
+    """
     gross_up = company.select(F.col("company_id").alias("posting_company_id"),
                               is_y("retained_gross_up_flag").alias("gross_up"))
-    keyed = (rows.select(HMID, PID, "posting_company_id", "recruiter_company_id", "retained_flag")
-             .join(gross_up, "posting_company_id", "left")
+    keyed = (rows.join(gross_up, "posting_company_id", "left")
              .withColumn("gross_up", F.coalesce(F.col("gross_up"), F.lit(False)))
-             .withColumn("account_company_id",
+             .withColumn("_retainer_company_id",
                          F.when(F.col("gross_up"), F.col("recruiter_company_id"))
                          .otherwise(F.col("posting_company_id"))))
-    joined = keyed.join(sums, [PID, "account_company_id"], "left")
+    sums = sums.withColumnRenamed("account_company_id", "_retainer_company_id")
+    joined = keyed.join(sums, [PID, "_retainer_company_id"], "left")
     zero = F.lit(0).cast(SUM_MONEY)
     retained = is_y("retained_flag")
     company_part = F.when(F.col("gross_up"), F.col("all_lines")).otherwise(F.col("not_revenue"))
     recruiter_part = F.when(F.col("gross_up"), F.col("all_lines")).otherwise(F.col("employer_lookups"))
-    return joined.select(
-        HMID,
-        F.when(retained, company_part).otherwise(zero).cast(SUM_MONEY).alias("retainer_company"),
-        F.when(retained, recruiter_part).otherwise(zero).cast(SUM_MONEY).alias("retainer_recruiter"))
+    return joined.withColumns({
+        "retainer_company": F.when(retained, company_part).otherwise(zero).cast(SUM_MONEY),
+        "retainer_recruiter": F.when(retained, recruiter_part).otherwise(zero).cast(SUM_MONEY),
+    }).drop("_retainer_company_id", "all_lines", "not_revenue", "employer_lookups")
+
+
+def retainer_paid(rows: DataFrame, company: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Retainer already paid on a retained posting, to deduct from the company
+    and recruiter estimates of each award row."""
+    base = rows.select(HMID, PID, "posting_company_id", "recruiter_company_id", "retained_flag")
+    return with_retainers(base, company, retainer_sums(ledger)).select(
+        HMID, "retainer_company", "retainer_recruiter")
 
 
 # Placement type -------------------------------------------------------------------
@@ -347,11 +360,8 @@ def award_split_rows(rows: DataFrame, contract: DataFrame, company: DataFrame,
     with_reply = typed.join(
         replies(message).select(F.col("request_message_id").alias("message_id"), "reply_message_id",
                                 "reply_date", "response_code"), "message_id", "left")
-    retainer = retainer_paid(rows, company, ledger)
-    gross = company.select(F.col("company_id").alias("posting_company_id"),
-                           is_y("retained_gross_up_flag").alias("gross_up"))
-    posted = L.award_transaction_nets(ledger, company, typed.where(F.col("transaction_id").isNotNull()))
-    df = (with_reply.join(retainer, HMID, "left").join(gross, "posting_company_id", "left")
+    posted = L.award_transaction_nets(ledger, company)
+    df = (with_retainers(with_reply, company, retainer_sums(ledger))
           .join(posted, "transaction_id", "left")
           .withColumn("commission", commission_column(standard, retained)))
     c = F.col("commission")

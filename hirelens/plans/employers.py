@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.operators.rows import drop_copies
 from hirelens.functions.scalars import days_between, one_of, run_date, run_midnight, value_map
 from hirelens.plans.codes import (
     ACTIVE_INTERVIEW_STATUSES, ACTIVE_STATUSES, DEAD_POSTING_STATUSES, DEFAULT_USER_SOURCE,
@@ -88,8 +89,8 @@ def user_posting_kpis(job_posting: DataFrame, submission: DataFrame, person: Dat
     Engagement means a recruiting agency that submitted a candidate; a
     competition posting has two or more engaged agencies.
     """
-    subs = submission.select("submission_id", PID, "recruiter_person_id",
-                             "submission_status").dropDuplicates(["submission_id"])
+    subs = drop_copies(submission.select("submission_id", PID, "recruiter_person_id",
+                                         "submission_status"), "submission_id")
     agencies = person.select(F.col("person_id").alias("recruiter_person_id"),
                              F.col("company_id").alias("agency_id"))
     cur = F.col("submission_status")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.scalars import one_of, ratio_2dp
+from hirelens.operators.rows import drop_copies
 from hirelens.plans.codes import (
     ACTIVE_INTERVIEW_STATUSES, ACTIVE_STATUSES, HIRED_STATUSES, IN_PERSON_STATUSES,
     NOT_OPENED_STATUSES, PHONE_STATUSES, REJECTED_STATUSES, REPORTABLE_STAGES,
@@ -38,10 +39,14 @@ def _tag(status: str) -> str:
 
 
 def distinct_submissions(submission: DataFrame) -> DataFrame:
-    """Submissions with exact repeats removed, keeping the funnel's columns."""
-    return (submission
-            .select(SID, PID, "candidate_id", "submission_status", "creation_date")
-            .dropDuplicates([SID]))
+    """Submissions with exact repeats removed, keeping the funnel's columns,
+    hash-partitioned by submission.
+
+    Copies are equal in every column, so removing repeated projected rows
+    removes the copies; grouping on the row itself (no aggregate buffers)
+    stays a hash aggregation.
+    """
+    return drop_copies(submission.select(SID, PID, "submission_status", "creation_date"), SID)
 
 
 def distinct_history(history: DataFrame, statuses=None) -> DataFrame:
@@ -53,8 +58,7 @@ def distinct_history(history: DataFrame, statuses=None) -> DataFrame:
     h = history.select("submission_status_history_id", SID, "status", "creation_date")
     if statuses is not None:
         h = h.where(F.col("status").isin(list(statuses)))
-    return (h.repartition(SID)
-            .dropDuplicates([SID, "submission_status_history_id"]))
+    return drop_copies(h, SID)
 
 
 def history_by_submission(submission: DataFrame, history: DataFrame,
@@ -71,8 +75,7 @@ def history_by_submission(submission: DataFrame, history: DataFrame,
         wanted |= set(PHONE_STATUSES) | set(IN_PERSON_STATUSES)
     if furthest or current:
         wanted |= set(REPORTABLE_STAGES)
-    s = distinct_submissions(submission).select(
-        SID, PID, "submission_status", F.col("creation_date").alias("sub_created"))
+    s = distinct_submissions(submission).withColumnRenamed("creation_date", "sub_created")
     h = distinct_history(history, sorted(wanted))
     hs = h.join(s, SID)
     st, ts, cur = F.col("status"), F.col("creation_date"), F.col("submission_status")

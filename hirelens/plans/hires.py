@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.operators.rows import drop_copies
 from hirelens.functions.scalars import (
     add_days, days_between, elapsed_days, fiscal_year, floor_at, is_y, run_date, value_map,
 )
@@ -37,9 +38,8 @@ ON_TIME, LATE = "Paid - On Time", "Paid - Late"
 
 def hire_rows(hire: DataFrame, submission: DataFrame, job_posting: DataFrame) -> DataFrame:
     """Hires whose submission and posting exist, with their attributes."""
-    subs = (submission.select(SID, PID, "recruiter_person_id",
-                              F.col("creation_date").alias("sub_created"))
-            .dropDuplicates([SID]))
+    subs = drop_copies(submission.select(SID, PID, "recruiter_person_id",
+                                         F.col("creation_date").alias("sub_created")), SID)
     post = job_posting.select(
         PID, F.col("company_id").alias("posting_company_id"), "hiring_manager_person_id",
         F.col("currency_code").alias("posting_currency"),
@@ -128,6 +128,21 @@ def adjusted_status(hire_created: Column) -> Column:
             .otherwise(value_map(code, ADJUSTED_PAYMENT_LABELS, keep_unmatched=True)))
 
 
+def payment_status_columns() -> dict[str, Column]:
+    """On-time and due dates and both payment statuses, from ``hire_date``,
+    ``term`` (the manager company's payment term), ``hire_created`` and the
+    payment record's columns."""
+    term, hire_date = F.col("term"), F.col("hire_date")
+    on_time = add_days(hire_date, "term")
+    due = F.when(term.isNotNull(), add_days(hire_date, F.greatest(term, F.lit(MIN_DUE_TERM_DAYS))))
+    return {
+        "on_time_date": on_time,
+        "due_date": due,
+        "unadjusted_status": unadjusted_status(hire_date, on_time),
+        "adjusted_status": adjusted_status(F.col("hire_created")),
+    }
+
+
 def hire_payments(rows: DataFrame, person: DataFrame, company: DataFrame,
                   payment: DataFrame) -> DataFrame:
     """Hire rows with each distinct payment record, the manager's company and
@@ -142,16 +157,7 @@ def hire_payments(rows: DataFrame, person: DataFrame, company: DataFrame,
                         "hiring_manager_person_id")
             .join(managers, "hiring_manager_person_id").join(terms, "manager_company_id")
             .join(pay, HID))
-    term, hire_date = F.col("term"), F.col("hire_date")
-    on_time = add_days(hire_date, "term")
-    due = F.when(term.isNotNull(), add_days(hire_date, F.greatest(term, F.lit(MIN_DUE_TERM_DAYS))))
-    return base.withColumns({
-        "on_time_date": on_time,
-        "due_date": due,
-    }).withColumns({
-        "unadjusted_status": unadjusted_status(hire_date, F.col("on_time_date")),
-        "adjusted_status": adjusted_status(F.col("hire_created")),
-    })
+    return base.withColumns(payment_status_columns())
 
 
 PAYMENT_TIMELINESS_COLUMNS = [HID, "payment_status", "count_as_on_time", "last_payment_date",
@@ -274,7 +280,7 @@ def hire_ledger_nets(rows: DataFrame, ledger: DataFrame, company: DataFrame,
     """Nets of each hire's latest placement transaction, local and USD."""
     latest = L.latest_placement_transaction(ledger).select(SID, "transaction_id")
     with_txn = rows.join(latest, SID)
-    nets = L.hire_transaction_nets(ledger, company, with_txn.select("transaction_id"))
+    nets = L.hire_transaction_nets(ledger, company)
     fx = with_award_usd(with_txn.join(nets, "transaction_id", "left"), conversion_rate, as_of)
     rate = F.col("hire_usd_rate")
     sides = ["platform_net", "recruiter_net", "employer_net"]

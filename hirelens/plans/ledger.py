@@ -2,9 +2,9 @@
 the nets of a transaction split between platform, recruiter and employer.
 
 Journal lines may repeat exactly; copies share ``entry_id`` and every other
-column. Deduplication is done on ``(group key, entry_id)`` right after a
-hash-partitioning on the group key, so the aggregation that follows needs no
-second shuffle. Lines are always reduced per transaction and company before
+column. Repeated rows are dropped (over the projected columns, which include
+``entry_id``) right after a hash-partitioning on the group key, so the
+aggregation that follows needs no second shuffle. Lines are always reduced per transaction and company before
 meeting the company table: the platform's revenue account appears in nearly
 every placement, and joining raw lines to it would make that one key hot.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import latest_per_group
+from hirelens.operators.rows import drop_copies
 from hirelens.plans.codes import (
     EMPLOYER_CHART_TYPES, PLACEMENT_TYPES, PLATFORM_CHART_TYPE, PLATFORM_REVENUE_LOOKUP,
     SPEND_TYPES,
@@ -37,7 +38,7 @@ def debit_minus(amount: str = "amount", code: str = "account_type_code") -> Colu
 
 def distinct_lines(lines: DataFrame, by: str) -> DataFrame:
     """Journal lines without exact repeats, hash-partitioned by ``by``."""
-    return lines.repartition(by).dropDuplicates([by, "entry_id"])
+    return drop_copies(lines, by)
 
 
 def company_types(company: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def employer_spend(ledger: DataFrame, company: DataFrame) -> DataFrame:
 def revenue_modified_totals(ledger: DataFrame) -> DataFrame:
     """Per submission, the sum of ``revmod`` over its distinct transactions."""
     txns = (ledger.where(F.col(SID).isNotNull()).select(SID, TID, "revmod")
-            .repartition(SID).dropDuplicates([SID, TID]))
+            .transform(lambda df: drop_copies(df, SID)))
     return txns.groupBy(SID).agg(F.sum("revmod").alias("revmod_total"))
 
 
@@ -91,18 +92,16 @@ def revenue_modified_flag(hire: DataFrame, ledger: DataFrame) -> DataFrame:
                     .otherwise(F.lit("")).alias("revmod_flag")))
 
 
-def hire_transaction_nets(ledger: DataFrame, company: DataFrame,
-                          transactions: DataFrame) -> DataFrame:
-    """Platform, recruiter and employer nets of the given transactions.
+def hire_transaction_nets(ledger: DataFrame, company: DataFrame) -> DataFrame:
+    """Platform, recruiter and employer nets of each placement transaction.
 
     Debits count negative. Platform: chart type 10. Recruiter and employer:
     displayed lines of agency (``R``) and employer (``E``) companies. A net
     is NULL when no line, or only lines with NULL amounts, qualify.
     """
-    wanted = transactions.select(TID).distinct()
-    lines = (ledger.select(TID, "entry_id", "account_company_id", "account_type_code",
-                           "account_chart_type_id", "chart_display_flag", "amount")
-             .join(wanted, TID, "left_semi"))
+    lines = (ledger.where(F.col("transaction_type_id").isin(list(PLACEMENT_TYPES)))
+             .select(TID, "entry_id", "account_company_id", "account_type_code",
+                     "account_chart_type_id", "chart_display_flag", "amount"))
     signed = debit_minus()
     per_company = (distinct_lines(lines, TID).groupBy(TID, "account_company_id").agg(
         F.sum(F.when(F.col("account_chart_type_id") == PLATFORM_CHART_TYPE, signed)).alias("p"),
@@ -117,18 +116,17 @@ def hire_transaction_nets(ledger: DataFrame, company: DataFrame,
     )
 
 
-def award_transaction_nets(ledger: DataFrame, company: DataFrame,
-                           transactions: DataFrame) -> DataFrame:
-    """Posted platform, employer and recruiter nets of award transactions.
+def award_transaction_nets(ledger: DataFrame, company: DataFrame) -> DataFrame:
+    """Posted platform, employer and recruiter nets of placement transactions.
 
     Platform: employer-company lines of the platform revenue lookup, credits
     positive. Employer: other employer-company lines, debits positive.
-    Recruiter: agency-company lines, credits positive.
+    Recruiter: agency-company lines, credits positive. Computed from the
+    ledger alone, so it never re-reads the award rows that use it.
     """
-    wanted = transactions.select(TID).distinct()
-    lines = (ledger.select(TID, "entry_id", "account_company_id", "account_type_code",
-                           "chart_lookup_id", "amount")
-             .join(wanted, TID, "left_semi"))
+    lines = (ledger.where(F.col("transaction_type_id").isin(list(PLACEMENT_TYPES)))
+             .select(TID, "entry_id", "account_company_id", "account_type_code",
+                     "chart_lookup_id", "amount"))
     credit_plus = debit_minus()
     is_revenue = F.col("chart_lookup_id") == PLATFORM_REVENUE_LOOKUP
     per_company = (distinct_lines(lines, TID).groupBy(TID, "account_company_id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.operators.rows import drop_copies
 from hirelens.plans.currency import posted_at, to_usd, usd_intervals, with_usd_rate
 
 PID = "job_posting_id"
@@ -38,7 +39,7 @@ def posting_usd_report(job_posting: DataFrame, company: DataFrame, submission: D
         to_usd(F.col("bounty"), rate).alias("bounty_usd"),
         F.when(direct, to_usd(F.col("salary_minimum_range"), rate)).alias("salary_minimum_usd"),
         F.when(direct, to_usd(F.col("salary_maximum_range"), rate)).alias("salary_maximum_usd"))
-    subs = submission.select("submission_id", PID).dropDuplicates(["submission_id"])
+    subs = drop_copies(submission.select("submission_id", PID), "submission_id")
     hires = (hire.select("hire_id", "submission_id", F.col("award").alias("fee_amount"))
              .join(subs, "submission_id").drop("submission_id"))
     return priced.join(hires, PID, "left").select(POSTING_USD_COLUMNS)

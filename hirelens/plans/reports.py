@@ -41,7 +41,7 @@ def award_report(rows: DataFrame, contract: DataFrame, company: DataFrame, ledge
     wide = A.award_split_rows(rows, contract, company, ledger, message, conversion_rate, as_of)
     reported = A.fx_reported_rate(wide.select(
         "hire_message_id", "posting_currency", "hire_date", "posting_created", "currency_code",
-        "posted_at", "rate_date", "usd_rate").dropDuplicates(["hire_message_id"]), as_of)
+        "posted_at", "rate_date", "usd_rate").distinct(), as_of)
     spend = L.employer_spend(ledger, company)
     out = (wide.join(reported, "hire_message_id", "left").join(spend, "submission_id", "left")
            .withColumns({
@@ -70,32 +70,42 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
                 as_of: dt.date | str | None) -> DataFrame:
     """Distinct hires that have a payment record, an accepted award reply and a
     placement transaction, with payment statuses, vendor terms, US-dollar
-    award and salary and the nets of the latest placement transaction."""
+    award and salary and the nets of the latest placement transaction.
+
+    The hire rows are built once; every other part (payment term, payment
+    records, latest placement, its nets, revenue modifications) is a per-key
+    table computed from its own source and joined on, so the wide row never
+    re-derives the hire join chain except for the contract matching.
+    """
     rows = H.with_parties(H.hire_rows(hire, submission, job_posting), person)
     accepted_subs = (hire_message.select("submission_id", F.col("message_id").alias("request_message_id"))
                      .join(A.replies(message).where(F.col("response_code") == "A"), "request_message_id")
                      .select("submission_id").distinct())
     rows = rows.join(accepted_subs, "submission_id", "left_semi")
-    pays = H.hire_payments(rows.drop("manager_company_id"), person, company, payment)
-    award_status = (H.distinct_payments(payment)
-                    .select("hire_id", "payment_status", "count_as_on_time", "last_payment_date",
-                            "award_status"))
-    pays = pays.join(award_status, ["hire_id", "payment_status", "count_as_on_time",
-                                    "last_payment_date"], "left")
-    nets = H.hire_ledger_nets(rows, ledger, company, conversion_rate, as_of)
-    terms = H.vendor_terms(rows, contract, ledger)
-    flags = L.revenue_modified_flag(rows.select("hire_id", "submission_id"), ledger)
-    fx = H.with_award_usd(rows, conversion_rate, as_of).select(
-        "hire_id", "hire_usd_rate",
-        to_usd(F.col("award"), F.col("hire_usd_rate")).alias("award_usd"),
-        to_usd(F.col("salary"), F.col("hire_usd_rate")).alias("salary_usd"))
-    base = rows.drop("hire_date", "creation_date").join(
-        hire.select("hire_id", "hire_date", "creation_date"), "hire_id")
-    out = (base.join(pays.drop("hire_date", "hire_created", "term", "hiring_manager_person_id",
-                               "manager_company_id"), "hire_id")
-           .join(nets, "hire_id")
-           .join(terms, "hire_id", "left").join(flags, "hire_id", "left").join(fx, "hire_id", "left"))
-    return out.select(HIRE_REPORT_COLUMNS).distinct()
+    terms = company.select(F.col("company_id").alias("manager_company_id"),
+                           F.col("payment_term").alias("term"))
+    pays = H.distinct_payments(payment).select(
+        "hire_id", "payment_status", "award_status", "count_as_on_time", "last_payment_date")
+    latest = L.latest_placement_transaction(ledger).select("submission_id", "transaction_id")
+    revmod = L.revenue_modified_totals(ledger)
+    df = (rows.withColumn("hire_created", F.col("creation_date"))
+          .join(terms, "manager_company_id").join(pays, "hire_id")
+          .join(latest, "submission_id")
+          .join(L.hire_transaction_nets(ledger, company), "transaction_id", "left")
+          .join(revmod, "submission_id", "left"))
+    df = H.with_award_usd(df, conversion_rate, as_of)
+    rate = F.col("hire_usd_rate")
+    df = df.withColumns({
+        **H.payment_status_columns(),
+        "award_usd": to_usd(F.col("award"), rate),
+        "salary_usd": to_usd(F.col("salary"), rate),
+        "platform_net_usd": to_usd(F.col("platform_net"), rate),
+        "recruiter_net_usd": to_usd(F.col("recruiter_net"), rate),
+        "employer_net_usd": to_usd(F.col("employer_net"), rate),
+        "revmod_flag": F.when(F.col("revmod_total") > 0, F.lit("TRUE")).otherwise(F.lit("")),
+    })
+    terms_by_contract = H.vendor_terms(rows, contract, ledger)
+    return df.join(terms_by_contract, "hire_id", "left").select(HIRE_REPORT_COLUMNS).distinct()
 
 
 def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFrame,

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hirelens.operators.rows import drop_copies
 from hirelens.sources.schemas import COPY_KEYS, SCHEMAS, UNIQUE_KEYS
 
 
@@ -86,13 +87,13 @@ class Tables:
         """The table with exact repeated rows removed.
 
         Tables with a unique key are returned as they are. Tables whose copies
-        share a key are deduplicated on that key, which shuffles one column
-        instead of the whole row and leaves the data hash-partitioned by the
-        key. Other tables drop rows equal in every column.
+        share a key are hash-partitioned by that key before repeated rows are
+        dropped, which leaves them partitioned by the key for the joins that
+        follow. Other tables drop rows equal in every column.
         """
         df = getattr(self, name)
         if name in UNIQUE_KEYS:
             return df
         if name in COPY_KEYS:
-            return df.dropDuplicates([COPY_KEYS[name]])
+            return drop_copies(df, COPY_KEYS[name])
         return df.distinct()
