@@ -15,24 +15,23 @@ def table_profile(df: DataFrame, name: str) -> DataFrame:
     """One row for a table: rows read, distinct rows, rows with a NULL first
     column and first-column values carried by two or more distinct rows.
 
-    Rows are grouped once by every column (map-side combined), which gives
-    the distinct rows with their multiplicity; the key conflicts come from a
-    second, much smaller grouping of those distinct rows by the first column.
+    Three aggregations in a chain, each combining map-side: by the whole row
+    (distinct rows with their multiplicity), by the first column (versions
+    per key) and a final global one.
     """
     first = df.columns[0]
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    stats = counted.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_read"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)).cast("long")
-        .alias("null_first_column"))
-    conflicts = (counted.where(F.col(first).isNotNull()).groupBy(first)
-                 .agg(F.count(F.lit(1)).alias("_versions"))
-                 .agg(F.count_if(F.col("_versions") > 1).alias("conflicting_keys")))
-    tag = F.lit(name).alias("table_name")
-    return (stats.select(tag, "*").join(conflicts.select(tag, "*"), "table_name")
-            .select("table_name", "rows_read", "distinct_rows", "null_first_column",
-                    "conflicting_keys"))
+    per_key = counted.groupBy(first).agg(F.count(F.lit(1)).alias("_versions"),
+                                         F.sum("_n").alias("_rows"))
+    key_null = F.col(first).isNull()
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows_read"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(key_null, F.col("_rows"))), F.lit(0)).cast("long")
+        .alias("null_first_column"),
+        F.count_if(~key_null & (F.col("_versions") > 1)).alias("conflicting_keys"),
+    ).select(F.lit(name).alias("table_name"), "rows_read", "distinct_rows",
+             "null_first_column", "conflicting_keys")
 
 
 def raw_intake_validation(spark: SparkSession, root: str, tables=None) -> DataFrame:
