@@ -318,10 +318,15 @@ def hire_report_enriched(spark: SparkSession, root: str, as_of: AsOf = None) ->
     t = Tables(spark, root)
     as_of = resolve_as_of(spark, as_of)
     base = hire_report(spark, root, as_of)
-    return reports.hire_report_enriched(base, t.hire, t.submission, t.job_posting,
+    return reports.hire_report_enriched(base, t.hire, t.submission, t.job_posting, t.company,
                                         t.hire_message, t.message, t.conversion_rate, as_of)
 
 
+def hire_report_fields(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Take rate, company label and flags of each hire report row."""
+    return hire_report_enriched(spark, root, as_of).select(reports.HIRE_REPORT_FIELD_COLUMNS)
+
+
 # Streams ---------------------------------------------------------------------------------
 
 def funnel_stream(spark: SparkSession, root: str) -> DataFrame:

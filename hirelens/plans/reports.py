@@ -109,11 +109,13 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
 
 
 def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFrame,
-                         job_posting: DataFrame, hire_message: DataFrame, message: DataFrame,
-                         conversion_rate: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+                         job_posting: DataFrame, company: DataFrame, hire_message: DataFrame,
+                         message: DataFrame, conversion_rate: DataFrame,
+                         as_of: dt.date | str | None,
+                         notify_company_ids: tuple[int, ...] = ()) -> DataFrame:
     """The hire report widened for reporting: first accepted award, cycle
-    times, fiscal years and period buckets, take rate, company label and an
-    overdue-pending flag."""
+    times, fiscal years and period buckets, and the report fields (take
+    rate, company label, overdue-pending and client notification flags)."""
     rows = H.hire_rows(hire, submission, job_posting)
     cycle = H.hire_cycle_times(rows, hire_message, message)
     periods = H.period_award_buckets(rows, conversion_rate, as_of).drop("award_usd")
@@ -122,14 +124,31 @@ def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFra
         "submission_id", F.col("hire_message_id").alias("first_accepted_request_id"),
         F.col("request_date").alias("first_accepted_request_date"),
         F.col("accepted_date").alias("first_accepted_date"))
-    postings = job_posting.select("job_posting_id", "posting_number", "title")
+    postings = job_posting.select("job_posting_id", "posting_number")
+    names = company.select(F.col("company_id").alias("posting_company_id"),
+                           F.col("name").alias("company_name"))
     enriched = (report.join(first, "submission_id", "left").join(cycle, "hire_id", "left")
                 .join(fiscal, "hire_id", "left").join(periods, "hire_id", "left")
-                .join(postings, "job_posting_id", "left"))
-    pending = F.col("payment_status").isNull() & (F.col("hire_date") < run_midnight(as_of))
-    return enriched.withColumns({
+                .join(postings, "job_posting_id", "left").join(names, "posting_company_id", "left"))
+    return enriched.withColumns(report_fields(as_of, notify_company_ids))
+
+
+def report_fields(as_of: dt.date | str | None, notify_company_ids: tuple[int, ...] = ()) -> dict:
+    """Take rate (USD platform net over the local award, NULL for a zero
+    award), company label ``name (posting number)``, a flag for hires whose
+    award was never accepted and whose start has passed, and a flag for hires
+    of listed employers whose award is final."""
+    notify = (F.col("posting_company_id").isin(list(notify_company_ids))
+              if notify_company_ids else F.lit(False))
+    return {
         "take_rate": F.try_divide(F.col("platform_net_usd"), F.col("award")).cast("double"),
-        "posting_label": F.concat(F.col("title"), F.lit(" ("), F.col("posting_number").cast("string"),
-                                  F.lit(")")),
-        "overdue_pending": pending.cast("int"),
-    })
+        "company_label": F.concat(F.col("company_name"), F.lit(" ("),
+                                  F.col("posting_number").cast("string"), F.lit(")")),
+        "overdue_pending": (F.col("first_accepted_date").isNull()
+                            & (F.col("hire_date") < run_midnight(as_of))).cast("int"),
+        "client_notification": (notify & (F.col("award_status") == "F")).cast("int"),
+    }
+
+
+HIRE_REPORT_FIELD_COLUMNS = ["hire_id", "payment_status", "take_rate", "company_label",
+                             "overdue_pending", "client_notification"]

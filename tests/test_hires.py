@@ -87,3 +87,33 @@ def test_payment_table_law(spark, sf001):
     timeliness = jobs.payment_timeliness(spark, sf001)
     assert table.count() == timeliness.count()
     assert table.where(F.col("revmod_flag").isNull()).count() == 0
+
+
+def test_hire_report_rows_are_paid_accepted_placed(spark, sf001):
+    """Every hire report row is a payment-timeliness row of a hire with an
+    accepted reply and a placement transaction, and the nets match."""
+    as_of = dt.date(2013, 2, 15)
+    report = jobs.hire_report(spark, sf001, as_of=as_of)
+    con = duck(sf001)
+    placed_accepted = {r[0] for r in con.execute("""
+        SELECT DISTINCT h.hire_id FROM hire h
+        JOIN hire_message hm ON hm.submission_id = h.submission_id
+        JOIN message r ON r.parent_message_id = hm.message_id AND r.hire_response_type_code = 'A'
+        JOIN ledger_entry l ON l.submission_id = h.submission_id
+         AND l.transaction_type_id IN (6, 24, 25, 26, 27, 29, 36, 40)""").fetchall()}
+    ids = {r.hire_id for r in report.select("hire_id").distinct().collect()}
+    paid = {r.hire_id for r in jobs.payment_timeliness(spark, sf001).select("hire_id").collect()}
+    assert ids and ids <= placed_accepted and ids <= paid
+    assert ids == placed_accepted & paid
+    nets = {r.hire_id: r for r in jobs.hire_ledger_nets(spark, sf001, as_of=as_of).collect()}
+    for r in report.select("hire_id", "platform_net", "employer_net_usd").collect():
+        assert r.platform_net == nets[r.hire_id].platform_net
+        assert r.employer_net_usd == nets[r.hire_id].employer_net_usd
+
+
+def test_enriched_report_keeps_rows(spark, sf001):
+    as_of = dt.date(2012, 4, 1)
+    base = jobs.hire_report(spark, sf001, as_of=as_of)
+    wide = jobs.hire_report_enriched(spark, sf001, as_of=as_of)
+    assert wide.count() == base.count()
+    assert wide.where(F.col("company_label").isNull() & F.col("company_name").isNotNull()).count() == 0
