@@ -1,0 +1,140 @@
+"""Reports over reference and profile tables that are not among the twelve
+operational tables: taxonomies, addresses, country groups, award questions,
+diversity certifications and CRM meetings.
+
+Each function takes the DataFrames it needs, so a deployment that has these
+tables passes them in. Ordered string lists use ``listagg ... WITHIN GROUP``,
+which gathers only one small group (a company's countries, a submission's
+answers) per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Diversity certifications reported as one Y/N flag each, in report order.
+DIVERSITY_CODES = ("MBE", "SDVO", "VO", "WBE", "DBE", "LBE", "SBE")
+
+# Award questions reported as their own columns: hiring manager, internal job
+# id and purchase order.
+PIVOTED_QUESTIONS = {2: "award_question_hiring_manager", 24: "award_question_internal_job_id",
+                     25: "award_question_purchase_order"}
+
+ROOT_PARENT_ID = 1
+NONE_SELECTED = "None Selected"
+
+
+def ordered_listagg(value: str, order: str, sep: str) -> Column:
+    """Values of a group joined by ``sep`` in ``order``; NULL values are
+    skipped and an all-NULL group gives NULL."""
+    return F.expr(f"listagg({value}, '{sep}') WITHIN GROUP (ORDER BY {order})")
+
+
+def taxonomy_tree(tree: DataFrame, kind: str) -> DataFrame:
+    """A flattened taxonomy (industries or job categories) with its report
+    parent (the top display name) and child (``None Selected`` directly
+    under the root, else the entry's own name)."""
+    return tree.select(
+        "id", "name", "parent_id", "parent_name",
+        F.col("top_display_name").alias(f"parent_{kind}"),
+        F.when(F.col("parent_id") == ROOT_PARENT_ID, F.lit(NONE_SELECTED))
+        .otherwise(F.col("name")).alias(f"child_{kind}"))
+
+
+def company_address_report(address: DataFrame, company: DataFrame,
+                           address_type: DataFrame) -> DataFrame:
+    """Every address that belongs to a company and has a known address type."""
+    companies = company.select(F.col("company_id").alias("party_id"))
+    types = address_type.select(F.col("code").alias("address_type_code"),
+                                F.col("description").alias("address_type"))
+    rows = address.join(companies, "party_id").join(types, "address_type_code")
+    return rows.select(
+        F.col("party_id").alias("company_id"), "address_id", "address_1", "address_2",
+        "created_by", "creation_date", "modified_by", "modified_date", "postal_code", "city",
+        "state", "country", "address_type")
+
+
+def allowed_countries(company_country_group: DataFrame, grouped_country: DataFrame,
+                      country_group: DataFrame, region_country_info: DataFrame) -> DataFrame:
+    """Per company: its country group names sorted and joined by ``', '`` (a
+    group name repeats once per country in the group) and its country names
+    sorted and joined by a space."""
+    rows = (company_country_group
+            .join(grouped_country, grouped_country["group_id"] == company_country_group["country_group_id"])
+            .join(region_country_info, region_country_info["iso_alpha2"] == grouped_country["country_code"])
+            .join(country_group, country_group["id"] == company_country_group["country_group_id"], "left")
+            .select(company_country_group["company_id"], country_group["group_name"],
+                    region_country_info["name"].alias("country_name")))
+    return rows.groupBy("company_id").agg(
+        ordered_listagg("group_name", "group_name", ", ").alias("allowed_posting_groups"),
+        ordered_listagg("country_name", "country_name", " ").alias("allowed_posting_countries"))
+
+
+def award_answers_list(answers: DataFrame, questions: DataFrame,
+                       company_questions: DataFrame, submission_company: DataFrame) -> DataFrame:
+    """Per submission and hiring company: the required and the optional award
+    answers as ``question: answer`` lists joined by ``'; '`` in question order.
+
+    ``submission_company`` maps each submission to its hiring company; a
+    company's own settings say which questions are required. Repeated answers
+    to one question are ordered by their text.
+    """
+    text = questions.select("award_question_id", F.col("text").alias("question"))
+    settings = company_questions.select("company_id", "award_question_id", "required")
+    rows = (answers.select("submission_id", "award_question_id", "answer")
+            .join(submission_company.select("submission_id", "company_id"), "submission_id")
+            .join(settings, ["company_id", "award_question_id"])
+            .join(text, "award_question_id")
+            .withColumn("qa", F.concat(F.col("question"), F.lit(": "), F.col("answer"))))
+    return rows.groupBy("submission_id", "company_id").agg(
+        F.expr("listagg(CASE WHEN required = 1 THEN qa END, '; ') "
+               "WITHIN GROUP (ORDER BY award_question_id, qa)").alias("required_award_fields"),
+        F.expr("listagg(CASE WHEN required = 0 THEN qa END, '; ') "
+               "WITHIN GROUP (ORDER BY award_question_id, qa)").alias("optional_award_fields"))
+
+
+def award_answers_pivot(answers: DataFrame) -> DataFrame:
+    """Per submission: the answers to the hiring-manager, internal-job-id and
+    purchase-order questions as columns, with the number of answers each had
+    (more than one means the source has conflicting answers)."""
+    wanted = answers.where(F.col("award_question_id").isin(list(PIVOTED_QUESTIONS)))
+    cols = []
+    for qid, name in PIVOTED_QUESTIONS.items():
+        hit = F.col("award_question_id") == qid
+        cols += [F.max(F.when(hit, F.col("answer"))).alias(name),
+                 F.count_if(hit).alias(name + "_answers")]
+    return wanted.groupBy("submission_id").agg(*cols)
+
+
+def diversity_flags(companies: DataFrame, company_diversity_status: DataFrame,
+                    codes: Sequence[str] = DIVERSITY_CODES) -> DataFrame:
+    """Per company: one Y/N flag per diversity certification, from one
+    aggregation over the certifications and one left join."""
+    code = F.col("diversity_status_code")
+    flags = company_diversity_status.groupBy("company_id").agg(
+        *[F.bool_or(code == c).alias(c.lower()) for c in codes])
+    out = companies.select("company_id").join(flags, "company_id", "left")
+    return out.select("company_id", *[
+        F.when(F.coalesce(F.col(c.lower()), F.lit(False)), F.lit("Y")).otherwise(F.lit("N"))
+        .alias(f"diversity_{c.lower()}") for c in codes])
+
+
+def last_business_review(meetings: DataFrame, meeting_companies: DataFrame) -> DataFrame:
+    """Per CRM company: the latest start of a meeting whose activity type
+    contains ``QBR`` (case-sensitive)."""
+    reviews = meetings.where(F.col("activity_type").contains("QBR")).select("meeting_id", "start_time")
+    return (meeting_companies.select("meeting_id", "crm_company_id").join(reviews, "meeting_id")
+            .groupBy("crm_company_id").agg(F.max("start_time").alias("last_business_review")))
+
+
+def postal_county_enrichment(users: DataFrame, postal_county: DataFrame) -> DataFrame:
+    """Add county code, city, state and county name to users by postal code
+    (string keys keep leading zeros)."""
+    lookup = postal_county.select(
+        F.col("postal_code").cast("string").alias("_postal"), F.col("fips").alias("county_fips"),
+        F.col("city").alias("county_city"), F.col("state").alias("county_state"), "county_name")
+    return (users.withColumn("_postal", F.col("postal_code").cast("string"))
+            .join(lookup, "_postal", "left").drop("_postal"))

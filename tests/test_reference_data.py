@@ -1,0 +1,91 @@
+"""Reports over reference tables, on small rows built here (including NULLs,
+repeats and unknown codes)."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from hirelens.plans import reference_data as R
+
+
+def test_taxonomy_tree(spark):
+    tree = spark.createDataFrame(
+        [(1, "All", None, None, None), (10, "Software", 1, "All", "Software"),
+         (11, "Databases", 10, "Software", "Software"), (12, None, 10, "Software", "Software")],
+        "id long, name string, parent_id long, parent_name string, top_display_name string")
+    got = {r.id: (r.parent_industry, r.child_industry) for r in R.taxonomy_tree(tree, "industry").collect()}
+    assert got == {1: (None, "All"), 10: ("Software", "None Selected"),
+                   11: ("Software", "Databases"), 12: ("Software", None)}
+
+
+def test_company_address_report_keeps_company_addresses_with_known_type(spark):
+    ts = dt.datetime(2010, 1, 1)
+    address = spark.createDataFrame(
+        [(1, 100, "PR", "1 Main", None, "02110", "Boston", "MA", "US", 1, ts, 1, ts),
+         (2, 100, "ZZ", "2 Main", None, "02110", "Boston", "MA", "US", 1, ts, 1, ts),
+         (3, 999, "PR", "3 Main", None, "02110", "Boston", "MA", "US", 1, ts, 1, ts)],
+        "address_id long, party_id long, address_type_code string, address_1 string, "
+        "address_2 string, postal_code string, city string, state string, country string, "
+        "created_by long, creation_date timestamp_ntz, modified_by long, modified_date timestamp_ntz")
+    company = spark.createDataFrame([(100,)], "company_id long")
+    types = spark.createDataFrame([("PR", "Primary")], "code string, description string")
+    rows = R.company_address_report(address, company, types).collect()
+    assert [(r.company_id, r.address_id, r.address_type) for r in rows] == [(100, 1, "Primary")]
+
+
+def test_allowed_countries_lists(spark):
+    ccg = spark.createDataFrame([(1, 10), (1, 20), (2, 30)], "company_id long, country_group_id long")
+    gc = spark.createDataFrame([(10, "US"), (10, "CA"), (20, "FR"), (30, "XX")],
+                               "group_id long, country_code string")
+    cg = spark.createDataFrame([(10, "North America"), (20, "Europe")], "id long, group_name string")
+    rci = spark.createDataFrame([("US", "United States"), ("CA", "Canada"), ("FR", "France")],
+                                "iso_alpha2 string, name string")
+    got = {r.company_id: (r.allowed_posting_groups, r.allowed_posting_countries)
+           for r in R.allowed_countries(ccg, gc, cg, rci).collect()}
+    assert got == {1: ("Europe, North America, North America", "Canada France United States")}
+
+
+def test_award_answers_list_and_pivot(spark):
+    answers = spark.createDataFrame(
+        [(7, 25, "PO-1"), (7, 2, "Pat"), (7, 24, None), (7, 30, "yes"), (8, 25, "PO-2"),
+         (8, 25, "PO-3")], "submission_id long, award_question_id long, answer string")
+    questions = spark.createDataFrame(
+        [(2, "Manager"), (24, "Job id"), (25, "PO"), (30, "Remote")],
+        "award_question_id long, text string")
+    settings = spark.createDataFrame(
+        [(100, 2, 1), (100, 25, 1), (100, 24, 0), (100, 30, 0)],
+        "company_id long, award_question_id long, required int")
+    sub_company = spark.createDataFrame([(7, 100), (8, 100)], "submission_id long, company_id long")
+    got = {r.submission_id: (r.required_award_fields, r.optional_award_fields)
+           for r in R.award_answers_list(answers, questions, settings, sub_company).collect()}
+    assert got[7] == ("Manager: Pat; PO: PO-1", "Remote: yes")
+    assert got[8] == ("PO: PO-2; PO: PO-3", None)
+    piv = {r.submission_id: r for r in R.award_answers_pivot(answers).collect()}
+    assert piv[7].award_question_hiring_manager == "Pat"
+    assert piv[7].award_question_internal_job_id is None
+    assert piv[8].award_question_purchase_order_answers == 2
+
+
+def test_diversity_flags(spark):
+    companies = spark.createDataFrame([(1,), (2,)], "company_id long")
+    status = spark.createDataFrame([(1, "WBE"), (1, "WBE"), (1, "VO"), (1, None)],
+                                   "company_id long, diversity_status_code string")
+    got = {r.company_id: r for r in R.diversity_flags(companies, status).collect()}
+    assert (got[1].diversity_wbe, got[1].diversity_vo, got[1].diversity_mbe) == ("Y", "Y", "N")
+    assert got[2].diversity_wbe == "N"
+
+
+def test_last_business_review_and_postal(spark):
+    meetings = spark.createDataFrame(
+        [(1, "QBR call", dt.datetime(2012, 1, 5)), (2, "Quarterly QBR", dt.datetime(2012, 6, 5)),
+         (3, "qbr", dt.datetime(2013, 1, 1)), (4, "Demo", dt.datetime(2014, 1, 1))],
+        "meeting_id long, activity_type string, start_time timestamp_ntz")
+    links = spark.createDataFrame([(1, 50), (2, 50), (3, 50), (4, 50)],
+                                  "meeting_id long, crm_company_id long")
+    assert R.last_business_review(meetings, links).first().last_business_review == dt.datetime(2012, 6, 5)
+    users = spark.createDataFrame([(1, "02110"), (2, None)], "person_id long, postal_code string")
+    postal = spark.createDataFrame([("25025", "Boston", "MA", "Suffolk", "02110")],
+                                   "fips string, city string, state string, county_name string, "
+                                   "postal_code string")
+    got = {r.person_id: r.county_name for r in R.postal_county_enrichment(users, postal).collect()}
+    assert got == {1: "Suffolk", 2: None}
