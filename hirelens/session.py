@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,28 +40,31 @@ def build_session(master: str | None = None, app_name: str = "hirelens",
     return spark
 
 
+#: Session key remembering the local folder picked when no checkpoint folder is set.
+LOCAL_CHECKPOINT_KEY = "hirelens.local.checkpoint.dir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that value always wins.
-    Only when it is unset (a local run or a test) does this pick a fresh local
-    folder and record it in the session, so later calls agree.
+    Only when it is unset in a local-mode session (a local run or a test) does
+    this pick a fresh local folder and record it in the session, so later
+    calls agree. A cluster session without the setting is an error, because
+    a machine-local folder would not survive the loss of that machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir()
+                  or spark.conf.get(LOCAL_CHECKPOINT_KEY, None))
     if configured:
         return configured
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints "
+                           "and streaming state")
     local = tempfile.mkdtemp(prefix="hirelens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    spark.conf.set(LOCAL_CHECKPOINT_KEY, local)
+    return local
 
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
-
-
-def env_or(name: str, default: str) -> str:
-    value = os.environ.get(name)
-    return value if value else default
