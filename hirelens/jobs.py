@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.scalars import resolve_as_of
 from hirelens.plans import (
-    awards, employers, funnel, hires, intake, ledger, postings, reports,
+    awards, employers, funnel, hires, intake, ledger, postings, profiles, reports,
 )
 from hirelens.sources.catalog import Tables
 from hirelens.streaming import incremental
@@ -337,3 +337,29 @@ def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
 def ledger_net_stream(spark: SparkSession, root: str) -> DataFrame:
     """Ledger balances per company and chart type kept current from journal lines."""
     return incremental.ledger_net_stream(spark, root)
+
+
+# Profiles ----------------------------------------------------------------------------------
+
+def master_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's master user and referral code, by the lowest-person fallbacks."""
+    t = Tables(spark, root)
+    return profiles.master_employer(t.company, t.person)
+
+
+def employer_company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Employer companies with settings, handler, term, master user and referral code."""
+    t = Tables(spark, root)
+    return profiles.employer_company_profile(t.company, t.person)
+
+
+def recruiter_profile(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Recruiter profiles: name, email, status flags, agency and login recency."""
+    t = Tables(spark, root)
+    return profiles.recruiter_profile(t.person, t.company, resolve_as_of(spark, as_of))
+
+
+def employer_user_profile(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Hiring-manager profiles: name, email, status flags, company and login recency."""
+    t = Tables(spark, root)
+    return profiles.employer_user_profile(t.person, t.company, resolve_as_of(spark, as_of))
