@@ -44,9 +44,11 @@ def distinct_submissions(submission: DataFrame) -> DataFrame:
 
     Copies are equal in every column, so removing repeated projected rows
     removes the copies; grouping on the row itself (no aggregate buffers)
-    stays a hash aggregation.
+    stays a hash aggregation. The id is never NULL; stating it here keeps
+    every use of this plan identical, so Spark computes its shuffle once.
     """
-    return drop_copies(submission.select(SID, PID, "submission_status", "creation_date"), SID)
+    rows = submission.select(SID, PID, "submission_status", "creation_date")
+    return drop_copies(rows.where(F.col(SID).isNotNull()), SID)
 
 
 def distinct_history(history: DataFrame, statuses=None) -> DataFrame:
