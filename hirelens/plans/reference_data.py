@@ -138,3 +138,99 @@ def postal_county_enrichment(users: DataFrame, postal_county: DataFrame) -> Data
         F.col("city").alias("county_city"), F.col("state").alias("county_state"), "county_name")
     return (users.withColumn("_postal", F.col("postal_code").cast("string"))
             .join(lookup, "_postal", "left").drop("_postal"))
+
+
+def hire_geography(rows: DataFrame) -> DataFrame:
+    """Add ``hire_international`` (US when the posting's countries mention the
+    United States, or are unknown on a USD posting; International otherwise)
+    and ``location_country`` (the trimmed text after the last comma of the
+    posting's location; the whole trimmed text when it has no comma).
+
+    ``rows`` carries ``posting_countries``, ``posting_currency_code`` and
+    ``posting_full_locations``.
+    """
+    countries, currency = F.col("posting_countries"), F.col("posting_currency_code")
+    us = countries.contains("United States") | (countries.isNull() & (currency == "USD"))
+    return rows.withColumns({
+        "hire_international": F.when(F.coalesce(us, F.lit(False)), F.lit("US"))
+        .otherwise(F.lit("International")),
+        "location_country": F.trim(F.substring_index(F.col("posting_full_locations"), ",", -1)),
+    })
+
+
+# CRM lifecycle stage id shown as a former customer.
+FORMER_CUSTOMER_STAGE = "34428698"
+
+
+def crm_company_enrichment(mappings: DataFrame, crm_companies: DataFrame,
+                           reviews: DataFrame) -> DataFrame:
+    """CRM-to-site company mappings that have a CRM company, with the last
+    business review date, the CRM company type and lifecycle stage (one stage
+    id relabelled Former Customer)."""
+    stage = F.col("lifecycle_stage")
+    companies = crm_companies.select(
+        "crm_company_id", F.col("company_type").alias("crm_company_type"),
+        F.when(stage == FORMER_CUSTOMER_STAGE, F.lit("Former Customer")).otherwise(stage)
+        .alias("crm_lifecycle_stage"))
+    return (mappings.select("crm_company_id", "site_company_id").join(companies, "crm_company_id")
+            .join(reviews, "crm_company_id", "left"))
+
+
+# Display labels of the contractor assignment report, in report order, as the
+# reporting tool expects them (including its spelling of the bill rate label).
+CONTRACTOR_LABELS = {
+    "assignment_id": "ASSIGNMENT ID",
+    "submission_id": "WORKER SUBMISSION ID",
+    "assignment_status": "WORKER ASSIGNMENT STATUS",
+    "active": "ACTIVE",
+    "hired": "HIRED",
+    "staffing_award_message_id": "STAFFING ASSIGNMENT AWARD MESSAGE ID",
+    "created_by": "STAFFING ASSIGNMENT CREATED BY",
+    "creation_date": "STAFFING ASSIGNMENT CREATION DATE",
+    "modified_by": "STAFFING ASSIGNMENT MODIFIED BY",
+    "modified_date": "STAFFING ASSIGNMENT MODIFIED DATE",
+    "business_unit": "STAFFING ASSIGNMENT BUSINESS UNIT",
+    "hiring_manager_name": "STAFFING ASSIGNMENT HIRING MANAGER NAME",
+    "hiring_manager_email": "STAFFING ASSIGNMENT HIRING MANAGER EMAIL",
+    "hiring_manager_phone": "STAFFING ASSIGNMENT HIRING MANAGER PHONE",
+    "hiring_manager_role": "STAFFING ASSIGNMENT HIRING MANAGER ROLE",
+    "time_approver_name": "STAFFING ASSIGNMENT TIME APPROVER NAME",
+    "time_approver_email": "STAFFING ASSIGNMENT TIME APPROVER EMAIL",
+    "time_approver_phone": "STAFFING ASSIGNMENT TIME APPROVER PHONE",
+    "start_date": "STAFFING ASSIGNMENT START DATE",
+    "end_date": "STAFFING ASSIGNMENT END DATE",
+    "bill_rate": "WORKER BIILL RATE",
+    "pay_rate": "WORKER PAY RATE",
+    "worker_type": "WORKER TYPE",
+    "name": "EOR NAME",
+}
+
+
+def staffing_assignment_report(assignments: DataFrame, statuses: DataFrame,
+                               vendors: DataFrame, company: DataFrame) -> DataFrame:
+    """Contract staffing assignments with their status, maximum bill and pay
+    rates and employer of record, sorted by assignment id."""
+    st = statuses.select(F.col("id").alias("assignment_status_id"),
+                         F.col("status_name").alias("assignment_status"),
+                         F.col("is_active").alias("active"), F.col("is_hired").alias("hired"))
+    eor = (vendors.select(F.col("id").alias("contract_posting_vendor_id"),
+                          F.col("id").alias("eor_id"), "company_id")
+           .join(company.select("company_id", "name"), "company_id", "left"))
+    rows = (assignments.join(st, "assignment_status_id")
+            .join(eor, "contract_posting_vendor_id", "left"))
+    return rows.select(
+        F.col("id").alias("assignment_id"), "submission_id", "assignment_status", "active", "hired",
+        "staffing_award_message_id", "created_by", "creation_date", "modified_by", "modified_date",
+        "business_unit", "hiring_manager_name", "hiring_manager_email", "hiring_manager_phone",
+        "hiring_manager_role", "time_approver_name", "time_approver_email", "time_approver_phone",
+        F.col("contract_begin_date").alias("start_date"), F.col("contract_end_date").alias("end_date"),
+        F.col("bill_rate_maximum").alias("bill_rate"), F.col("pay_rate_maximum").alias("pay_rate"),
+        F.col("employee_type").alias("worker_type"), "name", "eor_id",
+        F.col("reference_id").alias("worker_id"),
+    ).orderBy("assignment_id")
+
+
+def contractor_assignment_report(staffing: DataFrame) -> DataFrame:
+    """The staffing assignment report under its display labels, without the
+    employer-of-record and worker ids."""
+    return staffing.select([F.col(c).alias(label) for c, label in CONTRACTOR_LABELS.items()])

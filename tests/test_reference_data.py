@@ -89,3 +89,55 @@ def test_last_business_review_and_postal(spark):
                                    "postal_code string")
     got = {r.person_id: r.county_name for r in R.postal_county_enrichment(users, postal).collect()}
     assert got == {1: "Suffolk", 2: None}
+
+
+def test_hire_geography(spark):
+    rows = spark.createDataFrame(
+        [(1, "Canada, United States", "CAD", "Austin, TX, United States"),
+         (2, None, "USD", "Remote"),
+         (3, None, "EUR", "Paris,  France "),
+         (4, "France", None, None)],
+        "hire_id long, posting_countries string, posting_currency_code string, "
+        "posting_full_locations string")
+    got = {r.hire_id: (r.hire_international, r.location_country)
+           for r in R.hire_geography(rows).collect()}
+    assert got == {1: ("US", "United States"), 2: ("US", "Remote"),
+                   3: ("International", "France"), 4: ("International", None)}
+
+
+def test_crm_company_enrichment(spark):
+    mappings = spark.createDataFrame([(1, 100), (2, 200), (3, 300)],
+                                     "crm_company_id long, site_company_id long")
+    crm = spark.createDataFrame([(1, "Customer", "34428698"), (2, "Prospect", "lead")],
+                                "crm_company_id long, company_type string, lifecycle_stage string")
+    reviews = spark.createDataFrame([(1, dt.datetime(2012, 6, 5))],
+                                    "crm_company_id long, last_business_review timestamp_ntz")
+    got = {r.site_company_id: (r.crm_lifecycle_stage, r.last_business_review)
+           for r in R.crm_company_enrichment(mappings, crm, reviews).collect()}
+    assert got == {100: ("Former Customer", dt.datetime(2012, 6, 5)), 200: ("lead", None)}
+
+
+def test_staffing_and_contractor_reports(spark):
+    ts = dt.datetime(2012, 1, 1)
+    assignments = spark.createDataFrame(
+        [(2, 20, 1, 5, 70, "BU", "Hm", "e", "p", "r", "Ta", "te", "tp", dt.date(2012, 1, 1),
+          dt.date(2012, 6, 1), 90.0, 60.0, "W2", "ref-2", 1, ts, 1, ts),
+         (1, 10, 9, None, None, None, None, None, None, None, None, None, None, None, None,
+          None, None, None, None, 1, ts, 1, ts)],
+        "id long, submission_id long, assignment_status_id long, contract_posting_vendor_id long, "
+        "staffing_award_message_id long, business_unit string, hiring_manager_name string, "
+        "hiring_manager_email string, hiring_manager_phone string, hiring_manager_role string, "
+        "time_approver_name string, time_approver_email string, time_approver_phone string, "
+        "contract_begin_date date, contract_end_date date, bill_rate_maximum double, "
+        "pay_rate_maximum double, employee_type string, reference_id string, created_by long, "
+        "creation_date timestamp_ntz, modified_by long, modified_date timestamp_ntz")
+    statuses = spark.createDataFrame([(1, "Active", 1, 1)],
+                                     "id long, status_name string, is_active int, is_hired int")
+    vendors = spark.createDataFrame([(5, 500, 1)], "id long, company_id long, active int")
+    company = spark.createDataFrame([(500, "Payroll Co")], "company_id long, name string")
+    staffing = R.staffing_assignment_report(assignments, statuses, vendors, company)
+    rows = staffing.collect()
+    assert [(r.assignment_id, r.name, r.eor_id) for r in rows] == [(2, "Payroll Co", 5)]
+    contractor = R.contractor_assignment_report(staffing)
+    assert contractor.columns[0] == "ASSIGNMENT ID" and "EOR NAME" in contractor.columns
+    assert "eor_id" not in contractor.columns and len(contractor.columns) == 24
