@@ -28,6 +28,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from hirelens.plans.codes import IN_PERSON_STATUSES, PHONE_STATUSES
 from hirelens.plans.funnel import distinct_submissions
@@ -52,22 +53,31 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     return reader.parquet(path)
 
 
-def interview_funnel_updates(history: DataFrame, submission: DataFrame) -> DataFrame:
+def static_submissions(submission: DataFrame) -> DataFrame:
+    """The static side of the funnel stream: submissions without copies, with
+    posting and creation time, persisted so that each micro-batch joins the
+    kept rows instead of re-reading and re-deduplicating the table. Lost
+    blocks are recomputed from the table."""
+    return (distinct_submissions(submission)
+            .select("submission_id", "job_posting_id", F.col("creation_date").alias("sub_created"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def interview_funnel_updates(history: DataFrame, submissions: DataFrame) -> DataFrame:
     """The streaming interview funnel per posting.
 
     History rows are filtered to interview statuses and deduplicated on their
-    id, then joined to the static submissions. Row counts come from every
-    row; the interviewed-submission count and earliest submission time come
-    from the first row of each (posting, submission) pair, found by a second
+    id, then joined to the static ``submissions`` (from
+    :func:`static_submissions`). Row counts come from every row; the
+    interviewed-submission count and earliest submission time come from the
+    first row of each (posting, submission) pair, found by a second
     deduplication. Both branches feed one aggregation by posting.
     """
     interview = PHONE_STATUSES + IN_PERSON_STATUSES
     h = (history.select("submission_status_history_id", "submission_id", "status")
          .where(F.col("status").isin(list(interview)))
          .dropDuplicates(["submission_status_history_id"]))
-    subs = distinct_submissions(submission).select(
-        "submission_id", "job_posting_id", F.col("creation_date").alias("sub_created"))
-    rows = h.join(subs, "submission_id")
+    rows = h.join(submissions, "submission_id")
     none_ts = F.lit(None).cast("timestamp_ntz")
     row_counts = rows.select(
         "job_posting_id",
@@ -136,9 +146,13 @@ def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
     base = state_folder(spark, "funnel_stream", root)
     history = read_stream(spark, table_path(root, "submission_status_history"),
                           "submission_status_history")
-    updates = interview_funnel_updates(history, read_table(spark, root, "submission"))
+    subs = static_submissions(read_table(spark, root, "submission"))
+    updates = interview_funnel_updates(history, subs)
     out = base + "/table"
-    start(updates, out, base + "/checkpoint", ["job_posting_id"]).awaitTermination()
+    try:
+        start(updates, out, base + "/checkpoint", ["job_posting_id"]).awaitTermination()
+    finally:
+        subs.unpersist()
     return _result(spark, out, updates)
 
 

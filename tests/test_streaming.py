@@ -39,13 +39,15 @@ def test_funnel_stream_restart_matches_batch(spark, sf001):
     state = tempfile.mkdtemp(prefix="stream-state-")
     files = _split(table_path(sf001, "submission_status_history"), staging, 3, overlap=50)
     subs = read_table(spark, sf001, "submission")
+    static = incremental.static_submissions(subs)
     out, ckpt = os.path.join(state, "table"), os.path.join(state, "checkpoint")
     for f in files:
         os.link(f, os.path.join(incoming, os.path.basename(f)))
         history = incremental.read_stream(spark, incoming, "submission_status_history")
-        q = incremental.start(incremental.interview_funnel_updates(history, subs), out, ckpt,
+        q = incremental.start(incremental.interview_funnel_updates(history, static), out, ckpt,
                               ["job_posting_id"])
         q.awaitTermination()
+    static.unpersist()
     got = read_current(spark, out)
     want = funnel.interview_funnel(subs, read_table(spark, sf001, "submission_status_history"))
     assert spark_rows(got.select(want.columns)) == spark_rows(want)
