@@ -363,3 +363,11 @@ def employer_user_profile(spark: SparkSession, root: str, as_of: AsOf = None) ->
     """Hiring-manager profiles: name, email, status flags, company and login recency."""
     t = Tables(spark, root)
     return profiles.employer_user_profile(t.person, t.company, resolve_as_of(spark, as_of))
+
+
+def employer_user_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The employer user dataset: profiles with company posting span, posting
+    measures and engagement percentages."""
+    t = Tables(spark, root)
+    return reports.employer_user_report(t.person, t.company, t.job_posting, t.submission, t.hire,
+                                        t.hire_message, t.message, resolve_as_of(spark, as_of))

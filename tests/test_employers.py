@@ -67,3 +67,14 @@ def test_engagement_metrics_have_no_nulls_in_percentages(spark, sf001):
     df = jobs.user_engagement_metrics(spark, sf001, as_of=dt.date(2013, 1, 1))
     assert df.where(F.col("competition_pct").isNull() | F.col("engaged_pct").isNull()).count() == 0
     assert df.where((F.col("competition_pct") > F.col("engaged_pct"))).count() == 0
+
+
+def test_employer_user_report_keeps_every_employer_user(spark, sf001):
+    as_of = dt.date(2013, 2, 15)
+    report = jobs.employer_user_report(spark, sf001, as_of=as_of)
+    users = jobs.employer_user_profile(spark, sf001, as_of=as_of)
+    assert report.count() == users.count()
+    kpis = {r.hiring_manager_person_id: r.postings
+            for r in jobs.user_posting_kpis(spark, sf001, as_of=as_of).collect()}
+    for r in report.select("employer_user_id", "postings").collect():
+        assert r.postings == kpis.get(r.employer_user_id)
