@@ -117,3 +117,11 @@ def test_net_split_estimates_add_up(spark, sf001):
         assert abs(diff) <= Decimal("0.01"), r
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("as_of", RUN_DATES)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_net_split_matches_reference_sql(spark, as_of, folder):
+    root = _root(folder)
+    assert_same(jobs.award_net_split(spark, root, as_of=as_of), duck(root),
+                load("award_net_split"), as_of)

@@ -78,3 +78,11 @@ def test_employer_user_report_keeps_every_employer_user(spark, sf001):
             for r in jobs.user_posting_kpis(spark, sf001, as_of=as_of).collect()}
     for r in report.select("employer_user_id", "postings").collect():
         assert r.postings == kpis.get(r.employer_user_id)
+
+
+@pytest.mark.parametrize("name", ["email_suppression", "user_posting_kpis"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dated_reports_match_reference_sql(spark, name, folder):
+    root = _root(folder)
+    as_of = dt.date(2012, 4, 1)
+    assert_same(getattr(jobs, name)(spark, root, as_of=as_of), duck(root), load(name), as_of)
