@@ -86,3 +86,11 @@ def test_dated_reports_match_reference_sql(spark, name, folder):
     root = _root(folder)
     as_of = dt.date(2012, 4, 1)
     assert_same(getattr(jobs, name)(spark, root, as_of=as_of), duck(root), load(name), as_of)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_engagement_metrics_match_reference_sql(spark, folder):
+    root = _root(folder)
+    as_of = dt.date(2013, 2, 15)
+    assert_same(jobs.user_engagement_metrics(spark, root, as_of=as_of), duck(root),
+                load("user_engagement_metrics"), as_of)
