@@ -3,6 +3,8 @@ dates for the date-dependent ones, plus hand-built cases."""
 
 from __future__ import annotations
 
+# People, companies, addresses, codes and amounts in the rows built below are made up for the tests.
+
 import datetime as dt
 import os
 from decimal import Decimal

@@ -3,6 +3,8 @@ hand-computed cases for the rules that are easy to get wrong."""
 
 from __future__ import annotations
 
+# People, companies, addresses, codes and amounts in the rows built below are made up for the tests.
+
 import datetime as dt
 
 import pytest

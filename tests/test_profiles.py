@@ -3,6 +3,8 @@ with and without relationships."""
 
 from __future__ import annotations
 
+# People, companies, addresses, codes and amounts in the rows built below are made up for the tests.
+
 import datetime as dt
 import os
 

@@ -3,6 +3,8 @@ repeats and unknown codes)."""
 
 from __future__ import annotations
 
+# People, companies, addresses, codes and amounts in the rows built below are made up for the tests.
+
 import datetime as dt
 
 from hirelens.plans import reference_data as R
