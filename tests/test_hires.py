@@ -117,3 +117,10 @@ def test_enriched_report_keeps_rows(spark, sf001):
     wide = jobs.hire_report_enriched(spark, sf001, as_of=as_of)
     assert wide.count() == base.count()
     assert wide.where(F.col("company_label").isNull() & F.col("company_name").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("as_of", RUN_DATES)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hire_report_matches_reference_sql(spark, as_of, folder):
+    root = _root(folder)
+    assert_same(jobs.hire_report(spark, root, as_of=as_of), duck(root), load("hire_report"), as_of)
