@@ -127,3 +127,10 @@ def test_net_split_matches_reference_sql(spark, as_of, folder):
     root = _root(folder)
     assert_same(jobs.award_net_split(spark, root, as_of=as_of), duck(root),
                 load("award_net_split"), as_of)
+
+
+@pytest.mark.parametrize("as_of", RUN_DATES)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_award_report_matches_reference_sql(spark, as_of, folder):
+    root = _root(folder)
+    assert_same(jobs.award_report(spark, root, as_of=as_of), duck(root), load("award_report"), as_of)
