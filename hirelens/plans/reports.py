@@ -133,7 +133,17 @@ def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFra
     enriched = (report.join(first, "submission_id", "left").join(cycle, "hire_id", "left")
                 .join(fiscal, "hire_id", "left").join(periods, "hire_id", "left")
                 .join(postings, "job_posting_id", "left").join(names, "posting_company_id", "left"))
-    return enriched.withColumns(report_fields(as_of, notify_company_ids))
+    return enriched.withColumns(report_fields(as_of, notify_company_ids)).select(ENRICHED_COLUMNS)
+
+
+ENRICHED_COLUMNS = HIRE_REPORT_COLUMNS + [
+    "first_accepted_request_id", "first_accepted_request_date", "first_accepted_date",
+    "time_to_inbox", "time_to_fill_on_award", "time_to_start", "time_to_fill_on_start",
+    "time_to_offer_accepted", "fiscal_year_apr", "fiscal_year_jun", "in_range_apr",
+    "in_range_jun", "award_current_fy_apr", "award_prior_fy_apr", "award_current_fy_jun",
+    "award_prior_fy_jun", "award_current_year", "award_prior_year", "posting_number",
+    "company_name", "take_rate", "company_label", "overdue_pending", "client_notification",
+]
 
 
 def report_fields(as_of: dt.date | str | None, notify_company_ids: tuple[int, ...] = ()) -> dict:

@@ -94,3 +94,9 @@ def test_engagement_metrics_match_reference_sql(spark, folder):
     as_of = dt.date(2013, 2, 15)
     assert_same(jobs.user_engagement_metrics(spark, root, as_of=as_of), duck(root),
                 load("user_engagement_metrics"), as_of)
+
+
+def test_employer_user_report_matches_reference_sql(spark, sf001):
+    as_of = dt.date(2013, 2, 15)
+    assert_same(jobs.employer_user_report(spark, sf001, as_of=as_of), duck(sf001),
+                load("employer_user_report"), as_of)

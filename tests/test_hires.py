@@ -124,3 +124,17 @@ def test_enriched_report_keeps_rows(spark, sf001):
 def test_hire_report_matches_reference_sql(spark, as_of, folder):
     root = _root(folder)
     assert_same(jobs.hire_report(spark, root, as_of=as_of), duck(root), load("hire_report"), as_of)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hire_report_fields_match_reference_sql(spark, folder):
+    root = _root(folder)
+    as_of = dt.date(2012, 4, 1)
+    assert_same(jobs.hire_report_fields(spark, root, as_of=as_of), duck(root),
+                load("hire_report_fields"), as_of)
+
+
+@pytest.mark.parametrize("as_of", RUN_DATES)
+def test_hire_report_enriched_matches_reference_sql(spark, sf001, as_of):
+    assert_same(jobs.hire_report_enriched(spark, sf001, as_of=as_of), duck(sf001),
+                load("hire_report_enriched"), as_of)
