@@ -223,20 +223,21 @@ def employer_funnel_rollup(job_posting: DataFrame, submission: DataFrame,
     """Per employer company: postings with submissions, submissions, interviewed
     submissions and hired submissions.
 
-    Aggregates twice, by posting and then by company, so no distinct count
-    over a company's submissions is needed.
+    Submissions are reduced per posting before they meet the postings, so the
+    join to the posting's company sees one row per posting however hot the
+    posting is; a second aggregation rolls postings up per company. Neither
+    needs a distinct count.
     """
     s = distinct_submissions(submission)
     per_sub = history_by_submission(submission, history, furthest=False, current=False)
     interviewed = per_sub.where((F.col("phone_rows") + F.col("in_person_rows")) > 0).select(
         SID, F.lit(True).alias("interviewed"))
+    per_posting = (s.join(interviewed, SID, "left").groupBy(PID).agg(
+        F.count(F.lit(1)).alias("subs"),
+        F.count_if(F.col("interviewed").eqNullSafe(True)).alias("interviewed"),
+        F.count_if(one_of("submission_status", HIRED_STATUSES)).alias("hired")))
     postings = job_posting.select(PID, "company_id")
-    per_posting = (s.join(interviewed, SID, "left").join(postings, PID)
-                   .groupBy("company_id", PID).agg(
-                       F.count(F.lit(1)).alias("subs"),
-                       F.count_if(F.col("interviewed").eqNullSafe(True)).alias("interviewed"),
-                       F.count_if(one_of("submission_status", HIRED_STATUSES)).alias("hired")))
-    return per_posting.groupBy("company_id").agg(
+    return per_posting.join(postings, PID).groupBy("company_id").agg(
         F.count(F.lit(1)).alias("postings_with_submissions"),
         F.sum("subs").alias("submissions_total"),
         F.sum("interviewed").alias("interviewed_submissions"),
