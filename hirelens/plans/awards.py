@@ -122,17 +122,20 @@ def award_acceptance_by_employer(hire_message: DataFrame, message: DataFrame,
     subs = drop_copies(submission.select(SID, PID), SID)
     post = job_posting.select(PID, "company_id")
     reqs = (hire_message.select(HMID, SID, F.col("message_id").alias("request_message_id"))
-            .join(subs, SID).join(post, PID)
-            .join(outcome, "request_message_id", "left"))
+            .join(subs, SID).join(outcome, "request_message_id", "left"))
     a = F.coalesce(F.col("has_a"), F.lit(False))
     d = F.coalesce(F.col("has_d"), F.lit(False))
     coded = F.coalesce(F.col("has_code"), F.lit(False))
-    return reqs.groupBy("company_id").agg(
+    # Reduce per posting before the posting's company is attached, so a hot
+    # posting reaches that join as one row.
+    per_posting = reqs.groupBy(PID).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(a).alias("accepted"),
         F.count_if(d & ~a).alias("declined_only"),
         F.count_if(~coded).alias("pending"),
     )
+    return per_posting.join(post, PID).groupBy("company_id").agg(
+        *[F.sum(c).alias(c) for c in ("requests", "accepted", "declined_only", "pending")])
 
 
 # Contracts and commission -------------------------------------------------------
