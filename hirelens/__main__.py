@@ -1,6 +1,8 @@
 """Command line: ``python -m hirelens publish NAME --tables ROOT --out PATH``
 rebuilds a stored report; ``python -m hirelens show NAME --tables ROOT``
-prints a few rows of any report; ``python -m hirelens list`` names them."""
+prints a few rows of any report; ``python -m hirelens list`` names them;
+``python -m hirelens stream funnel|ledger --source DIR --out PATH --checkpoint DIR``
+keeps an incremental report current."""
 
 from __future__ import annotations
 
@@ -10,6 +12,7 @@ import inspect
 from hirelens import jobs
 from hirelens.publish import STORED, build, publish
 from hirelens.session import build_session
+from hirelens.streaming.incremental import run_stream
 
 
 def report_names() -> list[str]:
@@ -33,12 +36,26 @@ def main(argv=None) -> int:
             p.add_argument("--partitions", type=int, default=None)
         else:
             p.add_argument("--rows", type=int, default=20)
+    st = sub.add_parser("stream")
+    st.add_argument("report", choices=["funnel", "ledger"])
+    st.add_argument("--source", required=True, help="folder receiving new Parquet files")
+    st.add_argument("--tables", default=None, help="folder with submission.parquet (funnel)")
+    st.add_argument("--out", required=True)
+    st.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
+    st.add_argument("--once", action="store_true", help="process what is there, then stop")
+    st.add_argument("--every", default="1 minute", help="trigger interval")
+    st.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in report_names():
             print(("* " if name in STORED else "  ") + name)
         return 0
     spark = build_session(master=args.master)
+    if args.command == "stream":
+        query = run_stream(spark, args.report, args.source, args.out, args.checkpoint,
+                           submission_root=args.tables, once=args.once, processing_time=args.every)
+        query.awaitTermination()
+        return 0
     if args.command == "publish":
         print(publish(spark, args.name, args.tables, args.out, args.as_of, args.partitions))
     else:

@@ -166,3 +166,27 @@ def ledger_net_stream(spark: SparkSession, root: str) -> DataFrame:
     updates = ledger_balance_updates(lines)
     start(updates, out, base + "/checkpoint", key).awaitTermination()
     return _result(spark, out, updates)
+
+
+def run_stream(spark: SparkSession, report: str, source: str, out: str, checkpoint: str,
+               submission_root: str | None = None, once: bool = False,
+               processing_time: str = "1 minute") -> StreamingQuery:
+    """Start a long-running incremental report.
+
+    ``report`` is ``funnel`` (status history rows arriving under ``source``;
+    submissions read from ``submission_root``) or ``ledger`` (journal lines
+    arriving under ``source``). The result table at ``out`` gets a new
+    version per micro-batch; ``checkpoint`` must be a shared folder.
+    """
+    if report == "funnel":
+        if submission_root is None:
+            raise ValueError("the funnel stream needs the folder holding the submission table")
+        history = read_stream(spark, source, "submission_status_history")
+        subs = static_submissions(read_table(spark, submission_root, "submission"))
+        updates, key = interview_funnel_updates(history, subs), ["job_posting_id"]
+    elif report == "ledger":
+        updates = ledger_balance_updates(read_stream(spark, source, "ledger_entry"))
+        key = ["account_company_id", "account_chart_type_id"]
+    else:
+        raise ValueError(f"unknown stream report {report!r}")
+    return start(updates, out, checkpoint, key, once=once, processing_time=processing_time)
