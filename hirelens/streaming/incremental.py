@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
+from hirelens import __version__
 from hirelens.plans.codes import IN_PERSON_STATUSES, PHONE_STATUSES
 from hirelens.plans.funnel import distinct_submissions
 from hirelens.session import checkpoint_root
@@ -126,10 +127,16 @@ def start(updates: DataFrame, out: str, checkpoint: str, key: list[str],
     return writer.start()
 
 
-def state_folder(spark: SparkSession, report: str, source: str) -> str:
+def state_folder(spark: SparkSession, report: str, source: str, schema: str = "") -> str:
     """Checkpoint and result folders of a report over one source, under the
-    cluster's shared checkpoint folder."""
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    cluster's shared checkpoint folder.
+
+    The folder is keyed by the source, the package version and the result
+    schema, so state written by another version of the report is never
+    resumed (a streaming checkpoint is only valid for the plan that wrote it).
+    """
+    key = "|".join([source.rstrip("/"), __version__, schema])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return "/".join([checkpoint_root(spark).rstrip("/"), "hirelens", report, digest])
 
 
@@ -143,11 +150,11 @@ def _result(spark: SparkSession, out: str, updates: DataFrame) -> DataFrame:
 def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
     """Bring the streaming interview funnel over ``root`` up to date and
     return the stored result."""
-    base = state_folder(spark, "funnel_stream", root)
     history = read_stream(spark, table_path(root, "submission_status_history"),
                           "submission_status_history")
     subs = static_submissions(read_table(spark, root, "submission"))
     updates = interview_funnel_updates(history, subs)
+    base = state_folder(spark, "funnel_stream", root, updates.schema.simpleString())
     out = base + "/table"
     try:
         start(updates, out, base + "/checkpoint", ["job_posting_id"]).awaitTermination()
@@ -159,11 +166,11 @@ def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
 def ledger_net_stream(spark: SparkSession, root: str) -> DataFrame:
     """Bring the streaming ledger balances over ``root`` up to date and return
     the stored result."""
-    base = state_folder(spark, "ledger_net_stream", root)
     lines = read_stream(spark, table_path(root, "ledger_entry"), "ledger_entry")
-    out = base + "/table"
     key = ["account_company_id", "account_chart_type_id"]
     updates = ledger_balance_updates(lines)
+    base = state_folder(spark, "ledger_net_stream", root, updates.schema.simpleString())
+    out = base + "/table"
     start(updates, out, base + "/checkpoint", key).awaitTermination()
     return _result(spark, out, updates)
 
