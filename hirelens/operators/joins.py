@@ -104,3 +104,21 @@ def latest_per_group(df: DataFrame, group: Sequence[str], order: str,
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in carry])).alias("_best")
     return df.groupBy(*group).agg(best).select(
         *group, F.col("_best." + order).alias(order), *[F.col("_best." + c).alias(c) for c in carry])
+
+
+def salted_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
+                  buckets: int = 16, how: str = "left") -> DataFrame:
+    """Join ``facts`` to a ``lookup`` table on ``key`` when one key may hold a
+    large share of the facts.
+
+    Each fact row gets a salt from a hash of ``spread_by`` (a column that
+    varies within a key), and each lookup row is repeated once per salt; the
+    join on ``(key, salt)`` then spreads a hot key over ``buckets`` tasks
+    whatever the join strategy. The lookup grows ``buckets`` times, so this
+    is meant for dimensions much smaller than the facts.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int")
+    salted_facts = facts.withColumn("_salt", salt)
+    salted_lookup_rows = lookup.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_facts.join(salted_lookup_rows, [key, "_salt"], how).drop("_salt")

@@ -5,8 +5,9 @@ Journal lines may repeat exactly; copies share ``entry_id`` and every other
 column. Repeated rows are dropped (over the projected columns, which include
 ``entry_id``) right after a hash-partitioning on the group key, so the
 aggregation that follows needs no second shuffle. Lines are always reduced per transaction and company before
-meeting the company table: the platform's revenue account appears in nearly
-every placement, and joining raw lines to it would make that one key hot.
+meeting the company table, and that join is salted by transaction: the
+platform's revenue account appears in nearly every placement, so its company
+id is the one hot key.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import latest_per_group
+from hirelens.operators.joins import latest_per_group, salted_lookup
 from hirelens.operators.rows import drop_copies
 from hirelens.plans.codes import (
     EMPLOYER_CHART_TYPES, PLACEMENT_TYPES, PLATFORM_CHART_TYPE, PLATFORM_REVENUE_LOOKUP,
@@ -107,7 +108,7 @@ def hire_transaction_nets(ledger: DataFrame, company: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("account_chart_type_id") == PLATFORM_CHART_TYPE, signed)).alias("p"),
         F.sum(F.when(F.col("chart_display_flag") == "Y", signed)).alias("d"),
     ))
-    typed = per_company.join(company_types(company), "account_company_id", "left")
+    typed = salted_lookup(per_company, company_types(company), "account_company_id", TID)
     ctype = F.col("account_company_type")
     return typed.groupBy(TID).agg(
         F.sum("p").alias("platform_net"),
@@ -134,7 +135,7 @@ def award_transaction_nets(ledger: DataFrame, company: DataFrame) -> DataFrame:
         F.sum(F.when(~is_revenue, debit_plus())).alias("other"),
         F.sum(credit_plus).alias("all_credit"),
     ))
-    typed = per_company.join(company_types(company), "account_company_id", "left")
+    typed = salted_lookup(per_company, company_types(company), "account_company_id", TID)
     ctype = F.col("account_company_type")
     return typed.groupBy(TID).agg(
         F.sum(F.when(ctype == "E", F.col("rev"))).alias("posted_platform_net"),
