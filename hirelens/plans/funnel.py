@@ -246,14 +246,18 @@ def employer_funnel_rollup(job_posting: DataFrame, submission: DataFrame,
 
 
 def approx_distinct_candidates(job_posting: DataFrame, submission: DataFrame,
-                               relative_sd: float = 0.01) -> DataFrame:
-    """Per employer company, a HyperLogLog++ estimate of distinct candidates.
-
-    The sketch merges map-side, so the cost per company is a fixed-size
-    register array however many submissions it has.
+                               lg_config_k: int = 16) -> DataFrame:
+    """Per employer company, an estimate of distinct candidates submitted.
+
+    Each posting's candidates are folded into a mergeable HyperLogLog sketch
+    (combined map-side), the posting's company is attached to one sketch per
+    posting, and the sketches are unioned per company. A hot posting thus
+    never reaches the join as more than one row. ``lg_config_k`` 16 keeps
+    the relative standard error near 0.4%; small cardinalities are exact.
     """
-    s = submission.select(PID, "candidate_id")
+    sketches = (submission.select(PID, "candidate_id").groupBy(PID)
+                .agg(F.hll_sketch_agg("candidate_id", lg_config_k).alias("sketch")))
     postings = job_posting.select(PID, "company_id")
-    return (s.join(postings, PID).groupBy("company_id")
-            .agg(F.approx_count_distinct("candidate_id", relative_sd).cast("long")
+    return (sketches.join(postings, PID).groupBy("company_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long")
                  .alias("approx_candidates")))

@@ -45,3 +45,19 @@ def test_per_posting_aggregation_is_two_phase(spark, sf001):
     plan = jobs.posting_submission_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     final = plan.index("Exchange hashpartitioning(job_posting_id")
     assert "partial_" in plan[final:], "the per-posting aggregate must combine before its shuffle"
+
+
+@pytest.mark.parametrize("folder", ["hot", "sf0.1"])
+def test_distinct_candidates_within_tolerance(spark, hot_root, folder):
+    root = hot_root if folder == "hot" else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    got = {r[0]: r[1] for r in jobs.approx_distinct_candidates(spark, root).collect()}
+    exact = dict(duck(root).execute(
+        "SELECT p.company_id, count(DISTINCT s.candidate_id) FROM submission s "
+        "JOIN job_posting p USING (job_posting_id) GROUP BY 1").fetchall())
+    assert set(got) == set(exact)
+    big = 0
+    for k, n in exact.items():
+        tol = 0.03 * n if n >= 1000 else 30
+        assert abs(got[k] - n) <= tol, (k, got[k], n)
+        big += n >= 1000
+    assert folder == "hot" or big > 0
