@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: joins Spark has no single call for (`joins`)
+and removal of exact repeated rows (`rows`)."""

@@ -1,0 +1 @@
+"""Incremental reports on Structured Streaming (`incremental`)."""
