@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.scalars import col
+from hirelens.operators.rows import drop_copies
 
 
 def effective_intervals(series: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
@@ -91,7 +92,8 @@ def party_interval_matches(rows: DataFrame, row_id: str, at: str,
     matched = (probes.join(oriented, ["p1", "p2"])
                .where((F.col("start_date") <= F.col(at)) & (F.col(at) <= F.col("end_date"))))
     cols = ["contract_id", *[c for c in keep if c != "contract_id"]]
-    return matched.select(row_id, *cols).distinct()
+    # Partitioned by the row id, so the caller's join back on it needs no new shuffle.
+    return drop_copies(matched.select(row_id, *cols), row_id)
 
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order: str,

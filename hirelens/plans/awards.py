@@ -286,10 +286,11 @@ def hire_fx_conversion(fx: DataFrame) -> DataFrame:
                      to_usd(F.col("salary"), F.col("usd_rate")).alias("salary_usd"))
 
 
-def fx_reported_rate(fx: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+def reported_rate_columns(as_of: dt.date | str | None) -> dict[str, Column]:
     """The conversion date and rounded rate shown to readers: for a USD
     posting the posting or start date and 1.00; otherwise the posting time
-    for a USD request, else the matched rate's date, and the rate to cents."""
+    for a USD request, else the matched rate's date, and the rate to cents.
+    Reads the columns that :func:`award_fx` adds."""
     usd_posting = F.col("posting_currency").eqNullSafe("USD")
     future = F.col("hire_date") > run_midnight(as_of)
     date = (F.when(usd_posting, F.when(future, F.col("posting_created")).otherwise(F.col("hire_date")))
@@ -297,7 +298,11 @@ def fx_reported_rate(fx: DataFrame, as_of: dt.date | str | None) -> DataFrame:
             .otherwise(F.col("rate_date")))
     rate = F.when(usd_posting, F.lit(1).cast(T.DecimalType(12, 2))).otherwise(
         F.round(F.col("usd_rate"), 2).cast(T.DecimalType(12, 2)))
-    return fx.select(HMID, date.alias("reported_date"), rate.alias("reported_rate"))
+    return {"reported_date": date, "reported_rate": rate}
+
+
+def fx_reported_rate(fx: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    return fx.withColumns(reported_rate_columns(as_of)).select(HMID, "reported_date", "reported_rate")
 
 
 FEE = T.DecimalType(24, 6)
@@ -357,9 +362,9 @@ def award_split_rows(rows: DataFrame, contract: DataFrame, company: DataFrame,
     take the commission from the recruiter. Estimates convert at the award
     rate; posted amounts are reported as posted.
     """
-    fx = award_fx(rows, conversion_rate, as_of).withColumns(fee_columns())
-    matched = contract_matches(fx, contract)
-    typed = placement_types(matched, ledger)
+    matched = contract_matches(rows, contract)
+    fx = award_fx(matched, conversion_rate, as_of).withColumns(fee_columns())
+    typed = placement_types(fx, ledger)
     with_reply = typed.join(
         replies(message).select(F.col("request_message_id").alias("message_id"), "reply_message_id",
                                 "reply_date", "response_code"), "message_id", "left")

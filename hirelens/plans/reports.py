@@ -42,11 +42,8 @@ def award_report(rows: DataFrame, contract: DataFrame, company: DataFrame, ledge
     response, fee, conversion, reported rate, employer spend, placement type
     and the fee split."""
     wide = A.award_split_rows(rows, contract, company, ledger, message, conversion_rate, as_of)
-    reported = A.fx_reported_rate(wide.select(
-        "hire_message_id", "posting_currency", "hire_date", "posting_created", "currency_code",
-        "posted_at", "rate_date", "usd_rate").distinct(), as_of)
     spend = L.employer_spend(ledger, company)
-    out = (wide.join(reported, "hire_message_id", "left").join(spend, "submission_id", "left")
+    out = (wide.withColumns(A.reported_rate_columns(as_of)).join(spend, "submission_id", "left")
            .withColumns({
                "fee_usd": to_usd(F.col("fee_amount"), F.col("usd_rate")),
                "salary_usd": to_usd(F.col("salary"), F.col("usd_rate")),
