@@ -1,4 +1,4 @@
-"""Helpers that several operators use: checkpoints, Arrow batches and
+"""Helpers that several operators use: table reading, checkpoints and
 connected components."""
 
 from __future__ import annotations
