@@ -101,11 +101,12 @@ def load(path: str | None) -> tuple[Tokenizer, SentencePieceProcessor]:
 
 
 def encode(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-           model: str | None = None, at_once: int = 64) -> DataFrame:
+           model: str | None = None, at_once: int = 64,
+           keep_text: bool = False) -> DataFrame:
     """The token ids of every whole text, without begin and end tokens.
 
     Returns ``doc_id``, ``ids`` and ``parity``: whether both libraries gave these ids; if
-    not, they are sentencepiece's. ``model`` is the path of a SentencePiece model on every
+    not, they are sentencepiece's. With ``keep_text`` there is the ``text``, too. ``model`` is the path of a SentencePiece model on every
     worker, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names there.
     A NULL text has NULL ids, an empty one none. Repeated rows are encoded alike, and an
     empty table stays empty.
@@ -125,10 +126,12 @@ def encode(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     [part.column(0),
                      pa.array([None if t is None else x for t, x in zip(texts, right)],
                               pa.list_(pa.int32())),
-                     pa.array([x == y for x, y in zip(ids, right)])], ["doc_id", "ids", "parity"])
+                     pa.array([x == y for x, y in zip(ids, right)]),
+                     *[part.column(1)] * keep_text],
+                    ["doc_id", "ids", "parity", *["text"] * keep_text])
 
     return docs.select(doc_id, text).mapInArrow(
-        run, f"doc_id {kind}, ids array<int>, parity boolean")
+        run, f"doc_id {kind}, ids array<int>, parity boolean" + ", text string" * keep_text)
 
 
 def decode(tokens: DataFrame, ids: str = "ids", output: str = "text",
