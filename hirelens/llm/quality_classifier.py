@@ -112,7 +112,7 @@ def fit(docs: DataFrame, text: str = "text", max_rows: int = 20_000,
             "votes array<int>, label double, weight double")
         # One row per pattern of six votes, so at most 2 * 3 ** 6.
         model = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight",
-                                   regParam=1e-4, maxIter=50)
+                                   regParam=1e-4, maxIter=12)
         return model.fit(rows.join(F.broadcast(labels), "votes"))
     finally:
         rows.unpersist()

@@ -87,13 +87,16 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50,
         F.filter("_lines", lambda x: ~line_fails(x)).alias("_clean"))
     count_chars = lambda lines: F.length(F.regexp_replace(
         F.array_join(lines, ""), r"[\x20\x09-\x0D]+", ""))
-    rows = rows.select(
-        *rest, F.size("_words").cast("long").alias("n_words"),
+    measures = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         symbols(F.array_join("_words", "")).cast("long").alias("n_symbols"),
         (F.size("_visible") - F.size(F.array_distinct("_visible"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words"), F.col("_windows")).cast("long").alias("n_repeat_words"),
         F.array_join("_clean", "\n").alias("clean_text"), count_chars("_clean").alias("_left"))
+    # inline() makes a border that a later filter on the verdict isn't moved across. Without it
+    # Spark would put the filter first and split the text anew for every word.
+    rows = rows.select(*rest, F.inline(F.array(measures)))
     failed = ((F.col("n_words") < min_words)
               | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     loss = F.when(F.col("word_chars") > 0, 1 - F.col("_left") / F.col("word_chars")).otherwise(0.0)
