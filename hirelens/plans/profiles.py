@@ -21,16 +21,14 @@ MASTER_RELATIONSHIP = "CM"
 
 
 def master_employer(company: DataFrame, person: DataFrame,
-                    relationship: DataFrame | None = None,
-                    per_company: bool = False) -> DataFrame:
+                    relationship: DataFrame | None = None) -> DataFrame:
     """A company's master user and referral code.
 
     The master is the active person of the newest ``CM`` relationship to the
     company; without one, the company's lowest active person id. The
     referral code is the master's, or else that of the company's lowest
-    person id, active or not. By default only the single newest ``CM``
-    relationship overall counts, as the source report has always done;
-    ``per_company`` takes the newest per company instead.
+    person id, active or not. Of relationships equally new, the one with the
+    lower person id counts.
     """
     active = person.where(F.col("person_status_code") == ACTIVE)
     fallback = (person.groupBy("company_id").agg(
@@ -43,12 +41,10 @@ def master_employer(company: DataFrame, person: DataFrame,
               .join(active.select(F.col("person_id").alias("source_party_id"),
                                   F.col("recruiter_referral_code").alias("master_code")),
                     "source_party_id"))
-        if per_company:
-            cm = cm.groupBy("target_party_id").agg(
-                F.max_by(F.struct("source_party_id", "master_code"), "creation_date").alias("m")
-            ).select("target_party_id", "m.source_party_id", "m.master_code")
-        else:
-            cm = cm.orderBy(F.col("creation_date").desc_nulls_last(), "source_party_id").limit(1)
+        newest = F.struct("creation_date", -F.col("source_party_id"))
+        cm = cm.groupBy("target_party_id").agg(
+            F.max_by(F.struct("source_party_id", "master_code"), newest).alias("m")
+        ).select("target_party_id", "m.source_party_id", "m.master_code")
         cm = cm.select(F.col("target_party_id").alias("company_id"),
                        F.col("source_party_id").alias("cm_master"), "master_code")
         out = out.join(cm, "company_id", "left")

@@ -51,8 +51,5 @@ def test_master_relationship_rules(spark):
         "relationship_type_code string, record_status_code string, creation_date timestamp_ntz")
     plain = {r[0]: (r[1], r[2]) for r in profiles.master_employer(company, person).collect()}
     assert plain == {1: (11, "c10"), 2: (20, "c20")}
-    newest = {r[0]: (r[1], r[2]) for r in profiles.master_employer(company, person, rel).collect()}
-    assert newest == {1: (11, "c10"), 2: (21, "c21")}     # only the single newest relationship
-    each = {r[0]: (r[1], r[2]) for r in
-            profiles.master_employer(company, person, rel, per_company=True).collect()}
+    each = {r[0]: (r[1], r[2]) for r in profiles.master_employer(company, person, rel).collect()}
     assert each == {1: (12, "c12"), 2: (21, "c21")}
