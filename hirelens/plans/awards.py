@@ -385,15 +385,16 @@ def award_split_rows(rows: DataFrame, contract: DataFrame, company: DataFrame,
                  "recruiter": "retainer_recruiter"}
     accepted = F.col("response_code").eqNullSafe("A")
     rate = F.col("usd_rate").cast(T.DecimalType(12, 6))
-    fee = F.col("fee_amount").cast(T.DecimalType(18, 2))
+    # Local estimates start from the exact fee, dollar ones from the fee in whole cents.
+    exact_fee, fee = F.col("fee_amount"), F.col("fee_amount").cast(T.DecimalType(18, 2))
     cols = {"award_response": F.coalesce(F.col("response_code"), F.lit("Pending"))}
     base_type = T.DecimalType(20, 2)
     for side, factor in factors.items():
         post = F.when(accepted, F.col(f"posted_{side}_net"))
         factor4 = factor.cast(T.DecimalType(5, 4))
-        # Narrowing the base to 20 digits keeps each product within 38 digits,
-        # so the estimate is exact until the final rounding to cents.
-        estimate = (fee - F.col(retainers[side])).cast(base_type) * factor4
+        # Narrowing the bases keeps each product within 38 digits, so the
+        # estimate is exact until the final rounding to cents.
+        estimate = (exact_fee - F.col(retainers[side])).cast(T.DecimalType(26, 6)) * factor4
         cols[f"{side}_net"] = F.coalesce(post, estimate).cast(NET)
         base_usd = (fee - F.coalesce(F.col(retainers[side]), F.lit(0))).cast(base_type)
         estimate_usd = base_usd * factor4 * rate

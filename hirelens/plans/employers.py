@@ -121,14 +121,13 @@ def user_posting_kpis(job_posting: DataFrame, submission: DataFrame, person: Dat
                                 "creation_date", "posting_effective_date")
              .join(per_posting_subs, PID, "left").join(hires_per_posting, PID, "left")
              .join(pending, PID, "left"))
-    live = ~F.coalesce(F.col("posting_status_code").isin(list(DEAD_POSTING_STATUSES)), F.lit(True))
     is_open = F.col("posting_status_code") == "O"
     when = posted_at(F.col("posting_effective_date"), F.col("creation_date"))
     fee = F.when(F.col("flat_fee_flag") == "Y", F.col("bounty"))
     engaged = F.coalesce(F.col("engaged_agencies"), F.lit(0))
     return facts.groupBy(USER).agg(
-        F.min(F.when(live, when)).alias("first_post_at"),
-        F.max(F.when(live, when)).alias("last_post_at"),
+        F.min(when).alias("first_post_at"),
+        F.max(when).alias("last_post_at"),
         F.count(F.lit(1)).alias("postings"),
         F.sum(fee).alias("flat_fees"),
         F.sum(F.coalesce(F.col("hires"), F.lit(0))).alias("hires"),

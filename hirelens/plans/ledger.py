@@ -37,6 +37,12 @@ def debit_minus(amount: str = "amount", code: str = "account_type_code") -> Colu
     return F.when(F.col(code).eqNullSafe("D"), -F.col(amount)).otherwise(F.col(amount))
 
 
+def credit_plus(amount: str = "amount", code: str = "account_type_code") -> Column:
+    """The amount, positive on a credit (``'C'``) line and negative otherwise,
+    a NULL account type included."""
+    return F.when(F.col(code).eqNullSafe("C"), F.col(amount)).otherwise(-F.col(amount))
+
+
 def distinct_lines(lines: DataFrame, by: str) -> DataFrame:
     """Journal lines without exact repeats, hash-partitioned by ``by``."""
     return drop_copies(lines, by)
@@ -128,12 +134,11 @@ def award_transaction_nets(ledger: DataFrame, company: DataFrame) -> DataFrame:
     lines = (ledger.where(F.col("transaction_type_id").isin(list(PLACEMENT_TYPES)))
              .select(TID, "entry_id", "account_company_id", "account_type_code",
                      "chart_lookup_id", "amount"))
-    credit_plus = debit_minus()
     is_revenue = F.col("chart_lookup_id") == PLATFORM_REVENUE_LOOKUP
     per_company = (distinct_lines(lines, TID).groupBy(TID, "account_company_id").agg(
-        F.sum(F.when(is_revenue, credit_plus)).alias("rev"),
+        F.sum(F.when(is_revenue, credit_plus())).alias("rev"),
         F.sum(F.when(~is_revenue, debit_plus())).alias("other"),
-        F.sum(credit_plus).alias("all_credit"),
+        F.sum(credit_plus()).alias("all_credit"),
     ))
     typed = salted_lookup(per_company, company_types(company), "account_company_id", TID)
     ctype = F.col("account_company_type")

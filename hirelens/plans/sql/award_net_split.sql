@@ -44,6 +44,8 @@ rows AS (
          CAST(mc.sub_created AS DATE) - CAST(mc.act AS DATE) AS d,
          CAST(CASE WHEN mc.flat_fee_flag = 'Y' THEN mc.bounty
                    ELSE CAST(mc.salary AS DECIMAL(20,2)) * mc.salary_percent_award * 0.01 END AS DECIMAL(18,2)) AS fee,
+         CAST(CASE WHEN mc.flat_fee_flag = 'Y' THEN mc.bounty
+                   ELSE CAST(mc.salary AS DECIMAL(20,2)) * mc.salary_percent_award * 0.01 END AS DECIMAL(24,6)) AS fee_amount,
          CAST(CASE WHEN mc.contract_id IS NOT NULL AND mc.commission_override IS NOT NULL AND mc.cstart < mc.sub_created
                    THEN mc.commission_override
                    WHEN mc.retained_flag = 'Y' THEN 0.2500 ELSE 0.2000 END AS DECIMAL(5,4)) AS commission
@@ -77,7 +79,7 @@ calc AS (
          ELSE (SELECT sum(amount) FROM ret WHERE ret.job_posting_id = rows.job_posting_id AND ret.account_company_id = rows.pc
                                              AND ret.chart_lookup_id IN (1100, 2200, 2300)) END AS ret_recruiter,
     CASE WHEN response_code = 'A' THEN
-      (SELECT sum(CASE WHEN l.account_type_code = 'D' THEN -l.amount ELSE l.amount END) FROM l
+      (SELECT sum(CASE WHEN l.account_type_code = 'C' THEN l.amount ELSE -l.amount END) FROM l
         JOIN company c ON c.company_id = l.account_company_id AND c.company_type_code = 'E'
         WHERE l.transaction_id = rows.transaction_id AND l.chart_lookup_id = 4200) END AS posted_platform,
     CASE WHEN response_code = 'A' THEN
@@ -85,7 +87,7 @@ calc AS (
         JOIN company c ON c.company_id = l.account_company_id AND c.company_type_code = 'E'
         WHERE l.transaction_id = rows.transaction_id AND l.chart_lookup_id <> 4200) END AS posted_employer,
     CASE WHEN response_code = 'A' THEN
-      (SELECT sum(CASE WHEN l.account_type_code = 'D' THEN -l.amount ELSE l.amount END) FROM l
+      (SELECT sum(CASE WHEN l.account_type_code = 'C' THEN l.amount ELSE -l.amount END) FROM l
         JOIN company c ON c.company_id = l.account_company_id AND c.company_type_code = 'R'
         WHERE l.transaction_id = rows.transaction_id) END AS posted_recruiter,
     CAST(CASE WHEN handler = 'SplitPosting' THEN 0.1000 ELSE commission END AS DECIMAL(5,4)) AS f_platform,
@@ -96,10 +98,10 @@ calc AS (
   FROM rows)
 SELECT hire_message_id, contract_id, transaction_id, reply_message_id,
        coalesce(response_code, 'Pending') AS award_response, placement_type, commission,
-       CAST(coalesce(posted_platform, CAST(fee - ret_company AS DECIMAL(20,2)) * f_platform) AS DECIMAL(20,2)) AS platform_net,
+       CAST(coalesce(posted_platform, CAST(fee_amount - ret_company AS DECIMAL(26,6)) * f_platform) AS DECIMAL(20,2)) AS platform_net,
        CAST(round(coalesce(posted_platform, CAST(fee - coalesce(ret_company, 0) AS DECIMAL(20,2)) * f_platform * rate), 2) AS DECIMAL(20,2)) AS platform_net_usd,
-       CAST(coalesce(posted_employer, CAST(fee - ret_company AS DECIMAL(20,2)) * f_employer) AS DECIMAL(20,2)) AS employer_net,
+       CAST(coalesce(posted_employer, CAST(fee_amount - ret_company AS DECIMAL(26,6)) * f_employer) AS DECIMAL(20,2)) AS employer_net,
        CAST(round(coalesce(posted_employer, CAST(fee - coalesce(ret_company, 0) AS DECIMAL(20,2)) * f_employer * rate), 2) AS DECIMAL(20,2)) AS employer_net_usd,
-       CAST(coalesce(posted_recruiter, CAST(fee - ret_recruiter AS DECIMAL(20,2)) * f_recruiter) AS DECIMAL(20,2)) AS recruiter_net,
+       CAST(coalesce(posted_recruiter, CAST(fee_amount - ret_recruiter AS DECIMAL(26,6)) * f_recruiter) AS DECIMAL(20,2)) AS recruiter_net,
        CAST(round(coalesce(posted_recruiter, CAST(fee - coalesce(ret_recruiter, 0) AS DECIMAL(20,2)) * f_recruiter * rate), 2) AS DECIMAL(20,2)) AS recruiter_net_usd
 FROM calc

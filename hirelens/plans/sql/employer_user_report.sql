@@ -22,7 +22,6 @@ pending AS (
   GROUP BY s.job_posting_id),
 p AS (
   SELECT jp.*, coalesce(jp.posting_effective_date, jp.creation_date) AS posted_at,
-         jp.posting_status_code IS NOT NULL AND jp.posting_status_code NOT IN ('DR', 'DD', 'TD') AS live,
          CASE WHEN jp.flat_fee_flag = 'Y' THEN jp.bounty END AS fee,
          coalesce(sf.engaged, 0) AS engaged, coalesce(sf.active, 0) AS active,
          coalesce(sf.interviews, 0) AS interviews, coalesce(hf.hires, 0) AS hires,
@@ -32,8 +31,8 @@ p AS (
   LEFT JOIN hire_facts hf ON hf.job_posting_id = jp.job_posting_id
   LEFT JOIN pending pe ON pe.job_posting_id = jp.job_posting_id),
 k AS (SELECT hiring_manager_person_id,
-       min(posted_at) FILTER (WHERE live) AS first_post_at,
-       max(posted_at) FILTER (WHERE live) AS last_post_at,
+       min(posted_at) AS first_post_at,
+       max(posted_at) AS last_post_at,
        CAST(count(*) AS BIGINT) AS postings,
        CAST(sum(fee) AS DECIMAL(28,2)) AS flat_fees,
        CAST(sum(hires) AS BIGINT) AS hires,

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
+from hirelens.plans.ledger import award_transaction_nets
 from hirelens import jobs
 from hirelens.operators.joins import party_interval_matches
 from hirelens.plans import awards
@@ -134,3 +135,17 @@ def test_net_split_matches_reference_sql(spark, as_of, folder):
 def test_award_report_matches_reference_sql(spark, as_of, folder):
     root = _root(folder)
     assert_same(jobs.award_report(spark, root, as_of=as_of), duck(root), load("award_report"), as_of)
+
+
+def test_posted_nets_count_unmarked_lines_against_the_credit_side(spark):
+    """Worked by hand: only ``C`` lines add to the platform and recruiter nets. Made-up rows."""
+    ledger = spark.createDataFrame(
+        [(1, 7, 6, 50, "C", 4200, Decimal("100.00")), (2, 7, 6, 50, None, 4200, Decimal("30.00")),
+         (3, 7, 6, 60, "C", 1100, Decimal("10.00")), (4, 7, 6, 60, None, 1100, Decimal("25.00")),
+         (5, 7, 6, 50, "D", 1100, Decimal("5.00")), (6, 7, 6, 50, None, 1100, Decimal("2.00"))],
+        "entry_id long, transaction_id long, transaction_type_id int, account_company_id long,"
+        " account_type_code string, chart_lookup_id int, amount decimal(18,2)")
+    company = spark.createDataFrame([(50, "E"), (60, "R")], "company_id long, company_type_code string")
+    row = award_transaction_nets(ledger, company).first()
+    assert (row.posted_platform_net, row.posted_recruiter_net, row.posted_employer_net) == (
+        Decimal("70.00"), Decimal("-15.00"), Decimal("3.00"))
