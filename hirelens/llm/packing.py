@@ -142,12 +142,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` where each one goes.
 
     Needs a long ``length`` between 1 and ``capacity``; all other columns are
-    kept and may be NULL or repeated. Sequences have no gaps and no overlaps.
+    kept and may be NULL or repeated, except earlier ones called like the added columns, which
+    are replaced. Sequences have no gaps and no overlaps.
     Pieces of one length may be most of the table: they are ranked within
     buckets, and the buckets' counts give each bucket its first rank. An empty
     table stays empty.
     """
-    spark = pieces.sparkSession
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The bucket has to be the same whenever a lost task is repeated, so the rows are stored first.
     rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id())
@@ -158,19 +159,18 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"piece lengths have to be from 1 to {capacity}")
     plan = spark.createDataFrame(
         best_fit_plan(histogram, capacity),
-        "length long, first_rank long, end_rank long, each long, sequence long, slot long")
+        "_length long, _first long, _end long, _each long, _sequence long, _slot long")
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "_bucket", F.coalesce(F.sum("n").over(before), F.lit(0))
                             .alias("_before"))
     within = Window.partitionBy("length", "_bucket").orderBy("_row")
     ranked = (rows.withColumn("_rank", F.row_number().over(within) - 1)
               .join(offsets, ["length", "_bucket"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before")).alias("p"))
+              .withColumn("_rank", F.col("_rank") + F.col("_before")))
     # The plan's size follows from the capacity alone, so it is always small enough to send around.
-    slots = F.broadcast(plan).alias("s")
-    nth = F.col("_rank") - F.col("first_rank")
-    return (ranked.join(slots, (F.col("p.length") == F.col("s.length"))
-                        & F.col("_rank").between(F.col("first_rank"), F.col("end_rank") - 1))
-            .select(*[F.col(f"p.`{c}`") for c in pieces.columns],
-                    (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-                    (F.col("slot") + nth % F.col("each") * F.col("p.length")).alias("offset")))
+    nth = F.col("_rank") - F.col("_first")
+    return (ranked.join(F.broadcast(plan), (F.col("length") == F.col("_length"))
+                        & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end")))
+            .select(*[F.col(f"`{c}`") for c in pieces.columns],
+                    (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
+                    (F.col("_slot") + nth % F.col("_each") * F.col("length")).alias("offset")))

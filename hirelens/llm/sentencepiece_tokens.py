@@ -12,6 +12,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,12 +140,11 @@ def decode(tokens: DataFrame, ids: str = "ids", output: str = "text",
     """``tokens`` with the text that the token ids stand for; NULL ids give NULL."""
 
     @F.pandas_udf("string")
-    def run(batches):
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer, _ = load(model)
         for batch in batches:
             texts = tokenizer.decode_batch([[] if x is None else list(x) for x in batch],
                                            skip_special_tokens=False)
-            yield batch.__class__([None if x is None else t for x, t in zip(batch, texts)],
-                                  dtype=object)
+            yield pd.Series([None if x is None else t for x, t in zip(batch, texts)], dtype=object)
 
     return tokens.withColumn(output, run(F.col(ids)))
