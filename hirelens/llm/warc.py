@@ -207,6 +207,7 @@ def read(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    # A task for each archive: paths are so short that Spark would put them all into one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(
         run, "page_id long, url string, record_type string, payload_bytes long,"
              " payload_digest string, refers_to long, payload binary")
