@@ -3,15 +3,21 @@
 The model file is a protocol buffer. Its pieces, scores and normaliser settings are read
 from there and rebuilt as a tokenizer that encodes whole batches on several threads. The
 sentencepiece library encodes the same texts, and where the two differ its ids are kept.
+
+Where the model has no piece that goes on past a word, texts are encoded word by word: each
+new word goes through both libraries once, and its ids are remembered.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +29,12 @@ SPACE = "▁"  # the visible mark that stands for a space in pieces
 #: Numbers that the model format gives to kinds of piece and of model.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+#: Words whose ids a Python worker remembers before it starts afresh, and their greatest length.
+REMEMBERED, LONG_WORD = 400_000, 100
+#: New words that the rebuilt tokenizer encodes as one text.
+TOGETHER = 64
+#: The space in front of each word but the first, which every encoded word gets back.
+BETWEEN_WORDS = re.compile(r"(?<=[^ ]) (?= *[^ ])")
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -92,13 +104,61 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     return tokenizer
 
 
+class Encoder:
+    """Both readings of a model, and the ids of the words met so far."""
+
+    def __init__(self, model: bytes):
+        self.tokenizer = build_tokenizer(model)
+        self.reference = SentencePieceProcessor(model_proto=model)
+        rules = dict(fields(next((v for n, v in fields(model) if n == 3), b"")))
+        # Words can stand alone if the normaliser only marks spaces and puts one in front.
+        self.by_words = (self.tokenizer.pre_tokenizer is not None and not rules.get(2)
+                         and not rules.get(4, 1) and bool(rules.get(3, 1)))
+        self.ids: dict[str, bytes] = {}
+        self.unequal: set[str] = set()
+
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that can be encoded one by one."""
+        if not self.by_words or SPACE in text:
+            return [text]
+        even = "  " not in text and text.strip(" ") == text
+        return text.split(" ") if even else BETWEEN_WORDS.split(text)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The 32-bit ids of each text, and whether both libraries agree on them."""
+        texts = [self.words(t) for t in texts]
+        if len(self.ids) >= REMEMBERED:
+            self.ids.clear()
+            self.unequal.clear()
+        fresh = list({word for words in texts for word in words}.difference(self.ids))
+        right = self.reference.encode(fresh, num_threads=1)
+        # The rebuilt tokenizer takes many words as one text, which costs it much less than one by
+        # one. Only if the ids of such a text differ is each of its words compared.
+        together = TOGETHER if self.by_words else 1
+        starts = range(0, len(fresh), together)
+        joined = self.tokenizer.encode_batch_fast(
+            [" ".join(fresh[i:i + together]) for i in starts], add_special_tokens=False)
+        for i, own in zip(starts, joined):
+            part = slice(i, i + together)
+            if own.ids != [x for ids in right[part] for x in ids]:
+                alone = self.tokenizer.encode_batch_fast(fresh[part], add_special_tokens=False)
+                self.unequal.update(w for w, x, y in zip(fresh[part], alone, right[part]) if x.ids != y)
+        self.ids.update((word, array("i", ids).tobytes()) for word, ids in zip(fresh, right))
+        ids = [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+        parity = [self.unequal.isdisjoint(words) for words in texts]
+        for word in fresh:
+            if len(word) > LONG_WORD:
+                del self.ids[word]
+                self.unequal.discard(word)
+        return ids, parity
+
+
 @lru_cache(maxsize=2)
-def load(path: str | None) -> tuple[Tokenizer, SentencePieceProcessor]:
-    """Both readings of a model, once per Python worker."""
+def load(path: str | None) -> Encoder:
+    """One encoder per Python worker, kept between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "true"
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        model = file.read()
-    return build_tokenizer(model), SentencePieceProcessor(model_proto=model)
+        return Encoder(file.read())
 
 
 def encode(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -107,28 +167,27 @@ def encode(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """The token ids of every whole text, without begin and end tokens.
 
     Returns ``doc_id``, ``ids`` and ``parity``: whether both libraries gave these ids; if
-    not, they are sentencepiece's. With ``keep_text`` there is the ``text``, too. ``model`` is the path of a SentencePiece model on every
-    worker, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names there.
+    not, they are sentencepiece's. With ``keep_text`` there is the ``text``, too. ``model`` is the
+    path of a SentencePiece model on every worker, by default ``piece_bpe_32k.model`` in the
+    folder that TOKENIZER_DIR names there.
     A NULL text has NULL ids, an empty one none. Repeated rows are encoded alike, and an
     empty table stays empty.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, reference = load(model)
+        encoder = load(model)
         for batch in batches:
             for start in range(0, len(batch), at_once):
                 part = batch.slice(start, at_once)
                 texts = part.column(1).to_pylist()
-                whole = [t or "" for t in texts]
-                ids = [x.ids for x in tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-                right = reference.encode(whole, num_threads=1)
+                ids, parity = encoder.encode([t or "" for t in texts])
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)),
+                    mask=pa.array([t is None for t in texts]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0),
-                     pa.array([None if t is None else x for t, x in zip(texts, right)],
-                              pa.list_(pa.int32())),
-                     pa.array([x == y for x, y in zip(ids, right)]),
-                     *[part.column(1)] * keep_text],
+                    [part.column(0), lists, pa.array(parity), *[part.column(1)] * keep_text],
                     ["doc_id", "ids", "parity", *["text"] * keep_text])
 
     return docs.select(doc_id, text).mapInArrow(
@@ -141,7 +200,7 @@ def decode(tokens: DataFrame, ids: str = "ids", output: str = "text",
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer, _ = load(model)
+        tokenizer = load(model).tokenizer
         for batch in batches:
             texts = tokenizer.decode_batch([[] if x is None else list(x) for x in batch],
                                            skip_special_tokens=False)
