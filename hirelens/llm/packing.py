@@ -10,60 +10,68 @@ rank among pieces of equal length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelens.llm.shared import stored
+from hirelens.llm.token_counts import WORDS, byte_letters
 
 #: Token ids are kept as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
-#: No word of byte-level BPE reaches over a space that a visible character follows.
-BEFORE_WORD = re.compile(r"(?= \S)")
+#: Runs of white space that are too long for tiktoken's word pattern.
+LONG_SPACE = re.compile(r"\s{5000}")
 
 
-class WordIds(dict):
-    """Token ids by word as bytes, from the tokenizer when first asked for."""
+class TextIds:
+    """Token ids of whole texts as bytes, equal to those of the tokenizers library.
+
+    The merges of a byte-level BPE file also serve tiktoken, which is several times faster. It
+    joins any two neighbours that make up a known token, whatever pair the file lists for it. Both
+    give the same ids as long as no known token is out of reach of its own merges, so those that
+    are get left out: no text ever has them.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self.encode(word)
-        if len(word) < 100:
-            self[word] = ids
-        return ids
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+        letters = byte_letters()
+        known = [name for name in dict.fromkeys([*letters, *map("".join, merges)])
+                 if len(self.tokenizer.model.tokenize(name)) == 1]
+        value = {letter: byte for byte, letter in enumerate(letters)}
+        self.fast = tiktoken.Encoding(
+            "merges", pat_str=WORDS.pattern, special_tokens={},
+            mergeable_ranks={bytes(value[x] for x in name): rank for rank, name in enumerate(known)})
+        self.ids = np.array([spec["model"]["vocab"][name] for name in known], "<u4")
 
     def of_text(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(t in text for t in self.whole):
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, BEFORE_WORD.split(text)))
+        if any(t in text for t in self.whole) or LONG_SPACE.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
+        return self.ids[self.fast.encode_ordinary(text)].tobytes()
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """One table per Python worker, kept between tasks."""
-    return WordIds(path)
+def text_ids(path: str) -> TextIds:
+    """One encoder per Python worker, kept between tasks."""
+    return TextIds(path)
 
 
 def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -82,12 +90,12 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"],
-                                                   "byte_bpe_50k.json"))
+        encoder = text_ids(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"],
+                                                     "byte_bpe_50k.json"))
         for batch in batches:
             rows, taken = [], []
             for at, value in enumerate(batch.column(1)):
-                ids = table.of_text(value.as_py()) + end_id.to_bytes(ID_BYTES, "little")
+                ids = encoder.of_text(value.as_py()) + end_id.to_bytes(ID_BYTES, "little")
                 size = len(ids) // ID_BYTES
                 first = size % capacity or capacity
                 edges = [0, *range(first, size + 1, capacity)]
