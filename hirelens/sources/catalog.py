@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,10 +58,33 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def check_files(spark: SparkSession, folder: str, files: list[str], table: str) -> None:
+    """Raise :class:`SchemaMismatch` if a part file of ``table`` lacks a declared column.
+
+    Spark takes a table's schema from one of its files and reads a column that another file
+    lacks as NULL. This reads the footers of all files, and no rows.
+    """
+    declared = {f.name.lower() for f in SCHEMAS[table].fields}
+
+    def missing(path: str) -> set[str]:
+        part = spark.read.option("basePath", folder).parquet(unquote(path))
+        return declared.difference(c.lower() for c in part.columns)
+
+    with ThreadPoolExecutor(16) as pool:
+        for path, names in zip(files, pool.map(missing, files)):
+            if names:
+                raise SchemaMismatch(f"table {table}: {path} misses column(s) {', '.join(sorted(names))}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` and conform it to the declared schema."""
-    df = spark.read.parquet(table_path(root, name))
-    return conform(df, SCHEMAS[name], name)
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    rows = conform(df, SCHEMAS[name], name)
+    files = df.inputFiles()
+    if len(files) > 1:
+        check_files(spark, path, files, name)
+    return rows
 
 
 class Tables:

@@ -5,7 +5,9 @@ result table up to date:
 
 * **interview funnel** per posting, from status history rows, late rows
   included (a change counts whatever its time, because nothing is dropped by
-  a watermark);
+  a watermark). The stream counts per submission; the submissions' postings are
+  looked up when the report is written, so history may arrive before its
+  submission does;
 * **ledger balances** per account company and chart type, from journal lines.
 
 Exactly-once comes from the checkpoint: source offsets and aggregation state
@@ -24,27 +26,31 @@ never sees a half-written result and a replayed batch writes the same rows.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from hirelens import __version__
 from hirelens.plans.codes import IN_PERSON_STATUSES, PHONE_STATUSES
 from hirelens.plans.funnel import distinct_submissions
 from hirelens.session import checkpoint_root
-from hirelens.sources.catalog import read_table, table_path
+from hirelens.sources.catalog import check_files, read_table, table_path
 from hirelens.sources.schemas import SCHEMAS
-from hirelens.sources.tables import current_version_path, is_file, replace_table
+from hirelens.sources.tables import current_version_path, is_file, read_current, replace_table
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A file stream of Parquet rows with the table's declared schema.
 
     ``path`` is a folder that receives new files, or one file (then its folder
-    is watched for that file name only).
+    is watched for that file name only). The files that are there already must have
+    all declared columns.
     """
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    folder = path.rstrip("/").rsplit("/", 1)[0] if is_file(spark, path) else path
+    check_files(spark, folder, files, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -54,46 +60,37 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     return reader.parquet(path)
 
 
-def static_submissions(submission: DataFrame) -> DataFrame:
-    """The static side of the funnel stream: submissions without copies, with
-    posting and creation time, persisted so that each micro-batch joins the
-    kept rows instead of re-reading and re-deduplicating the table. Lost
-    blocks are recomputed from the table."""
-    return (distinct_submissions(submission)
-            .select("submission_id", "job_posting_id", F.col("creation_date").alias("sub_created"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+def interview_count_updates(history: DataFrame) -> DataFrame:
+    """Streaming counts of phone and in-person interview rows per submission.
+
+    Repeated history rows count once.
+    """
+    interviews = (history.select("submission_status_history_id", "submission_id", "status")
+                  .where(F.col("status").isin([*PHONE_STATUSES, *IN_PERSON_STATUSES]))
+                  .dropDuplicates(["submission_status_history_id"]))
+    count = lambda statuses: F.sum(F.col("status").isin(list(statuses)).cast("long"))
+    return interviews.groupBy("submission_id").agg(
+        count(PHONE_STATUSES).alias("phone"), count(IN_PERSON_STATUSES).alias("in_person"))
 
 
-def interview_funnel_updates(history: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The streaming interview funnel per posting.
+def interview_funnel_report(counts: DataFrame, submission: DataFrame) -> DataFrame:
+    """The interview funnel per posting, from the counts per submission.
 
-    History rows are filtered to interview statuses and deduplicated on their
-    id, then joined to the static ``submissions`` (from
-    :func:`static_submissions`). Row counts come from every row; the
-    interviewed-submission count and earliest submission time come from the
-    first row of each (posting, submission) pair, found by a second
-    deduplication. Both branches feed one aggregation by posting.
+    Counts of a submission that is not in ``submission`` yet are left out until it is.
     """
-    interview = PHONE_STATUSES + IN_PERSON_STATUSES
-    h = (history.select("submission_status_history_id", "submission_id", "status")
-         .where(F.col("status").isin(list(interview)))
-         .dropDuplicates(["submission_status_history_id"]))
-    rows = h.join(submissions, "submission_id")
-    none_ts = F.lit(None).cast("timestamp_ntz")
-    row_counts = rows.select(
-        "job_posting_id",
-        F.col("status").isin(list(PHONE_STATUSES)).cast("long").alias("phone"),
-        F.col("status").isin(list(IN_PERSON_STATUSES)).cast("long").alias("in_person"),
-        F.lit(0).cast("long").alias("first_of_submission"), none_ts.alias("sub_created"))
-    firsts = rows.dropDuplicates(["job_posting_id", "submission_id"]).select(
-        "job_posting_id", F.lit(0).cast("long").alias("phone"),
-        F.lit(0).cast("long").alias("in_person"),
-        F.lit(1).cast("long").alias("first_of_submission"), "sub_created")
-    return row_counts.unionByName(firsts).groupBy("job_posting_id").agg(
-        F.sum("first_of_submission").alias("total_interviews"),
+    subs = distinct_submissions(submission).select("submission_id", "job_posting_id", "creation_date")
+    return counts.join(subs, "submission_id").groupBy("job_posting_id").agg(
+        F.count(F.lit(1)).alias("total_interviews"),
         F.sum("phone").alias("phone_interviews"),
         F.sum("in_person").alias("in_person_interviews"),
-        F.min("sub_created").alias("earliest_interview_date"))
+        F.min("creation_date").alias("earliest_interview_date"))
+
+
+def publish_funnel(spark: SparkSession, counts: str, out: str, submission_root: str) -> None:
+    """Write the funnel from the stored counts and the submissions as they are now."""
+    report = interview_funnel_report(read_current(spark, counts),
+                                     read_table(spark, submission_root, "submission"))
+    replace_table(report, out, key=["job_posting_id"], sort=["job_posting_id"])
 
 
 def ledger_balance_updates(lines: DataFrame) -> DataFrame:
@@ -108,18 +105,22 @@ def ledger_balance_updates(lines: DataFrame) -> DataFrame:
             .agg(F.sum(signed).alias("balance"), F.count(F.lit(1)).alias("line_count")))
 
 
-def _publisher(out: str, key: list[str]):
+def _publisher(out: str, key: list[str], then: Callable[[], None] | None):
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, out, key=key, sort=key)
+        if then:
+            then()
     return publish
 
 
 def start(updates: DataFrame, out: str, checkpoint: str, key: list[str],
-          once: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a query that keeps the stored result at ``out`` current."""
+          once: bool = True, processing_time: str | None = None,
+          then: Callable[[], None] | None = None) -> StreamingQuery:
+    """Start a query that keeps the stored result at ``out`` current, and calls
+    ``then`` after each update."""
     writer = (updates.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_publisher(out, key)))
+              .foreachBatch(_publisher(out, key, then)))
     if once:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -152,15 +153,11 @@ def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
     return the stored result."""
     history = read_stream(spark, table_path(root, "submission_status_history"),
                           "submission_status_history")
-    subs = static_submissions(read_table(spark, root, "submission"))
-    updates = interview_funnel_updates(history, subs)
+    updates = interview_count_updates(history)
     base = state_folder(spark, "funnel_stream", root, updates.schema.simpleString())
     out = base + "/table"
-    try:
-        start(updates, out, base + "/checkpoint", ["job_posting_id"]).awaitTermination()
-    finally:
-        subs.unpersist()
-    return _result(spark, out, updates)
+    start(updates, out, base + "/checkpoint", ["submission_id"]).awaitTermination()
+    return interview_funnel_report(_result(spark, out, updates), read_table(spark, root, "submission"))
 
 
 def ledger_net_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -181,19 +178,21 @@ def run_stream(spark: SparkSession, report: str, source: str, out: str, checkpoi
     """Start a long-running incremental report.
 
     ``report`` is ``funnel`` (status history rows arriving under ``source``;
-    submissions read from ``submission_root``) or ``ledger`` (journal lines
+    submissions read anew from ``submission_root`` for every update) or ``ledger`` (journal lines
     arriving under ``source``). The result table at ``out`` gets a new
     version per micro-batch; ``checkpoint`` must be a shared folder.
     """
     if report == "funnel":
         if submission_root is None:
             raise ValueError("the funnel stream needs the folder holding the submission table")
-        history = read_stream(spark, source, "submission_status_history")
-        subs = static_submissions(read_table(spark, submission_root, "submission"))
-        updates, key = interview_funnel_updates(history, subs), ["job_posting_id"]
-    elif report == "ledger":
+        counts = f"{out.rstrip('/')}/by_submission"
+        then = lambda: publish_funnel(spark, counts, out, submission_root)
+        if current_version_path(spark, counts):
+            then()  # submissions may have come since the last run, without new history
+        updates = interview_count_updates(read_stream(spark, source, "submission_status_history"))
+        return start(updates, counts, checkpoint, ["submission_id"], once, processing_time, then)
+    if report == "ledger":
         updates = ledger_balance_updates(read_stream(spark, source, "ledger_entry"))
         key = ["account_company_id", "account_chart_type_id"]
-    else:
-        raise ValueError(f"unknown stream report {report!r}")
-    return start(updates, out, checkpoint, key, once=once, processing_time=processing_time)
+        return start(updates, out, checkpoint, key, once, processing_time)
+    raise ValueError(f"unknown stream report {report!r}")

@@ -8,12 +8,13 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import assert_same, duck, spark_rows
 from hirelens import jobs
 from hirelens.plans import funnel
 from hirelens.plans.sql import load
-from hirelens.sources.catalog import read_table, table_path
+from hirelens.sources.catalog import SchemaMismatch, read_table, table_path
 from hirelens.sources.tables import read_current
 from hirelens.streaming import incremental
 
@@ -38,21 +39,47 @@ def test_funnel_stream_restart_matches_batch(spark, sf001):
     incoming = tempfile.mkdtemp(prefix="stream-in-")
     state = tempfile.mkdtemp(prefix="stream-state-")
     files = _split(table_path(sf001, "submission_status_history"), staging, 3, overlap=50)
-    subs = read_table(spark, sf001, "submission")
-    static = incremental.static_submissions(subs)
     out, ckpt = os.path.join(state, "table"), os.path.join(state, "checkpoint")
     for f in files:
         os.link(f, os.path.join(incoming, os.path.basename(f)))
         history = incremental.read_stream(spark, incoming, "submission_status_history")
-        q = incremental.start(incremental.interview_funnel_updates(history, static), out, ckpt,
-                              ["job_posting_id"])
-        q.awaitTermination()
-    static.unpersist()
-    got = read_current(spark, out)
+        incremental.start(incremental.interview_count_updates(history), out, ckpt,
+                          ["submission_id"]).awaitTermination()
+    subs = read_table(spark, sf001, "submission")
+    got = incremental.interview_funnel_report(read_current(spark, out), subs)
     want = funnel.interview_funnel(subs, read_table(spark, sf001, "submission_status_history"))
     assert spark_rows(got.select(want.columns)) == spark_rows(want)
 
 
+def test_history_that_comes_before_its_submission_counts_later(spark, sf001, tmp_path):
+    every = pq.read_table(table_path(sf001, "submission"))
+    history = str(tmp_path / "history")
+    os.mkdir(history)
+    _split(table_path(sf001, "submission_status_history"), history, 1, overlap=0)
+    out = str(tmp_path / "funnel")
+    for rows in (every.num_rows // 2, every.num_rows):
+        pq.write_table(every.slice(0, rows), tmp_path / "submission.parquet")
+        spark.catalog.clearCache()
+        incremental.run_stream(spark, "funnel", history, out, str(tmp_path / "state"),
+                               submission_root=str(tmp_path), once=True).awaitTermination()
+        want = funnel.interview_funnel(read_table(spark, str(tmp_path), "submission"),
+                                       read_table(spark, sf001, "submission_status_history"))
+        assert spark_rows(read_current(spark, out).select(want.columns)) == spark_rows(want)
+
+
+def test_a_part_file_without_a_declared_column_is_refused(spark, sf001, tmp_path):
+    folder = tmp_path / "hire.parquet"
+    folder.mkdir()
+    _split(table_path(sf001, "hire"), str(folder), 2, overlap=0)
+    assert read_table(spark, str(tmp_path), "hire").count() == pq.read_table(folder).num_rows
+    part = pq.read_table(folder / "part-001.parquet")
+    pq.write_table(part.drop_columns(["hire_date"]), folder / "part-001.parquet")
+    for read in (lambda: read_table(spark, str(tmp_path), "hire"),
+                 lambda: incremental.read_stream(spark, str(folder), "hire")):
+        with pytest.raises(SchemaMismatch, match="hire_date"):
+            read()
+
+
 def test_ledger_stream_restart_matches_sql(spark, sf001):
     staging = tempfile.mkdtemp(prefix="stream-src-")
     incoming = tempfile.mkdtemp(prefix="stream-in-")
