@@ -71,16 +71,19 @@ def latest_placement_by_type(ledger: DataFrame) -> DataFrame:
 def employer_spend(ledger: DataFrame, company: DataFrame) -> DataFrame:
     """Net employer spend per submission: employer-side lines (chart types 1, 2
     and 4 of employer companies) of fee-bearing transactions, debits added and
-    everything else subtracted; NULL amounts are skipped."""
-    employers = company.where(F.col("company_type_code") == "E").select(
-        F.col("company_id").alias("account_company_id"))
+    everything else subtracted; NULL amounts are skipped.
+
+    Lines are reduced per submission and company before they meet the company
+    table, and that join is salted, because one employer may own most lines."""
     lines = (ledger.where(F.col(SID).isNotNull()
                           & F.col("transaction_type_id").isin(list(SPEND_TYPES))
                           & F.col("account_chart_type_id").isin(list(EMPLOYER_CHART_TYPES)))
-             .select(SID, "entry_id", "account_company_id", "account_type_code", "amount")
-             .join(employers, "account_company_id", "left_semi"))
-    return (distinct_lines(lines, SID).groupBy(SID)
-            .agg(F.sum(debit_plus()).alias("employer_spend")))
+             .select(SID, "entry_id", "account_company_id", "account_type_code", "amount"))
+    per_company = distinct_lines(lines, SID).groupBy(SID, "account_company_id").agg(
+        F.sum(debit_plus()).alias("spend"))
+    typed = salted_lookup(per_company, company_types(company), "account_company_id", SID)
+    return (typed.where(F.col("account_company_type") == "E").groupBy(SID)
+            .agg(F.sum("spend").alias("employer_spend")))
 
 
 def revenue_modified_totals(ledger: DataFrame) -> DataFrame:

@@ -59,7 +59,6 @@ def test_history_that_comes_before_its_submission_counts_later(spark, sf001, tmp
     out = str(tmp_path / "funnel")
     for rows in (every.num_rows // 2, every.num_rows):
         pq.write_table(every.slice(0, rows), tmp_path / "submission.parquet")
-        spark.catalog.clearCache()
         incremental.run_stream(spark, "funnel", history, out, str(tmp_path / "state"),
                                submission_root=str(tmp_path), once=True).awaitTermination()
         want = funnel.interview_funnel(read_table(spark, str(tmp_path), "submission"),
