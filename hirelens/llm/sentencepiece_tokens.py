@@ -195,15 +195,21 @@ def encode(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def decode(tokens: DataFrame, ids: str = "ids", output: str = "text",
-           model: str | None = None) -> DataFrame:
-    """``tokens`` with the text that the token ids stand for; NULL ids give NULL."""
+           model: str | None = None, at_once: int = 64) -> DataFrame:
+    """``tokens`` with the text that the token ids stand for; NULL ids give NULL.
+
+    ``at_once`` rows are decoded together, which bounds the memory that their ids take.
+    """
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = load(model).tokenizer
         for batch in batches:
-            texts = tokenizer.decode_batch([[] if x is None else list(x) for x in batch],
-                                           skip_special_tokens=False)
-            yield pd.Series([None if x is None else t for x, t in zip(batch, texts)], dtype=object)
+            texts = []
+            for start in range(0, len(batch), at_once):
+                part = [x if x is None else x.tolist() for x in batch.iloc[start:start + at_once]]
+                decoded = tokenizer.decode_batch([x or [] for x in part], skip_special_tokens=False)
+                texts += [None if x is None else t for x, t in zip(part, decoded)]
+            yield pd.Series(texts, dtype=object)
 
     return tokens.withColumn(output, run(F.col(ids)))
