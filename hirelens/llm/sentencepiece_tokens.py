@@ -99,7 +99,7 @@ def build_tokenizer(model: bytes) -> Tokenizer:
         tokenizer.pre_tokenizer = pre_tokenizers.Split(
             Regex(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"), "isolated")
     tokenizer.decoder = decoders.Sequence(
-        [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
+        [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(SPACE, " ")]
         + ([decoders.Strip(" ", 1, 0)] if rules.get(3, 1) else []))
     return tokenizer
 
