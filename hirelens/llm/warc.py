@@ -11,7 +11,8 @@ from __future__ import annotations
 import io
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -68,7 +69,7 @@ def build_dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict | Non
         return None
 
 
-def write_archive(records: Iterator[bytes], file: io.IOBase) -> int:
+def write_archive(records: Iterator[bytes], file: io.IOBase, archive_bytes: int) -> int:
     """Write records until there are none left or the archive is full; returns how many."""
     sample, size = [], 0
     for data in records:
@@ -85,7 +86,7 @@ def write_archive(records: Iterator[bytes], file: io.IOBase) -> int:
     for source in (sample, records):
         for data in source:
             many, written = many + 1, written + file.write(compress(data))
-            if source is records and written >= ARCHIVE_BYTES:
+            if source is records and written >= archive_bytes:
                 return many
     return many
 
@@ -139,13 +140,15 @@ def with_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url",
             .drop("first"))
 
 
-def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
+          archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Archive pages (see :func:`with_revisits`) as ``*.warc.zst`` files in ``folder``.
 
     Every task writes archives of its own, so any number of workers write at once. Returns
     one row per archive, ``path`` and ``records``. A task that is repeated writes new files,
     and only the files of finished tasks are in the result. ``folder`` is a path or URI that
-    all workers share; ``date`` is the capture time in the records.
+    all workers share; ``date`` is the capture time in the records. A task begins its next
+    archive when one has reached ``archive_bytes``.
 
     A NULL payload is an empty one and a NULL url has no header. Pages with a NULL id are
     archived as responses. Repeated rows are archived as often as they come, under the same
@@ -161,17 +164,13 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") ->
         for number, first in enumerate(records):
             name = f"{task.partitionId():05d}-{number:03d}-{task.taskAttemptId()}.warc.zst"
             with target.open_output_stream(f"{base}/{name}", compression=None) as file:
-                many = write_archive(chain_first(first, records), file)
+                # chain() leaves records open for the next archive; a generator would close it.
+                many = write_archive(chain([first], records), file, archive_bytes)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [many]})
 
     return stored(pages.mapInArrow(run, "path string, records long"))
 
 
-def chain_first(first: bytes, rest: Iterable[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read(archives: DataFrame) -> DataFrame:
     """The records of the archives in column ``path``, read record by record.
 

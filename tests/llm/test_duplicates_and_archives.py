@@ -108,6 +108,14 @@ def test_archives_give_every_page_back(spark, tmp_path):
     assert warc.read(warc.write(warc.with_revisits(table.limit(0)), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_full_archives_are_followed_by_others(spark, tmp_path):
+    table = (spark.range(0, 3000, 1, 2).withColumnRenamed("id", "page_id")
+             .withColumn("url", F.lit("u")).withColumn("html", F.sha2(F.col("page_id").cast("string"), 256)))
+    archives = warc.write(warc.with_revisits(table), f"file://{tmp_path}/archives", archive_bytes=4096)
+    assert archives.count() >= 6
+    assert sorted(r.page_id for r in warc.read(archives).select("page_id").collect()) == [*range(3000)]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bo b", "Hello"),
              (1, 2, "bo b", "Hello"), (1, 3, "ann", None), (2, 0, "system", "alone"), (3, None, None, "?")]
