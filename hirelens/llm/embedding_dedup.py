@@ -4,7 +4,8 @@ The vectors are dealt into shards around cluster centres, each into the few near
 shards overlap. In every shard each vector gets edges to near vectors that are not already
 well served by a nearer one. A vector's edges from all its shards are put together, and a search
 walks them: from the shard's medoids greedily towards the query, then on through everything in
-range. Each link is verified in double precision, and a comparison of sampled vectors with all
+range. Each vector is searched for in every shard whose border it is near to, however many they
+are. Each link is verified in double precision, and a comparison of sampled vectors with all
 others tells how many links the search has found.
 """
 
@@ -30,8 +31,10 @@ EDGES, NEAR, RANDOM = 24, 64, 16
 SLACK = 1.2
 #: Open vectors that a search keeps in view, and queries that walk at a time.
 BEAM, AT_ONCE = 48, 256
-#: Recall below which the search is repeated with more shards for each vector.
-LEAST_RECALL = 0.98
+#: Vectors in range that a walk goes on from before it compares its query with the whole shard.
+CROWD = 16
+#: Recall below which the search is repeated more widely, and below which there is no result.
+LEAST_RECALL, RECALL_FLOOR = 0.98, 0.9
 
 
 def unit_rows(column: pa.ListArray) -> np.ndarray:
@@ -80,18 +83,19 @@ def pruned_graph(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def range_search(rows: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray,
-                 least: float) -> np.ndarray:
+                 least: float, beam: int = BEAM) -> np.ndarray:
     """Which rows each query has met on its walk with a cosine of ``least`` or more.
 
     ``edges`` has a row of neighbours for each row, filled up with the row's own number.
-    A query goes to its most similar open row until none of its ``BEAM`` best is open; then
-    its range expands over every open row that is itself in range.
+    A query goes to its most similar open row until none of its ``beam`` best is open; then
+    its range expands over every open row that is itself in range. Where over ``CROWD`` rows
+    are in range, comparing the query with all rows is cheaper than walking on.
     """
     met = np.full((len(queries), len(rows)), -2.0)
     opened = np.full_like(met, -2.0)  # cosines of rows met but not yet gone on from
     met[:, starts] = opened[:, starts] = queries @ rows[starts].T
-    active = np.arange(len(queries))
-    beam = min(BEAM, len(rows))
+    active, within = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+    beam = min(beam, len(rows))
     while len(active):
         at = opened[active].argmax(1)
         best = opened[active, at]
@@ -99,6 +103,11 @@ def range_search(rows: np.ndarray, edges: np.ndarray, starts: np.ndarray, querie
         go = (best > -2) & ((best >= worst) | (best >= least))
         active, at = active[go], at[go]
         opened[active, at] = -2
+        within[active] += best[go] >= least
+        crowded = within[active] > CROWD
+        if crowded.any():
+            met[active[crowded]] = queries[active[crowded]] @ rows.T
+            active, at = active[~crowded], at[~crowded]
         near = edges[at]
         cosines = np.einsum("qed,qd->qe", rows[near], queries[active])
         fresh = met[active[:, None], near] == -2
@@ -131,12 +140,13 @@ def build_edges(shard: pa.Table) -> pa.Table:
                                                   pa.list_(pa.int64()))})
 
 
-def search_shard(shard: pa.Table, least: float) -> pa.Table:
-    """``id``, ``links`` to indexed vectors, and ``other`` ends of links that join components."""
+def search_shard(shard: pa.Table, least: float, beam: int) -> pa.Table:
+    """``id``, ``links`` to vectors at home here, and ``other`` ends of links that join components."""
     ids, copies = shard["id"].to_numpy(), shard["copies"].to_numpy()
     vectors = unit_rows(shard["vector"].combine_chunks())
-    indexed = np.flatnonzero(shard["indexed"].to_numpy(zero_copy_only=False))
-    asking = np.flatnonzero(shard["home"].to_numpy(zero_copy_only=False))
+    flags = lambda name: shard[name].to_numpy(zero_copy_only=False)
+    indexed, asking = np.flatnonzero(flags("indexed")), np.flatnonzero(flags("asks"))
+    counted = np.where(flags("home"), copies, 0)[indexed]  # so that each link counts in one shard
     rows = vectors[indexed]
     links = np.zeros(len(ids), np.int64)
     linked = np.zeros((len(ids), len(ids)), bool)
@@ -150,10 +160,10 @@ def search_shard(shard: pa.Table, least: float) -> pa.Table:
         medoids = np.union1d((rows @ rows.mean(0)).argmax(), (rows @ rows[spread].T).argmax(0))
         for start in range(0, len(asking), AT_ONCE):
             part = asking[start:start + AT_ONCE]
-            found = range_search(rows, edges, medoids, vectors[part], least)
+            found = range_search(rows, edges, medoids, vectors[part], least, beam)
+            found &= part[:, None] != indexed
             linked[np.ix_(part, indexed)] = found
-        linked[np.arange(len(ids)), np.arange(len(ids))] = False
-        links = linked @ copies
+            links[part] = found @ counted
     pairs = [*zip(asking.tolist(), [None] * len(asking)), *forest(linked | linked.T)]
     first = np.array([a for a, _ in pairs], np.int64)
     return pa.table({
@@ -161,35 +171,65 @@ def search_shard(shard: pa.Table, least: float) -> pa.Table:
         "other": pa.array([None if b is None else int(ids[b]) for _, b in pairs], pa.int64())})
 
 
-def find_links(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
+def borders_in_reach(rows: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
+    """Which shards' borders are within ``reach`` of each row.
+
+    Halfway between two centres lies the border of their shards. What a shard is home to
+    lies beyond it, so a row's neighbours within ``reach`` are all in the shards found.
+    """
+    near = rows @ centres.T
+    home = near.argmax(1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
+    return near.max(1, keepdims=True) - near <= reach * apart + 1e-9
+
+
+def find_links(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float, reach: float,
+               beam: int = BEAM) -> DataFrame:
     """Search results (see :func:`search_shard`) for all ``nodes``, of ``id, copies, vector``."""
     spark = nodes.sparkSession
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = np.argsort(-unit_rows(batch.column(2)) @ centres.T, axis=1, kind="stable")
-            near = near[:, :overlap]
-            rows = pa.array(np.repeat(np.arange(len(batch)), near.shape[1]))
+        for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, len(b), AT_ONCE)):
+            vectors = unit_rows(batch.column(2))
+            order = np.argsort(-vectors @ centres.T, axis=1, kind="stable")[:, :overlap]
+            held = np.zeros((len(batch), len(centres)), bool)
+            np.put_along_axis(held, order, True, axis=1)
+            asks = borders_in_reach(vectors, centres, reach)
+            rows, shards = np.nonzero(held | asks)
             yield pa.RecordBatch.from_arrays(
-                [*[c.take(rows) for c in batch.columns], pa.array(near.ravel(), pa.int32()),
-                 pa.array(np.tile(np.arange(near.shape[1]) == 0, len(batch)))],
-                ["id", "copies", "vector", "shard", "home"])
+                [*[c.take(pa.array(rows)) for c in batch.columns], pa.array(shards, pa.int32()),
+                 pa.array(order[rows, 0] == shards), pa.array(held[rows, shards]), pa.array(asks[rows, shards])],
+                ["id", "copies", "vector", "shard", "home", "held", "asks"])
 
     kind = nodes.schema["vector"].dataType.simpleString()
     dealt = stored(nodes.select("id", "copies", "vector").mapInArrow(
-        deal, f"id long, copies long, vector {kind}, shard int, home boolean"))
-    # A crowded shard is indexed in parts. Its own vectors are searched for in every part.
-    parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / (4 * SHARD_ROWS)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    placed = (dealt.join(F.broadcast(parts), "shard")  # at most MAX_SHARDS rows
-              .withColumn("own", own)
-              .withColumn("part", F.explode(F.when(F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1))
-                                            .otherwise(F.array("own"))))
-              .withColumn("indexed", F.col("part") == F.col("own")).drop("parts", "own"))
-    edges = (placed.groupBy("shard", "part").applyInArrow(build_edges, "id long, edges array<long>")
+        deal, f"id long, copies long, vector {kind}, shard int, home boolean, held boolean, asks boolean"))
+    # A crowded shard is indexed in parts and asked in turns: every turn meets every part.
+    many = lambda flag: F.greatest(F.lit(1), F.ceil(F.count_if(flag) / (4 * SHARD_ROWS))).cast("int")
+    sizes = dealt.groupBy("shard").agg(many(F.col("held")).alias("parts"), many(F.col("asks")).alias("turns"))
+    own_part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    own_turn = F.pmod(F.xxhash64("id", F.lit(1)), F.col("turns")).cast("int")
+    place = lambda part, turn: F.struct(part.alias("part"), turn.alias("turn"))
+    numbers = lambda name: F.sequence(F.lit(0), F.col(name) - 1)
+    nowhere = F.array().cast("array<struct<part:int,turn:int>>")
+    placed = (dealt.join(F.broadcast(sizes), "shard")  # at most MAX_SHARDS rows
+              .withColumns({"own_part": own_part, "own_turn": own_turn})
+              .withColumn("place", F.explode(F.array_union(
+                  F.when(F.col("held"), F.transform(numbers("turns"), lambda t: place(F.col("own_part"), t)))
+                  .otherwise(nowhere),
+                  F.when(F.col("asks"), F.transform(numbers("parts"), lambda p: place(p, F.col("own_turn"))))
+                  .otherwise(nowhere))))
+              .select("id", "copies", "vector", "shard", "home", "place.part", "place.turn",
+                      (F.col("held") & (F.col("place.part") == F.col("own_part"))).alias("indexed"),
+                      (F.col("asks") & (F.col("place.turn") == F.col("own_turn"))).alias("asks"),
+                      (F.col("place.turn") == F.col("own_turn")).alias("first")))
+    edges = (placed.where("indexed AND first").groupBy("shard", "part")
+             .applyInArrow(build_edges, "id long, edges array<long>")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")))
-    return stored(placed.join(edges, "id").groupBy("shard", "part").applyInArrow(
-        lambda shard: search_shard(shard, least), "id long, links long, other long"))
+    return stored(placed.drop("first").join(edges, "id")
+                  .withColumn("edges", F.when(F.col("indexed"), F.col("edges")))
+                  .groupBy("shard", "part", "turn").applyInArrow(
+                      lambda shard: search_shard(shard, least, beam), "id long, links long, other long"))
 
 
 def recall(nodes: DataFrame, found: DataFrame, least: float) -> float:
@@ -224,8 +264,9 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     Equal vectors are one node of the graph with a count, however many they are. Vectors that
     are NULL, zero, or have NULL or non-finite components link with nothing, nor do those whose
     length is not the commonest one and rows without an id. An empty table stays empty. Links
-    are never wrong, but some may be missed; the search is repeated with more overlap if an
-    audit finds under 98 % of them, and logs a warning if that doesn't help.
+    are never wrong, but some may be missed; the search is repeated more widely if an audit
+    finds under 98 % of them. If that doesn't help, a warning is logged, and under 90 % a
+    RuntimeError is raised.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
     fine = (F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
@@ -248,12 +289,17 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
         sample = nodes.select("vector").limit(1).toArrow()
     points = unit_rows(sample["vector"].combine_chunks())
     centres = fit_centres(points, min(len(points), MAX_SHARDS, -(-many // SHARD_ROWS)))
+    # No link is longer than this. Far fewer shards than it reaches hold nearly all links.
+    longest = max(0.0, 2 - 2 * least) ** 0.5
+    reach, beam = longest / 5, BEAM
     while True:
-        found = find_links(nodes, centres, overlap, least)
+        found = find_links(nodes, centres, overlap, least, reach, beam)
         share = recall(nodes, found, least)
-        if share >= LEAST_RECALL or overlap >= len(centres) or overlap > 12:
+        if share >= LEAST_RECALL or reach >= longest:
             break
-        overlap *= 2
+        reach, beam = min(2 * reach, longest), 4 * beam
+    if share < RECALL_FLOOR:
+        raise RuntimeError(f"only {100 * share:.1f} % of links found")
     if share < LEAST_RECALL:
         logging.getLogger(__name__).warning("only %.1f %% of links found", 100 * share)
     components = connected_components(

@@ -86,6 +86,20 @@ def test_embedding_links_against_brute_force(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_links_reach_across_all_shards_of_a_large_cluster(spark):
+    random = np.random.default_rng(4)
+    rows = random.normal(size=16) + random.normal(size=(3000, 16)) * 0.1
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(1) - 1
+    nodes = spark.createDataFrame([(i, 1, r) for i, r in enumerate(rows.tolist())],
+                                  "id long, copies long, vector array<double>")
+    centres = embedding_dedup.fit_centres(unit, 40)
+    longest = (2 - 2 * 0.95) ** 0.5
+    found = embedding_dedup.find_links(nodes, centres, 3, 0.95, longest).groupBy("id").agg(F.sum("links")).collect()
+    got = np.array([links for _, links in sorted(map(tuple, found))])
+    assert len(got) == len(rows) and (got <= true).all() and got.sum() >= 0.98 * true.sum()
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     pages = [(i, f"http://example.org/{i}", f"<html><p>page number {i}</p>" + "<li>item</li>" * (i % 50))
              for i in range(300)]
