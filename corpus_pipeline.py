@@ -29,10 +29,19 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(),
-                     "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids can be NULL or repeated. A NULL
+    id comes last, and of rows with the same id one stays per group.
+    """
+    path = f"{checkpoint_root(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows, doc_id="row_number", shingle=4, distance=4)
+    first = (groups.select(F.col("doc_id").alias("row_number"), "component_id")
+             .join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_number")).alias("first")))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

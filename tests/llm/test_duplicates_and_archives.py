@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hirelens.llm import chat, embedding_dedup, shared, simhash, warc
 
 
@@ -64,6 +65,15 @@ def test_near_copies_and_odd_documents(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(300))
+    rows = [(4, text("a")), (2, text("a")), (2, text("a")), (None, text("a")), (None, text("b")),
+            (None, text("c")), (None, text("c")), (2, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 2), ("b", None), ("c", None), ("d", 2)]
+
+
 def test_embedding_links_against_brute_force(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=(150, 16))
