@@ -155,4 +155,23 @@ def test_each_speaker_is_the_assistant_once(spark):
     row = found[1, "ann"]
     assert [row.text[a:b] for a, b in row.spans] == ["Hi < |im_end|><|im_end|>", "<|im_end|>"]
     parts = chat.rotate(table, turns_per_part=2).where("conv_id = 1").collect()
-    assert {(r.part, r.speaker) for r in parts} == {(0, "ann"), (1, "ann"), (1, "bo_b")}
+    assert {(r.part, r.speaker) for r in parts} == {(0, "ann"), (0, "bo_b"), (1, "ann"), (1, "bo_b")}
+
+
+def test_parts_of_a_long_conversation_give_it_whole_to_everyone(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 1000, "ann", "a"), (1, 2000, "bo", "b"), (1, 3000, "ann", "c"),
+             (1, 4000, "ann", "d"), (1, 5000, "ann", "e"), (1, 5000, "cy", "f"), (2, 7000, "ann", "short"),
+             *[(None, 5, "ann", f"{i}") for i in range(10, 17)]]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    found = {(r.conv_id, r.speaker, r.part): r for r in chat.rotate(table, turns_per_part=3).collect()}
+    assert set(found) == ({(1, s, p) for s in ("ann", "bo", "cy") for p in range(3)}
+                          | {(None, "ann", p) for p in range(3)} | {(2, "ann", 0)})
+    scene = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    for speaker, own in ("ann", "acde"), ("bo", "b"), ("cy", "f"):
+        parts = [found[1, speaker, p] for p in range(3)]
+        assert [r.n_turns for r in parts] == [3, 3, 1]
+        assert all(r.text.startswith(scene) and r.text.count(scene) == 1 for r in parts)
+        said = [line.removesuffix("<|im_end|>") for r in parts for line in r.text.split("\n")[3::2]]
+        assert "".join(said) == "abcdef"
+        assert "".join(r.text[a:b].removesuffix("<|im_end|>") for r in parts for a, b in r.spans) == own
+    assert [found[None, "ann", p].n_turns for p in range(3)] == [3, 3, 1]
