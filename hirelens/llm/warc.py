@@ -8,6 +8,7 @@ refers to it.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import struct
 import uuid
@@ -175,7 +176,8 @@ def read(archives: DataFrame) -> DataFrame:
     """The records of the archives in column ``path``, read record by record.
 
     Returns ``page_id, url, record_type, payload_bytes, payload_digest, refers_to`` and
-    ``payload``, which is NULL for revisits.
+    ``payload``, which is NULL for revisits. Length and digest of a response are those of the
+    payload that was read; a ValueError says where its headers name others.
     """
 
     schema = pa.schema({
@@ -186,10 +188,15 @@ def read(archives: DataFrame) -> DataFrame:
     def row(fields: dict[str, str], block: bytes) -> dict:
         http, _, payload = block.partition(b"\r\n\r\n")
         number = lambda key: int(fields[key]) if key in fields else None
+        size = int(http.partition(b"Content-Length: ")[2].split()[0])
+        digest = fields["WARC-Payload-Digest"].partition(":")[2]
+        if fields["WARC-Type"] == "response":
+            named, size, digest = (size, digest), len(payload), hashlib.sha256(payload).hexdigest()
+            if named != (size, digest):
+                raise ValueError(f"payload differs from its headers in record {fields['WARC-Record-ID']}")
         return {"page_id": number("X-Page-ID"), "url": fields.get("WARC-Target-URI"),
                 "record_type": fields["WARC-Type"],
-                "payload_bytes": int(http.partition(b"Content-Length: ")[2].split()[0]),
-                "payload_digest": fields["WARC-Payload-Digest"].partition(":")[2],
+                "payload_bytes": size, "payload_digest": digest,
                 "refers_to": number("X-Refers-To-Page-ID"),
                 "payload": payload if fields["WARC-Type"] == "response" else None}
 

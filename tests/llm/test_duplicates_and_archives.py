@@ -140,6 +140,17 @@ def test_full_archives_are_followed_by_others(spark, tmp_path):
     assert sorted(r.page_id for r in warc.read(archives).select("page_id").collect()) == [*range(3000)]
 
 
+def test_a_payload_that_differs_from_its_digest_is_an_error(spark, tmp_path):
+    # Deliberately wrong, made up for the test: the digest is that of another payload.
+    page = {"page_id": 1, "url": "u", "payload": b"one", "refers_to": None,
+            "digest": hashlib.sha256(b"two").hexdigest()}
+    with open(tmp_path / "wrong.warc.zst", "wb") as file:
+        warc.write_archive(iter([warc.record(page, "1970-01-01T00:00:00Z")]), file, 1 << 20)
+    archives = spark.createDataFrame([(f"file://{tmp_path}/wrong.warc.zst",)], "path string")
+    with pytest.raises(Exception, match="payload differs from its headers"):
+        warc.read(archives).collect()
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bo b", "Hello"),
              (1, 2, "bo b", "Hello"), (1, 3, "ann", None), (2, 0, "system", "alone"), (3, None, None, "?")]
