@@ -29,7 +29,7 @@ def whole(rows: DataFrame) -> DataFrame:
     messages = F.sort_array(F.collect_set("message"))
     return (rows.groupBy("conv_id").agg(messages.alias("messages"))
             .select("conv_id", F.lit(0).cast("long").alias("part"), "messages",
-                    F.array_distinct(F.transform("messages", lambda m: m["name"])).alias("names"),
+                    F.array_distinct(F.transform("messages", lambda m: m["who"])).alias("names"),
                     F.slice("messages", 1, 0).alias("scene")))
 
 
@@ -51,10 +51,10 @@ def in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     numbered = (placed.join(blocks, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("block") == F.col("of")))
                 .select("conv_id", "message",
                         F.floor((F.col("place") + F.col("shift")) / turns_per_part).alias("part")))
-    told = (numbered.where(F.col("message.name") == NARRATOR).groupBy("conv_id", "message.text")
+    told = (numbered.where(F.col("message.who.name") == NARRATOR).groupBy("conv_id", "message.text")
             .agg(F.min(F.struct("message", "part")).alias("told"))
             .groupBy(F.col("conv_id").alias("conv")).agg(F.sort_array(F.collect_list("told")).alias("told")))
-    names = numbered.groupBy(F.col("conv_id").alias("of")).agg(F.collect_set("message.name").alias("names"))
+    names = numbered.groupBy(F.col("conv_id").alias("of")).agg(F.collect_set("message.who").alias("names"))
     scene = F.transform(F.filter("told", lambda t: t["part"] < F.col("part")), lambda t: t["message"])
     return (numbered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
             .join(names, F.col("conv_id").eqNullSafe(F.col("of")))
@@ -74,13 +74,15 @@ def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
     Conversations of more than ``turns_per_part`` turns come in parts, so that a row stays
     small. Every speaker gets every part, also those that they are silent in. Later parts begin
     with what the narrator has said before; ``n_turns`` leaves that out. Turns go by number,
-    then speaker, then text. Equal rows count once. A NULL turn comes first; a NULL speaker is
+    then speaker, then text. In names, what isn't a letter, mark, digit or one of ``_.-`` is
+    shown as ``_``; speakers whose names then look alike still have a view each. Equal rows count once. A NULL turn comes first; a NULL speaker is
     called ``unknown``; a NULL text is empty. Rows without a conversation are one of their
     own. A conversation that only the narrator speaks in has no speaker to learn from and no
     rows, like an empty table.
     """
-    name = F.coalesce(F.regexp_replace(F.col(speaker), r"[^\p{L}\p{N}_.-]+", "_"), F.lit("unknown"))
-    message = F.struct(F.col(turn).alias("turn"), name.alias("name"), plain(F.col(text)).alias("text"))
+    name = F.coalesce(F.regexp_replace(F.col(speaker), r"[^\p{L}\p{M}\p{N}_.-]+", "_"), F.lit("unknown"))
+    who = F.struct(name.alias("name"), F.col(speaker).alias("original"))
+    message = F.struct(F.col(turn).alias("turn"), who.alias("who"), plain(F.col(text)).alias("text"))
     rows = turns.select(F.col(conversation).alias("conv_id"), message.alias("message"))
     long = stored(turns.groupBy(F.col(conversation).alias("long_id")).count()
                   .where(F.col("count") > turns_per_part).select("long_id"))
@@ -92,12 +94,12 @@ def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
             in_parts(rows.join(long, among, "left_semi"), turns_per_part))
     else:
         parts = whole(rows)
-    views = parts.withColumn("speaker", F.explode(F.filter("names", lambda n: n != NARRATOR)))
+    views = parts.withColumn("viewer", F.explode(F.filter("names", lambda n: n["name"] != NARRATOR)))
 
     def rendered(m: Column) -> Column:
-        mine = m["name"] == F.col("speaker")
-        role = (F.when(mine, "assistant").when(m["name"] == NARRATOR, NARRATOR)
-                .otherwise(F.concat(F.lit("user name="), m["name"])))
+        mine = m["who"].eqNullSafe(F.col("viewer"))
+        role = (F.when(mine, "assistant").when(m["who"]["name"] == NARRATOR, NARRATOR)
+                .otherwise(F.concat(F.lit("user name="), m["who"]["name"])))
         return F.struct(F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
                         F.concat(m["text"], F.lit(END)).alias("body"), mine.alias("mine"))
 
@@ -112,7 +114,7 @@ def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                        F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     views = views.withColumn("lines", F.transform(F.concat("scene", "messages"), rendered))
     return views.select(
-        "conv_id", "part", "speaker", F.size("messages").alias("n_turns"),
+        "conv_id", "part", F.col("viewer.name").alias("speaker"), F.size("messages").alias("n_turns"),
         F.array_join(F.transform("lines", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))), "")
         .alias("text"),
         F.aggregate("lines", nothing, add_span, lambda s: s["spans"]).alias("spans"))

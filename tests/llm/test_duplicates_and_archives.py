@@ -169,6 +169,17 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert {(r.part, r.speaker) for r in parts} == {(0, "ann"), (0, "bo_b"), (1, "ann"), (1, "bo_b")}
 
 
+def test_speakers_with_similar_names_stay_apart(spark):
+    turns = [(1, 0, "\u0930\u093e\u092e", "a"), (1, 1, "\u0930\u0940\u092e", "b"), (1, 2, "\U0001f600", "c"),
+             (1, 3, "\U0001f60e", "d"), (1, 4, None, "e"), (1, 5, "unknown", "f")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    for size in 256, 6, 5:
+        rows = chat.rotate(table, turns_per_part=size).collect()
+        own = sorted(r.text[a:b][0] for r in rows for a, b in r.spans)
+        assert own == [*"abcdef"] and all(len(r.spans) <= 1 for r in rows)
+        assert {r.speaker for r in rows} == {turns[0][2], turns[1][2], "_", "unknown"}
+
+
 def test_parts_of_a_long_conversation_give_it_whole_to_everyone(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1000, "ann", "a"), (1, 2000, "bo", "b"), (1, 3000, "ann", "c"),
              (1, 4000, "ann", "d"), (1, 5000, "ann", "e"), (1, 5000, "cy", "f"), (2, 7000, "ann", "short"),
