@@ -26,6 +26,26 @@ PHRASES = {
     "gpl": "general public license",
     "reserved": "all rights reserved",
 }
+#: The parts of the BSD licenses; the third clause stands between them.
+BSD_CLAUSES = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: [1.] Redistributions of source code must retain
+    the above copyright notice, this list of conditions and the following disclaimer. [2.]
+    Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+BSD_THIRD_CLAUSE = """
+    [3.] Neither the name of <12> nor the names of <3> contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY <12> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT
+    NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+    ARE DISCLAIMED. IN NO EVENT SHALL <12> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+    THE POSSIBILITY OF SUCH DAMAGE"""
 #: Wording of common public licenses and license notices, by SPDX identifier.
 TEMPLATES = {
     "MIT": """
@@ -50,12 +70,29 @@ TEMPLATES = {
         CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
         WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
         CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE""",
+    "BSD-2-Clause": BSD_CLAUSES + BSD_DISCLAIMER,
+    "BSD-3-Clause": BSD_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER,
+    "Apache-2.0-text": """
+        Apache License Version 2.0, January 2004 [http://www.apache.org/licenses/]
+        [https://www.apache.org/licenses/] TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND
+        DISTRIBUTION""",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT-notice": "released under the [terms of the] MIT License",
     "GPL-notice": """
         This program is free software; you can redistribute it and/or modify it under the terms
         of the GNU General Public License as published by the Free Software Foundation[, either]
         version <3> of the License[, or (at your option) any later version]""",
+    "LGPL-notice": """
+        is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation[; either]
+        version <3> of the License[, or (at your option) any later version]""",
+    "AGPL-notice": """
+        is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation[, either]
+        version <3> of the License[, or (at your option) any later version]""",
+    "MPL-2.0": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+        [If a copy of the MPL was not distributed with this file, You can obtain one at]""",
     "CC-notice": """
         This work is licensed under a Creative Commons Attribution <4> [International] License""",
 }

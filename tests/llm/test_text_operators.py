@@ -149,6 +149,22 @@ def test_license_templates(spark):
                      5: [("cc-by", 0), ("cc-by", 2), ("cc-by", 4)], 6: [("reserved", 0)], 7: []}
 
 
+def test_more_licenses_are_recognised(spark):
+    bsd = [license_scan.BSD_CLAUSES, license_scan.BSD_THIRD_CLAUSE, license_scan.BSD_DISCLAIMER]
+    bsd = [re.sub(r"<\d+>", "the example authors", part).replace("[", "").replace("]", "") for part in bsd]
+    free = ("This library is free software; you can redistribute it and/or modify it under the terms of the"
+            " GNU {} General Public License as published by the Free Software Foundation; either version"
+            " 2.1 of the License, or (at your option) any later version.")
+    texts = {"BSD-2-Clause": bsd[0] + bsd[2], "BSD-3-Clause": "".join(bsd),
+             "LGPL-notice": free.format("Lesser"), "AGPL-notice": free.format("Affero"),
+             "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+             "Apache-2.0-text": "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n"
+                                "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"}
+    rows = spark.createDataFrame([*enumerate(texts.values())], "doc_id long, text string")
+    found = by_id(license_scan.scan(rows))
+    assert [{m.label for m in found[i].matches} - {"gpl"} for i in range(len(texts))] == [{x} for x in texts]
+
+
 def test_classifier_agrees_with_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
