@@ -11,9 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import (chat, embedding_dedup, license_scan, packing, quality_classifier,
-                          quality_rules, sentencepiece_tokens, simhash, token_counts, warc)
-from hirelens.llm.shared import read_table
+from hirelens.llm import (chat, conversation_trie, embedding_dedup, language_id, license_scan, packing,
+                          quality_classifier, quality_rules, sentencepiece_tokens, simhash,
+                          spelling_variants, token_counts, warc)
+from hirelens.llm.shared import read_table, stored
 from hirelens.session import checkpoint_root
 
 
@@ -86,3 +87,25 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def rotate_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation from each speaker's point of view."""
     return chat.rotate(read_table(spark, root, "conversations"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a known one."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trees = language_id.learn(docs.where(~held_out))
+    return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def share_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of all conversations, many of which begin with another one's first turns."""
+    conv_id = F.col("conv_id")
+    return conversation_trie.prefix_trie(
+        read_table(spark, root, "conversations"), base=conv_id - conv_id % 5,
+        shared=F.crc32(conv_id.cast("string")) % 9, most=8)
+
+
+def group_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word with its usual form, some words having lost a letter beforehand."""
+    words = spelling_variants.count_words(read_table(spark, root, "documents"), slip=199)
+    return spelling_variants.group_variants(stored(words))
