@@ -29,10 +29,8 @@ CENTRE_SAMPLE, AUDIT_SAMPLE = 20_000, 500
 EDGES, NEAR, RANDOM = 24, 64, 16
 #: A candidate goes if a chosen neighbour is nearer to it by this factor than the vector is.
 SLACK = 1.2
-#: Open vectors that a search keeps in view, and queries that walk at a time.
-BEAM, AT_ONCE = 48, 256
-#: Vectors in range that a walk goes on from before it compares its query with the whole shard.
-CROWD = 16
+#: Vectors that a search keeps in view and goes on from at a time, and queries that walk together.
+BEAM, STRIDE, AT_ONCE = 32, 4, 256
 #: Recall below which the search is repeated more widely, and below which there is no result.
 LEAST_RECALL, RECALL_FLOOR = 0.98, 0.9
 
@@ -86,49 +84,71 @@ def range_search(rows: np.ndarray, edges: np.ndarray, starts: np.ndarray, querie
                  least: float, beam: int = BEAM) -> np.ndarray:
     """Which rows each query has met on its walk with a cosine of ``least`` or more.
 
-    ``edges`` has a row of neighbours for each row, filled up with the row's own number.
-    A query goes to its most similar open row until none of its ``beam`` best is open; then
-    its range expands over every open row that is itself in range. Where over ``CROWD`` rows
-    are in range, comparing the query with all rows is cheaper than walking on.
+    ``edges`` has a row of neighbours for each row, filled up with the row's own number. A query
+    keeps its ``beam`` most similar rows in view and goes on from the best of them, a few at a
+    time, until it has been at all. Then its range expands over every neighbour of a row that is
+    itself in range. Once these neighbours are more than there are rows, all rows are compared.
     """
-    met = np.full((len(queries), len(rows)), -2.0)
-    opened = np.full_like(met, -2.0)  # cosines of rows met but not yet gone on from
-    met[:, starts] = opened[:, starts] = queries @ rows[starts].T
-    active, within = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-    beam = min(beam, len(rows))
-    while len(active):
-        at = opened[active].argmax(1)
-        best = opened[active, at]
-        worst = np.partition(met[active], -beam, axis=1)[:, -beam]
-        go = (best > -2) & ((best >= worst) | (best >= least))
-        active, at = active[go], at[go]
-        opened[active, at] = -2
-        within[active] += best[go] >= least
-        crowded = within[active] > CROWD
-        if crowded.any():
-            met[active[crowded]] = queries[active[crowded]] @ rows.T
-            active, at = active[~crowded], at[~crowded]
-        near = edges[at]
-        cosines = np.einsum("qed,qd->qe", rows[near], queries[active])
-        fresh = met[active[:, None], near] == -2
-        opened[active[:, None], near] = np.where(fresh, cosines, opened[active[:, None], near])
-        met[active[:, None], near] = cosines
-    return met >= least
-
-
-def forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Enough links of a symmetric matrix to hold each component together."""
-    left = linked.any(1)
-    for start in range(len(linked)):
-        reached = [start] if left[start] else []
-        left[start] = False
-        while reached:
-            at = reached.pop()
-            near = np.flatnonzero(linked[at] & left)
-            left[near] = False
-            for other in near.tolist():
-                yield at, other
-                reached.append(other)
+    many, width = len(queries), edges.shape[1]
+    quick, asked = rows.astype(np.float32), queries.astype(np.float32)
+    near_least = np.float32(least - 1e-5)  # what passes is compared again in double precision
+    met, found = np.zeros((many, len(rows)), bool), np.zeros((many, len(rows)), bool)
+
+    def compare(query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        cosines = np.einsum("nd,nd->n", quick[row], asked[query])
+        met[query, row] = True
+        found[query, row] = cosines >= near_least
+        return cosines
+
+    at = np.arange(many)
+    view = np.tile(starts, (many, 1))
+    similar = compare(np.repeat(at, len(starts)), view.ravel()).reshape(view.shape)
+    been = np.zeros(view.shape, bool)
+    while len(at):
+        waiting = np.where(been, -2, similar)
+        best = np.argpartition(-waiting, min(STRIDE, waiting.shape[1] - 1), axis=1)[:, :STRIDE]
+        go = np.take_along_axis(waiting, best, 1) > -2
+        np.put_along_axis(been, best, True, 1)
+        near = np.where(go[:, :, None], edges[np.take_along_axis(view, best, 1)], starts[0]).reshape(len(at), -1)
+        near.sort(axis=1)
+        fresh = ~met[at[:, None], near]
+        fresh[:, 1:] &= near[:, 1:] != near[:, :-1]
+        cosines = np.full(near.shape, -2, np.float32)
+        cosines[fresh] = compare(np.repeat(at, fresh.sum(1)), near[fresh])
+        view, similar = np.hstack([view, near]), np.hstack([similar, cosines])
+        been = np.hstack([been, ~fresh])
+        if view.shape[1] > beam:
+            top = np.argpartition(-similar, beam - 1, axis=1)[:, :beam]
+            view, similar, been = (np.take_along_axis(x, top, 1) for x in (view, similar, been))
+        left = ~been.all(1)
+        at, view, similar, been = at[left], view[left], similar[left], been[left]
+    query, row = np.nonzero(found)
+    crowded = np.zeros(many, bool)
+    while len(query):
+        crowded |= found.sum(1) * width > len(rows)
+        row, query = row[~crowded[query]], query[~crowded[query]]
+        pairs = np.unique(np.repeat(query, width) * len(rows) + edges[row].ravel())
+        query, row = np.divmod(pairs, len(rows))
+        fresh = ~met[query, row]
+        query, row = query[fresh], row[fresh]
+        further = compare(query, row) >= near_least
+        query, row = query[further], row[further]
+    found[crowded] = queries[crowded] @ rows.T >= least
+    query, row = np.nonzero(found & ~crowded[:, None])
+    found[query, row] = np.einsum("nd,nd->n", rows[row], queries[query]) >= least
+    return found
+
+
+def joining_links(groups: np.ndarray, asked: np.ndarray, indexed: np.ndarray,
+                  found: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those links that join two groups, after which both have the same number in ``groups``."""
+    for one, near in zip(asked.tolist(), found):
+        others = indexed[near]
+        numbers, first = np.unique(groups[others], return_index=True)
+        apart = numbers != groups[one]
+        if apart.any():
+            yield from ((one, other) for other in others[first[apart]].tolist())
+            groups[np.isin(groups, numbers)] = groups[one]
 
 
 def build_edges(shard: pa.Table) -> pa.Table:
@@ -148,8 +168,7 @@ def search_shard(shard: pa.Table, least: float, beam: int) -> pa.Table:
     indexed, asking = np.flatnonzero(flags("indexed")), np.flatnonzero(flags("asks"))
     counted = np.where(flags("home"), copies, 0)[indexed]  # so that each link counts in one shard
     rows = vectors[indexed]
-    links = np.zeros(len(ids), np.int64)
-    linked = np.zeros((len(ids), len(ids)), bool)
+    links, groups, pairs = np.zeros(len(ids), np.int64), np.arange(len(ids)), [(i, None) for i in asking.tolist()]
     if len(indexed) and len(asking):
         place = {x: i for i, x in enumerate(ids[indexed].tolist())}
         lists = shard["edges"].to_pylist()
@@ -162,25 +181,23 @@ def search_shard(shard: pa.Table, least: float, beam: int) -> pa.Table:
             part = asking[start:start + AT_ONCE]
             found = range_search(rows, edges, medoids, vectors[part], least, beam)
             found &= part[:, None] != indexed
-            linked[np.ix_(part, indexed)] = found
             links[part] = found @ counted
-    pairs = [*zip(asking.tolist(), [None] * len(asking)), *forest(linked | linked.T)]
+            pairs += joining_links(groups, part, indexed, found)
     first = np.array([a for a, _ in pairs], np.int64)
     return pa.table({
         "id": ids[first], "links": pa.array([int(links[a]) if b is None else 0 for a, b in pairs], pa.int64()),
         "other": pa.array([None if b is None else int(ids[b]) for _, b in pairs], pa.int64())})
 
 
-def borders_in_reach(rows: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
-    """Which shards' borders are within ``reach`` of each row.
+def borders_in_reach(rows: np.ndarray, centres: np.ndarray, apart: np.ndarray, reach: float) -> np.ndarray:
+    """Which shards' borders are within ``reach`` of each row, the centres being ``apart`` so far.
 
     Halfway between two centres lies the border of their shards. What a shard is home to
     lies beyond it, so a row's neighbours within ``reach`` are all in the shards found.
     """
     near = rows @ centres.T
     home = near.argmax(1)
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
-    return near.max(1, keepdims=True) - near <= reach * apart + 1e-9
+    return near.max(1, keepdims=True) - near <= reach * apart[home] + 1e-6
 
 
 def find_links(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float, reach: float,
@@ -189,12 +206,13 @@ def find_links(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float
     spark = nodes.sparkSession
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)).astype(np.float32)
         for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, len(b), AT_ONCE)):
             vectors = unit_rows(batch.column(2))
             order = np.argsort(-vectors @ centres.T, axis=1, kind="stable")[:, :overlap]
             held = np.zeros((len(batch), len(centres)), bool)
             np.put_along_axis(held, order, True, axis=1)
-            asks = borders_in_reach(vectors, centres, reach)
+            asks = borders_in_reach(vectors, centres, apart, reach)
             rows, shards = np.nonzero(held | asks)
             yield pa.RecordBatch.from_arrays(
                 [*[c.take(pa.array(rows)) for c in batch.columns], pa.array(shards, pa.int32()),
@@ -262,8 +280,9 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     true for the smallest of each component.
 
     Equal vectors are one node of the graph with a count, however many they are. Vectors that
-    are NULL, zero, or have NULL or non-finite components link with nothing, nor do those whose
-    length is not the commonest one and rows without an id. An empty table stays empty. Links
+    are NULL, zero, or have NULL or non-finite components link with nothing, nor do rows without
+    an id. Only vectors of one length can link; each length is searched by itself, so there should
+    be few. An empty table stays empty. Links
     are never wrong, but some may be missed; the search is repeated more widely if an audit
     finds under 98 % of them. If that doesn't help, a warning is logged, and under 90 % a
     RuntimeError is raised.
@@ -272,17 +291,18 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     fine = (F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
             & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists("vector", lambda x: x != 0))
-    valid = F.coalesce(fine, F.lit(False))
-    length = (rows.where(valid).groupBy(F.size("vector").alias("n")).count()
-              .orderBy(F.desc("count"), "n").first())
-    rows = rows.withColumn("vector", F.when(valid & (F.size("vector") == (length or [0])[0]), F.col("vector")))
-    alone = rows.where("vector IS NULL").select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-        F.lit(True).alias("kept"))
-    if not length:
-        return alone
-    nodes = stored(rows.where("vector IS NOT NULL").groupBy("vector")
-                   .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    rows = rows.withColumn("vector", F.when(F.coalesce(fine, F.lit(False)), F.col("vector")))
+    result = rows.where("vector IS NULL").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    lengths = rows.where("vector IS NOT NULL").select(F.size("vector").alias("n")).distinct().orderBy("n")
+    for length, in lengths.toLocalIterator():
+        result = result.unionByName(link_vectors(rows.where(F.size("vector") == length), least, overlap))
+    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def link_vectors(rows: DataFrame, least: float, overlap: int) -> DataFrame:
+    """``vec_id, n_links, component_id`` of vectors that can all be compared with each other."""
+    nodes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     many = nodes.count()
     sample = nodes.select("vector").sample(min(1.0, CENTRE_SAMPLE / many), 11).limit(2 * CENTRE_SAMPLE).toArrow()
     if not len(sample):
@@ -308,7 +328,4 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
               .join(components, "id", "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "id").alias("component_id")))
-    return (rows.where("vector IS NOT NULL").join(result, "vector")
-            .select("vec_id", "n_links", "component_id",
-                    (F.col("vec_id") == F.col("component_id")).alias("kept"))
-            .unionByName(alone))
+    return rows.join(result, "vector").select("vec_id", "n_links", "component_id")

@@ -84,9 +84,11 @@ def test_embedding_links_against_brute_force(spark):
     linked = unit @ unit.T >= 0.95
     odd = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] * 16), (1003, [1.0]),
            (1004, [None] + [1.0] * 15), (1005, [float("inf")] * 16)]
-    table = spark.createDataFrame([*zip(ids, rows.tolist()), *odd], "vec_id long, embedding array<float>")
+    short = [(1006, [1.0, 2.0]), (1007, [2.0, 4.0]), (1008, [2.0, -1.0]), (1009, [1.01, 2.0])]
+    table = spark.createDataFrame([*zip(ids, rows.tolist()), *odd, *short], "vec_id long, embedding array<float>")
     found = {r.vec_id: r for r in embedding_dedup.near_duplicates(table).collect()}
-    assert len(found) == len(rows) + len(odd)
+    assert len(found) == len(rows) + len(odd) + len(short)
+    assert [found[i][1:3] for i, _ in short] == [(2, 1006), (2, 1006), (0, 1008), (2, 1006)]
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
     got = np.array([found[i].n_links for i in ids])
     true = linked.sum(1) - 1
