@@ -14,10 +14,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.scalars import resolve_as_of
+from hirelens.operators.rows import saved
 from hirelens.plans import (
-    awards, employers, funnel, hires, intake, ledger, postings, profiles, reports,
+    accounts, awards, details, employers, funnel, hires, intake, ledger, postings, profiles, reports,
 )
+from hirelens.session import checkpoint_root
 from hirelens.sources.catalog import Tables
+from hirelens.sources.tables import replace_table
 from hirelens.streaming import incremental
 
 AsOf = dt.date | str | None
@@ -189,7 +192,7 @@ def adjusted_payment_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hire_payment_table(spark: SparkSession, root: str) -> DataFrame:
-    """The nightly hire payment table (see :func:`write_hire_payment_table`)."""
+    """The nightly hire payment table with both payment statuses."""
     t = Tables(spark, root)
     return hires.hire_payment_table(_hire_rows(t), t.person, t.company, t.payment, t.ledger_entry)
 
@@ -272,15 +275,16 @@ def user_posting_kpis(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
     """Posting measures per employer user."""
     t = Tables(spark, root)
     return employers.user_posting_kpis(t.job_posting, t.submission, t.person, t.hire,
-                                       t.hire_message, t.message, resolve_as_of(spark, as_of))
+                                       t.hire_message, t.message, t.posting_detail,
+                                       resolve_as_of(spark, as_of))
 
 
 def user_engagement_metrics(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """Competition and engagement percentages, days till drop and user source."""
+    """Intake and competition percentages, days till drop and user source."""
     t = Tables(spark, root)
     as_of = resolve_as_of(spark, as_of)
     kpis = employers.user_posting_kpis(t.job_posting, t.submission, t.person, t.hire,
-                                       t.hire_message, t.message, as_of)
+                                       t.hire_message, t.message, t.posting_detail, as_of)
     return employers.user_engagement_metrics(kpis, t.person, as_of)
 
 
@@ -348,21 +352,22 @@ def master_employer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employer_company_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Employer companies with settings, handler, term, master user and referral code."""
+    """Employer companies with settings, term, master user, referral code and allowed countries."""
     t = Tables(spark, root)
-    return profiles.employer_company_profile(t.company, t.person)
+    return profiles.employer_company_profile(t.company, t.person,
+                                             countries=details.allowed_countries(t.party_detail))
 
 
 def recruiter_profile(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Recruiter profiles: name, email, status flags, agency and login recency."""
     t = Tables(spark, root)
-    return profiles.recruiter_profile(t.person, t.company, resolve_as_of(spark, as_of))
+    return profiles.recruiter_profile(t.person, t.company, t.party_detail, resolve_as_of(spark, as_of))
 
 
 def employer_user_profile(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Hiring-manager profiles: name, email, status flags, company and login recency."""
     t = Tables(spark, root)
-    return profiles.employer_user_profile(t.person, t.company, resolve_as_of(spark, as_of))
+    return profiles.employer_user_profile(t.person, t.company, t.party_detail, resolve_as_of(spark, as_of))
 
 
 def employer_user_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -370,4 +375,125 @@ def employer_user_report(spark: SparkSession, root: str, as_of: AsOf = None) ->
     measures and engagement percentages."""
     t = Tables(spark, root)
     return reports.employer_user_report(t.person, t.company, t.job_posting, t.submission, t.hire,
-                                        t.hire_message, t.message, resolve_as_of(spark, as_of))
+                                        t.hire_message, t.message, t.posting_detail, t.party_detail,
+                                        t.classification, resolve_as_of(spark, as_of))
+
+
+# Award answers, places and people ------------------------------------------------------------
+
+def award_answers_list(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission and employer: required and optional award answers as ordered texts."""
+    t = Tables(spark, root)
+    return details.award_answers_list(
+        t.submission_detail, details.hiring_companies(t.submission, t.job_posting, t.person))
+
+
+def award_answers_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission: the answers on hiring manager, internal job id and purchase order."""
+    return details.award_answers_pivot(Tables(spark, root).submission_detail)
+
+
+def company_address_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every company address with a known type."""
+    t = Tables(spark, root)
+    return details.company_address_report(t.party_detail, t.company)
+
+
+def postal_county_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Employer users with the county of their newest primary address."""
+    t = Tables(spark, root)
+    users = t.person.join(t.company.where("company_type_code = 'E'").select("company_id"), "company_id", "left_semi")
+    return details.postal_county_enrichment(users.select("person_id", "company_id"), t.party_detail, t.classification)
+
+
+def referral_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per referred recruiter: the referral code, the referrer and the referring employer."""
+    t = Tables(spark, root)
+    return details.referral_attribution(t.party_detail, t.person, t.company)
+
+
+def allowed_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: the country groups and countries in which it may post."""
+    return details.allowed_countries(Tables(spark, root).party_detail)
+
+
+def posting_entitlements(spark: SparkSession, root: str) -> DataFrame:
+    """Per hiring manager: whether direct, retained and contingent postings are allowed."""
+    t = Tables(spark, root)
+    return details.posting_entitlements(t.person, t.company, t.party_detail)
+
+
+def last_business_review(spark: SparkSession, root: str) -> DataFrame:
+    """Per CRM company: the start of its latest business review."""
+    return details.last_business_review(Tables(spark, root).party_detail)
+
+
+def crm_company_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Employers with their CRM company's last review, type and lifecycle stage."""
+    return details.crm_company_enrichment(Tables(spark, root).party_detail)
+
+
+def staffing_assignment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Contract staffing assignments with rates and employer of record, in the order of their ids."""
+    t = Tables(spark, root)
+    return details.staffing_assignment_report(t.submission_detail, t.company)
+
+
+def contractor_assignment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Contract staffing assignments under their display labels."""
+    t = Tables(spark, root)
+    return details.contractor_assignment_report(t.submission_detail, t.company)
+
+
+def hire_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Per hire: US or International, and the country of the posting's location."""
+    t = Tables(spark, root)
+    return details.hire_geography(_hire_rows(t), t.posting_detail)
+
+
+def industry_tree_report(spark: SparkSession, root: str) -> DataFrame:
+    """Industries with their top and their own display name."""
+    return details.taxonomy_tree(Tables(spark, root).classification, "industry")
+
+
+def job_category_tree_report(spark: SparkSession, root: str) -> DataFrame:
+    """Job categories with their top and their own display name."""
+    return details.taxonomy_tree(Tables(spark, root).classification, "job_category")
+
+
+# Accounts ------------------------------------------------------------------------------------
+
+def account_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per account of one or more companies: companies, postings, hires and employer spend."""
+    t = Tables(spark, root)
+    return accounts.account_tree_rollup(t.company, t.job_posting, t.submission, t.hire, t.ledger_entry)
+
+
+def status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer company and status: how long submissions stay in it."""
+    t = Tables(spark, root)
+    return accounts.status_durations(t.submission_status_history, t.submission, t.job_posting)
+
+
+def hire_fee_reconciliation(spark: SparkSession, root: str, differences: str | None = None) -> DataFrame:
+    """Each hire's fee beside the employer fee in the ledger.
+
+    What doesn't agree is also written as a table of its own, a new version under the folder
+    ``differences``, by default ``fee_differences`` in the shared checkpoint folder.
+    """
+    t = Tables(spark, root)
+    compared = saved(accounts.hire_fee_reconciliation(t.hire, t.ledger_entry, t.company))
+    replace_table(compared.where("outcome != 'Matched'"), differences or f"{checkpoint_root(spark)}/fee_differences")
+    return compared
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Per employer company and currency: unpaid hire fees by how long they are overdue."""
+    t = Tables(spark, root)
+    return accounts.receivables_aging(_hire_rows(t), t.person, t.company, t.payment, resolve_as_of(spark, as_of))
+
+
+def duplicate_candidate_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates submitted to one posting by several agencies, and who was first."""
+    t = Tables(spark, root)
+    return accounts.duplicate_candidate_claims(t.submission, t.person)

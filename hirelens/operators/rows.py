@@ -1,9 +1,11 @@
-"""Removing exact repeated rows."""
+"""Removing exact repeated rows, and keeping what has been computed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hirelens.session import checkpoint_root
+
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """``df`` without exact repeated rows, hash-partitioned by ``key``.
@@ -14,3 +16,12 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
     ``key`` that follow, so the whole step costs one shuffle.
     """
     return df.repartition(key).distinct()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that the next round of an
+    iteration starts from files and a lost executor doesn't repeat the rounds before."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

@@ -75,7 +75,7 @@ SPLIT_HANDLER = "SplitPosting"
 # Ledger transaction types.
 PLACEMENT_TYPES = (6, 24, 25, 26, 27, 29, 36, 40)
 STANDARD_PLACEMENT = 6
-RETAINED_PLACEMENT = 36
+SPLIT_PLACEMENT = 40
 RETAINER_TYPE = 35
 # Types whose employer-side lines make up an employer's spend on a submission.
 SPEND_TYPES = (6, 12, 24, 25, 26, 27, 29, 30, 31, 32, 33, 36)

@@ -80,14 +80,15 @@ def email_suppression(person: DataFrame, as_of: dt.date | str | None,
 
 def user_posting_kpis(job_posting: DataFrame, submission: DataFrame, person: DataFrame,
                       hire: DataFrame, hire_message: DataFrame, message: DataFrame,
-                      as_of: dt.date | str | None) -> DataFrame:
-    """Posting measures per employer user (hiring manager).
+                      posting_detail: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Twenty-one posting measures per employer user (hiring manager).
 
     Facts are reduced per posting first (submissions, agencies engaged,
     hires, pending and overdue award requests), with map-side partial
     aggregation, then rolled up per user, so no posting is collected whole.
     Engagement means a recruiting agency that submitted a candidate; a
-    competition posting has two or more engaged agencies.
+    competition posting has two or more engaged agencies. A posting had its
+    intake when one of its sessions took place, however its status is written.
     """
     subs = drop_copies(submission.select("submission_id", PID, "recruiter_person_id",
                                          "submission_status"), "submission_id")
@@ -117,10 +118,13 @@ def user_posting_kpis(job_posting: DataFrame, submission: DataFrame, person: Dat
                .groupBy(PID).agg(
                    F.count(F.lit(1)).alias("pending_requests"),
                    F.count_if(F.col("hire_date") < run_midnight(as_of)).alias("overdue_pending")))
+    details = posting_detail.select(
+        PID, F.col("initial_marketplace_date").isNotNull().alias("on_marketplace"),
+        F.exists("intake_sessions", lambda s: F.upper(F.trim(s["status"])) == "OCCURRED").alias("had_intake"))
     facts = (job_posting.select(PID, USER, "posting_status_code", "bounty", "flat_fee_flag",
                                 "creation_date", "posting_effective_date")
              .join(per_posting_subs, PID, "left").join(hires_per_posting, PID, "left")
-             .join(pending, PID, "left"))
+             .join(pending, PID, "left").join(details, PID, "left"))
     is_open = F.col("posting_status_code") == "O"
     when = posted_at(F.col("posting_effective_date"), F.col("creation_date"))
     fee = F.when(F.col("flat_fee_flag") == "Y", F.col("bounty"))
@@ -137,7 +141,8 @@ def user_posting_kpis(job_posting: DataFrame, submission: DataFrame, person: Dat
         F.count_if(is_open & (engaged < 1)).alias("open_without_engagement"),
         F.count_if(is_open & (F.coalesce(F.col("active_submissions"), F.lit(0)) < 1))
          .alias("open_without_active_submission"),
-        F.count_if(engaged >= 1).alias("engaged_postings"),
+        F.count_if(is_open & F.col("on_marketplace")).alias("open_on_marketplace"),
+        F.count_if("had_intake").alias("intake_postings"),
         F.count_if(engaged >= 2).alias("competition_postings"),
         F.count_if(F.col("posting_status_code") == "AH").alias("ats_hold_postings"),
         F.count_if(F.coalesce(F.col("active_interviews"), F.lit(0)) > 0)
@@ -150,8 +155,8 @@ def user_posting_kpis(job_posting: DataFrame, submission: DataFrame, person: Dat
 
 def user_engagement_metrics(kpis: DataFrame, person: DataFrame,
                             as_of: dt.date | str | None) -> DataFrame:
-    """Per employer user: share of postings with competition and with an
-    agency engaged (percent, 0 without postings), days until the account is
+    """Per employer user: share of postings that had an intake session and that
+    have competition (percent, 0 without postings), days until the account is
     considered dropped (days since last login plus 30) and the user source
     named by the user's workflow handler."""
     postings = F.col("postings")
@@ -161,10 +166,9 @@ def user_engagement_metrics(kpis: DataFrame, person: DataFrame,
 
     users = person.select(F.col("person_id").alias(USER), "last_login", "workflow_handler_name")
     source = value_map("workflow_handler_name", USER_SOURCE_LABELS, default=DEFAULT_USER_SOURCE)
-    engaged = F.col("engaged_postings")
     return kpis.join(users, USER, "left").select(
         USER,
+        pct(F.col("intake_postings")).alias("intake_pct"),
         pct(F.col("competition_postings")).alias("competition_pct"),
-        pct(engaged).alias("engaged_pct"),
         (days_between(F.col("last_login"), run_date(as_of)) + 30).alias("days_till_drop"),
         source.alias("user_source"))

@@ -68,7 +68,8 @@ def latest_placement_by_type(ledger: DataFrame) -> DataFrame:
     return placements.groupBy(SID, "transaction_type_id").agg(F.max(TID).alias(TID))
 
 
-def employer_spend(ledger: DataFrame, company: DataFrame) -> DataFrame:
+def employer_spend(ledger: DataFrame, company: DataFrame,
+                   types: tuple[int, ...] = SPEND_TYPES) -> DataFrame:
     """Net employer spend per submission: employer-side lines (chart types 1, 2
     and 4 of employer companies) of fee-bearing transactions, debits added and
     everything else subtracted; NULL amounts are skipped.
@@ -76,7 +77,7 @@ def employer_spend(ledger: DataFrame, company: DataFrame) -> DataFrame:
     Lines are reduced per submission and company before they meet the company
     table, and that join is salted, because one employer may own most lines."""
     lines = (ledger.where(F.col(SID).isNotNull()
-                          & F.col("transaction_type_id").isin(list(SPEND_TYPES))
+                          & F.col("transaction_type_id").isin(list(types))
                           & F.col("account_chart_type_id").isin(list(EMPLOYER_CHART_TYPES)))
              .select(SID, "entry_id", "account_company_id", "account_type_code", "amount"))
     per_company = distinct_lines(lines, SID).groupBy(SID, "account_company_id").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.scalars import days_between, is_y, run_date
+from hirelens.plans.details import posting_entitlements, primary_addresses, referral_attribution
 
 ACTIVE = "A"
 MASTER_RELATIONSHIP = "CM"
@@ -95,32 +96,44 @@ def _user_profile(person: DataFrame, company: DataFrame, company_type: str,
     })
 
 
-def recruiter_profile(person: DataFrame, company: DataFrame,
+def with_address(users: DataFrame, key: str, party_detail: DataFrame) -> DataFrame:
+    """``users`` with their newest primary address, NULL if they have none."""
+    return users.join(primary_addresses(party_detail).withColumnRenamed("party_id", key), key, "left")
+
+
+def recruiter_profile(person: DataFrame, company: DataFrame, party_detail: DataFrame,
                       as_of: dt.date | str | None) -> DataFrame:
     """Recruiters (people of agency companies): name (NULL when a part is
     missing), normalised email, status flags, agency, activation and login
-    recency, referral code."""
+    recency, their own referral code, the code and company that referred them
+    and their newest primary address."""
+    referred = referral_attribution(party_detail, person, company).select(
+        "recruiter_id", F.col("referral_code").alias("referred_by_code"), "company_referral")
     p = _user_profile(person, company, "R", as_of)
-    return p.select(
+    profiles = p.select(
         F.col("person_id").alias("recruiter_id"), "company_id",
         F.col("company_name").alias("agency_name"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         "email", "person_status_code", "is_active", "is_internal", "is_terminated",
         "initial_activation_date", "last_login", "days_since_login",
         "recruiter_referral_code", "workflow_handler_name").distinct()
+    return with_address(profiles.join(referred, "recruiter_id", "left"), "recruiter_id", party_detail)
 
 
-def employer_user_profile(person: DataFrame, company: DataFrame,
+def employer_user_profile(person: DataFrame, company: DataFrame, party_detail: DataFrame,
                           as_of: dt.date | str | None) -> DataFrame:
     """Hiring managers (people of employer companies): name with missing parts
     as empty strings, normalised email, status flags, company, handler, term,
-    activation and login recency, referral code."""
+    activation and login recency, referral code, the job types that they may
+    post and their newest primary address."""
     p = _user_profile(person, company, "E", as_of)
     name = F.concat(F.coalesce(F.col("first_name"), F.lit("")), F.lit(" "),
                     F.coalesce(F.col("last_name"), F.lit("")))
-    return p.select(
+    profiles = p.select(
         F.col("person_id").alias("employer_user_id"), "company_id", "company_name",
         name.alias("full_name"), "email", "person_status_code", "is_active", "is_internal",
         "is_terminated", "company_handler", "payment_term", "initial_activation_date",
         "last_login", "days_since_login", "hiring_manager_referral_code",
         F.col("workflow_handler_name").alias("user_handler"))
+    entitled = posting_entitlements(person, company, party_detail).drop("company_id")
+    return with_address(profiles.join(entitled, "employer_user_id", "left"), "employer_user_id", party_detail)

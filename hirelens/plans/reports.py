@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.scalars import run_midnight
 from hirelens.plans import awards as A
+from hirelens.plans import details as D
 from hirelens.plans import employers as E
 from hirelens.plans import hires as H
 from hirelens.plans import ledger as L
 from hirelens.plans import profiles as P
-from hirelens.plans import reference_data as R
 from hirelens.plans.currency import to_usd
 
 AWARD_REPORT_COLUMNS = [
@@ -166,27 +166,25 @@ HIRE_REPORT_FIELD_COLUMNS = ["hire_id", "payment_status", "take_rate", "company_
 
 def employer_user_report(person: DataFrame, company: DataFrame, job_posting: DataFrame,
                          submission: DataFrame, hire: DataFrame, hire_message: DataFrame,
-                         message: DataFrame, as_of: dt.date | str | None,
-                         user_postal_codes: DataFrame | None = None,
-                         postal_county: DataFrame | None = None) -> DataFrame:
+                         message: DataFrame, posting_detail: DataFrame, party_detail: DataFrame,
+                         classification: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     """The employer user dataset: each hiring manager's profile with their
-    company's posting span, their posting measures and engagement
-    percentages, and the county of their postal code when a postal lookup
-    (``user_postal_codes``: person_id, postal_code; ``postal_county``) is
-    given. Users without postings keep NULL measures."""
-    users = P.employer_user_profile(person, company, as_of)
+    company's posting span, their posting measures, intake and competition
+    percentages and the county of their address. Users without postings keep
+    NULL measures."""
+    users = P.employer_user_profile(person, company, party_detail, as_of)
     span = E.employer_posting_span(company, job_posting).select(
         "company_id", F.col("first_post_at").alias("company_first_post_at"),
         F.col("last_post_at").alias("company_last_post_at"))
-    kpis = E.user_posting_kpis(job_posting, submission, person, hire, hire_message, message, as_of)
+    kpis = E.user_posting_kpis(job_posting, submission, person, hire, hire_message, message,
+                               posting_detail, as_of)
     metrics = E.user_engagement_metrics(kpis, person, as_of)
     user_key = F.col("hiring_manager_person_id").alias("employer_user_id")
-    out = (users.join(span, "company_id", "left")
-           .join(kpis.select(user_key, *[c for c in kpis.columns if c != "hiring_manager_person_id"]),
-                 "employer_user_id", "left")
-           .join(metrics.select(user_key, "competition_pct", "engaged_pct", "days_till_drop",
-                                "user_source"), "employer_user_id", "left"))
-    if user_postal_codes is not None and postal_county is not None:
-        codes = user_postal_codes.select(F.col("person_id").alias("employer_user_id"), "postal_code")
-        out = R.postal_county_enrichment(out.join(codes, "employer_user_id", "left"), postal_county)
-    return out
+    counties = D.postal_county_enrichment(users.select(F.col("employer_user_id").alias("person_id")),
+                                          party_detail, classification)
+    return (users.join(span, "company_id", "left")
+            .join(kpis.select(user_key, *[c for c in kpis.columns if c != "hiring_manager_person_id"]),
+                  "employer_user_id", "left")
+            .join(metrics.select(user_key, "intake_pct", "competition_pct", "days_till_drop",
+                                 "user_source"), "employer_user_id", "left")
+            .join(counties.withColumnRenamed("person_id", "employer_user_id"), "employer_user_id", "left"))

@@ -25,11 +25,14 @@ p AS (
          CASE WHEN jp.flat_fee_flag = 'Y' THEN jp.bounty END AS fee,
          coalesce(sf.engaged, 0) AS engaged, coalesce(sf.active, 0) AS active,
          coalesce(sf.interviews, 0) AS interviews, coalesce(hf.hires, 0) AS hires,
-         coalesce(pe.pending_requests, 0) AS pending_requests, coalesce(pe.overdue, 0) AS overdue
+         coalesce(pe.pending_requests, 0) AS pending_requests, coalesce(pe.overdue, 0) AS overdue,
+         d.initial_marketplace_date IS NOT NULL AS marketplace,
+         EXISTS (SELECT 1 FROM unnest(d.intake_sessions) AS x(s) WHERE upper(trim(s.status)) = 'OCCURRED') AS intake
   FROM job_posting jp
   LEFT JOIN sub_facts sf ON sf.job_posting_id = jp.job_posting_id
   LEFT JOIN hire_facts hf ON hf.job_posting_id = jp.job_posting_id
-  LEFT JOIN pending pe ON pe.job_posting_id = jp.job_posting_id),
+  LEFT JOIN pending pe ON pe.job_posting_id = jp.job_posting_id
+  LEFT JOIN posting_detail d ON d.job_posting_id = jp.job_posting_id),
 k AS (SELECT hiring_manager_person_id,
        min(posted_at) AS first_post_at,
        max(posted_at) AS last_post_at,
@@ -41,7 +44,8 @@ k AS (SELECT hiring_manager_person_id,
        CAST(sum(fee) FILTER (WHERE posting_status_code = 'O') AS DECIMAL(28,2)) AS open_flat_fees,
        CAST(count(*) FILTER (WHERE posting_status_code = 'O' AND engaged < 1) AS BIGINT) AS open_without_engagement,
        CAST(count(*) FILTER (WHERE posting_status_code = 'O' AND active < 1) AS BIGINT) AS open_without_active_submission,
-       CAST(count(*) FILTER (WHERE engaged >= 1) AS BIGINT) AS engaged_postings,
+       CAST(count(*) FILTER (WHERE posting_status_code = 'O' AND marketplace) AS BIGINT) AS open_on_marketplace,
+       CAST(count(*) FILTER (WHERE intake) AS BIGINT) AS intake_postings,
        CAST(count(*) FILTER (WHERE engaged >= 2) AS BIGINT) AS competition_postings,
        CAST(count(*) FILTER (WHERE posting_status_code = 'AH') AS BIGINT) AS ats_hold_postings,
        CAST(count(*) FILTER (WHERE interviews > 0) AS BIGINT) AS postings_with_active_interview,
@@ -54,8 +58,8 @@ k AS (SELECT hiring_manager_person_id,
 FROM p
 GROUP BY hiring_manager_person_id),
 metrics AS (SELECT k.hiring_manager_person_id,
+       coalesce(CAST(k.intake_postings AS DOUBLE) * CAST(100 AS DOUBLE) / nullif(CAST(k.postings AS DOUBLE), 0), 0.0) AS intake_pct,
        coalesce(CAST(k.competition_postings AS DOUBLE) * CAST(100 AS DOUBLE) / nullif(CAST(k.postings AS DOUBLE), 0), 0.0) AS competition_pct,
-       coalesce(CAST(k.engaged_postings AS DOUBLE) * CAST(100 AS DOUBLE) / nullif(CAST(k.postings AS DOUBLE), 0), 0.0) AS engaged_pct,
        CAST(current_date - CAST(u.last_login AS DATE) AS INTEGER) + 30 AS days_till_drop,
        CASE u.workflow_handler_name WHEN 'WorkableHiringManager' THEN 'WORKABLE'
                                     WHEN 'ConnectHiringManager' THEN 'Connect Direct'
@@ -85,10 +89,10 @@ SELECT prof.*,
        span.first_post_at AS company_first_post_at, span.last_post_at AS company_last_post_at,
        k.first_post_at, k.last_post_at, k.postings, k.flat_fees, k.hires, k.overdue_pending_awards,
        k.open_postings, k.open_flat_fees, k.open_without_engagement, k.open_without_active_submission,
-       k.engaged_postings, k.competition_postings, k.ats_hold_postings,
+       k.open_on_marketplace, k.intake_postings, k.competition_postings, k.ats_hold_postings,
        k.postings_with_active_interview, k.postings_with_pending_request,
        k.q1_posts, k.q2_posts, k.q3_posts, k.q4_posts, k.year_posts,
-       metrics.competition_pct, metrics.engaged_pct, metrics.days_till_drop, metrics.user_source
+       metrics.intake_pct, metrics.competition_pct, metrics.days_till_drop, metrics.user_source
 FROM prof
 LEFT JOIN span ON span.company_id = prof.company_id
 LEFT JOIN k ON k.hiring_manager_person_id = prof.employer_user_id

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hirelens.sources.schemas import SCHEMAS
+from hirelens.sources.schemas import ALL_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -64,7 +64,7 @@ def check_files(spark: SparkSession, folder: str, files: list[str], table: str)
     Spark takes a table's schema from one of its files and reads a column that another file
     lacks as NULL. This reads the footers of all files, and no rows.
     """
-    declared = {f.name.lower() for f in SCHEMAS[table].fields}
+    declared = {f.name.lower() for f in ALL_SCHEMAS[table].fields}
 
     def missing(path: str) -> set[str]:
         part = spark.read.option("basePath", folder).parquet(unquote(path))
@@ -80,7 +80,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` and conform it to the declared schema."""
     path = table_path(root, name)
     df = spark.read.parquet(path)
-    rows = conform(df, SCHEMAS[name], name)
+    rows = conform(df, ALL_SCHEMAS[name], name)
     files = df.inputFiles()
     if len(files) > 1:
         check_files(spark, path, files, name)
@@ -101,7 +101,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in ALL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name)

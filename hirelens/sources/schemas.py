@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve operational tables.
+"""Declared schemas of the twelve operational tables and the four that add details to them.
 
 Every reader checks the stored columns against these before any job runs, so
 a missing column or an unreadable type fails at analysis time instead of
@@ -87,22 +87,49 @@ SCHEMAS: dict[str, T.StructType] = {
         ("effective_date", TS), ("value", RATE)),
 }
 
-#: Tables whose first column is a unique key: they hold no repeated rows.
-UNIQUE_KEYS: dict[str, str] = {
-    "company": "company_id",
-    "person": "person_id",
-    "job_posting": "job_posting_id",
-    "hire_message": "hire_message_id",
-    "message": "message_id",
-    "hire": "hire_id",
-    "contract": "contract_id",
-}
+def _rows(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    return T.ArrayType(_schema(*fields))
+
 
-#: Tables that may repeat a row exactly; rows sharing this column are copies.
-COPY_KEYS: dict[str, str] = {
-    "submission": "submission_id",
-    "submission_status_history": "submission_status_history_id",
-    "ledger_entry": "entry_id",
+#: Further details of postings, parties and submissions as lists within a row, and the tree of
+#: industries, job categories, counties and postal codes.
+DETAIL_SCHEMAS: dict[str, T.StructType] = {
+    "posting_detail": _schema(
+        ("job_posting_id", LONG), ("full_locations", STR), ("countries", STR),
+        ("years_experience", STR), ("initial_marketplace_date", TS),
+        ("intake_sessions", _rows(("status", STR), ("session_date", TS)))),
+    "party_detail": _schema(
+        ("party_id", LONG), ("direct_hire_allowed_flag", STR), ("retained_allowed_flag", STR),
+        ("contingent_allowed_flag", STR),
+        ("referral_slots", _rows(("referrer_id", LONG), ("referral_code_used", STR))),
+        ("addresses", _rows(
+            ("address_id", LONG), ("address_type", STR), ("address_1", STR), ("address_2", STR),
+            ("postal_code", STR), ("city", STR), ("state", STR), ("country", STR),
+            ("created_by", LONG), ("creation_date", TS), ("modified_by", LONG), ("modified_date", TS))),
+        ("country_groups", _rows(("group_name", STR), ("countries", T.ArrayType(STR)))),
+        ("contract_vendors", _rows(
+            ("vendor_id", LONG), ("allowed_flag", STR), ("vendor_active_flag", STR))),
+        ("crm_company_id", LONG), ("crm_company_type", STR), ("crm_lifecycle_stage", STR),
+        ("crm_owner_name", STR),
+        ("crm_meetings", _rows(("activity_type", STR), ("meeting_start_time", TS)))),
+    "submission_detail": _schema(
+        ("submission_id", LONG),
+        ("award_answers", _rows(
+            ("award_question_id", LONG), ("question", STR), ("required", INT), ("answer", STR))),
+        ("staffing_assignments", _rows(
+            ("assignment_id", LONG), ("assignment_status", STR), ("active_flag", STR),
+            ("hired_flag", STR), ("vendor_id", LONG), ("vendor_company_id", LONG),
+            ("staffing_award_message_id", LONG), ("created_by", LONG), ("creation_date", TS),
+            ("modified_by", LONG), ("modified_date", TS), ("business_unit", STR),
+            ("hiring_manager_name", STR), ("hiring_manager_email", STR),
+            ("hiring_manager_phone", STR), ("hiring_manager_role", STR),
+            ("time_approver_name", STR), ("time_approver_email", STR), ("time_approver_phone", STR),
+            ("contract_begin_date", TS), ("contract_end_date", TS), ("bill_rate_maximum", MONEY),
+            ("pay_rate_maximum", MONEY), ("employee_type", STR), ("reference_id", STR)))),
+    "classification": _schema(
+        ("classification_id", LONG), ("kind", STR), ("code", STR), ("name", STR), ("parent_id", LONG),
+        ("parent_code", STR), ("parent_name", STR), ("top_display_name", STR)),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+#: Every table that can be read.
+ALL_SCHEMAS: dict[str, T.StructType] = SCHEMAS | DETAIL_SCHEMAS

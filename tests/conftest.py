@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from hirelens.session import build_session
-from hirelens.sources.schemas import SCHEMAS
+from hirelens.sources.schemas import ALL_SCHEMAS
 
 
 def data_root() -> str:
@@ -54,7 +54,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every operational table as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in ALL_SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
@@ -91,6 +91,18 @@ def with_as_of(sql: str, as_of: dt.date | None) -> str:
     return sql.replace("current_date", f"DATE '{as_of.isoformat()}'")
 
 
+def assert_holds(df, con, sql: str, as_of: dt.date | None = None):
+    """As :func:`assert_same`, for the columns that the reference SQL returns."""
+    names = [d[0] for d in con.execute(with_as_of(sql, as_of)).description]
+    assert_same(df.select(names), con, sql, as_of)
+
+
+def table(spark, name: str, *rows: dict):
+    """A table with its declared columns from rows that name only some of them."""
+    schema = ALL_SCHEMAS[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
 def assert_same(df, con, sql: str, as_of: dt.date | None = None):
     """The Spark result equals the reference SQL's, as a bag of rows, column by column."""
     got = spark_rows(df)

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, duck
+from conftest import assert_holds, duck
 from hirelens import jobs
 from hirelens.plans import profiles
 from hirelens.plans.sql import load
@@ -21,7 +21,7 @@ from hirelens.sources.schemas import SCHEMAS
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same(getattr(jobs, name)(spark, root), duck(root), load(name))
+    assert_holds(getattr(jobs, name)(spark, root), duck(root), load(name))
 
 
 @pytest.mark.parametrize("name", ["recruiter_profile", "employer_user_profile"])
@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, name, folder):
 def test_dated_matches_reference_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     as_of = dt.date(2013, 2, 15)
-    assert_same(getattr(jobs, name)(spark, root, as_of=as_of), duck(root), load(name), as_of)
+    assert_holds(getattr(jobs, name)(spark, root, as_of=as_of), duck(root), load(name), as_of)
 
 
 def _person(pid, company, status, code):
