@@ -1,6 +1,8 @@
 """Report entry points: each takes a session and the folder holding the
 operational tables (one ``<table>.parquet`` per table) and returns the report
-as a DataFrame. Nothing runs until the caller writes or collects it.
+as a DataFrame. Rows that a report needs more than once are computed at once and
+kept in the shared checkpoint folder; all else runs when the caller writes or
+collects the result.
 
 Date-dependent reports take ``as_of``, the run date. When it is not given they
 use the session setting ``hirelens.as_of`` if present, else today's date.
@@ -156,7 +158,7 @@ def award_fee(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
 def award_net_split(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Platform, employer and recruiter nets of each award, local and USD."""
     t = Tables(spark, root)
-    return awards.award_net_split(_award_rows(t), t.contract, t.company, t.ledger_entry,
+    return awards.award_net_split(saved(_award_rows(t)), t.contract, t.company, t.ledger_entry,
                                   t.message, t.conversion_rate, resolve_as_of(spark, as_of))
 
 
@@ -176,7 +178,7 @@ def contract_interval_match(spark: SparkSession, root: str) -> DataFrame:
 def vendor_terms(spark: SparkSession, root: str) -> DataFrame:
     """Contract terms and vendor type of each hire."""
     t = Tables(spark, root)
-    return hires.vendor_terms(_hire_rows(t, parties=True), t.contract, t.ledger_entry)
+    return hires.vendor_terms(saved(_hire_rows(t, parties=True)), t.contract, t.ledger_entry)
 
 
 def payment_timeliness(spark: SparkSession, root: str) -> DataFrame:
@@ -305,8 +307,8 @@ def raw_intake_validation(spark: SparkSession, root: str) -> DataFrame:
 def award_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """The award report, one row per request, contract, placement type and reply."""
     t = Tables(spark, root)
-    return reports.award_report(_award_rows(t), t.contract, t.company, t.ledger_entry, t.message,
-                                t.conversion_rate, resolve_as_of(spark, as_of))
+    return reports.award_report(saved(_award_rows(t)), t.contract, t.company, t.ledger_entry, t.message,
+                                t.conversion_rate, t.submission_detail, resolve_as_of(spark, as_of))
 
 
 def hire_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -314,21 +316,30 @@ def hire_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame
     t = Tables(spark, root)
     return reports.hire_report(t.hire, t.submission, t.job_posting, t.person, t.company,
                                t.payment, t.hire_message, t.message, t.ledger_entry, t.contract,
-                               t.conversion_rate, resolve_as_of(spark, as_of))
+                               t.conversion_rate, t.party_detail, resolve_as_of(spark, as_of))
 
 
-def hire_report_enriched(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """The hire report widened with awards, cycle times and fiscal periods."""
+def hire_report_enriched(spark: SparkSession, root: str, as_of: AsOf = None,
+                         notify: tuple[int, ...] | None = None) -> DataFrame:
+    """The hire report widened with people, answers, awards, cycle times and fiscal periods.
+
+    ``notify`` names employers who are told about final awards; without it they are the
+    comma-separated ids in the session setting ``hirelens.notify_company_ids``, if there is one.
+    """
+    if notify is None:
+        notify = tuple(map(int, filter(None, spark.conf.get("hirelens.notify_company_ids", "").split(","))))
     t = Tables(spark, root)
     as_of = resolve_as_of(spark, as_of)
     base = hire_report(spark, root, as_of)
-    return reports.hire_report_enriched(base, t.hire, t.submission, t.job_posting, t.company,
-                                        t.hire_message, t.message, t.conversion_rate, as_of)
+    return reports.hire_report_enriched(base, t.hire, t.submission, t.job_posting, t.person, t.company,
+                                        t.hire_message, t.message, t.conversion_rate, t.posting_detail,
+                                        t.submission_detail, as_of, notify)
 
 
-def hire_report_fields(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """Take rate, company label and flags of each hire report row."""
-    return hire_report_enriched(spark, root, as_of).select(reports.HIRE_REPORT_FIELD_COLUMNS)
+def hire_report_fields(spark: SparkSession, root: str, as_of: AsOf = None,
+                       notify: tuple[int, ...] | None = None) -> DataFrame:
+    """Take rate, labels, flags and filters of each hire report row (see :func:`hire_report_enriched`)."""
+    return hire_report_enriched(spark, root, as_of, notify).select(reports.HIRE_REPORT_FIELD_COLUMNS)
 
 
 # Streams ---------------------------------------------------------------------------------

@@ -112,6 +112,12 @@ VENDOR_TYPE_MAP = {
     "Multi-fill Deal": "Marketplace",
 }
 
+# Years of experience that a posting asks for, in ascending order.
+EXPERIENCE_ORDER = {
+    "Less than 1 year": 1, "1+ to 2 years": 2, "2+ to 5 years": 3, "5+ to 7 years": 4,
+    "7+ to 10 years": 5, "10+ to 15 years": 6,
+}
+
 # Payment and award codes.
 PAYMENT_LABELS = {"R": "Refunded", "U": "Unpaid"}
 ADJUSTED_PAYMENT_LABELS = {"R": "Refunded", "U": "Unpaid", "PP": "Partial Payment"}

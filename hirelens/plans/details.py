@@ -64,6 +64,12 @@ def hiring_companies(submission: DataFrame, job_posting: DataFrame, person: Data
         "submission_id", "company_id")
 
 
+def answer_columns() -> list[Column]:
+    """All that a row's ``award_answers`` say: both lists and the answers with columns of their own."""
+    return [answer_list(1).alias("required_answers"), answer_list(0).alias("optional_answers"),
+            *[answer_to(question).alias(name) for question, name in PIVOTED_QUESTIONS.items()]]
+
+
 def award_answers_list(submission_detail: DataFrame, companies: DataFrame) -> DataFrame:
     """Per submission with award answers and the employer who asked: the answers to required and
     to optional questions as two texts.
@@ -72,7 +78,7 @@ def award_answers_list(submission_detail: DataFrame, companies: DataFrame) -> Da
     kept. Questions that the employer doesn't ask (``required`` is NULL) are in neither text.
     """
     rows = submission_detail.where(F.size("award_answers") > 0).select(
-        "submission_id", answer_list(1).alias("required_answers"), answer_list(0).alias("optional_answers"))
+        "submission_id", *answer_columns()[:2])
     return rows.join(companies, "submission_id").select(
         "submission_id", "company_id", "required_answers", "optional_answers")
 
@@ -80,8 +86,7 @@ def award_answers_list(submission_detail: DataFrame, companies: DataFrame) -> Da
 def award_answers_pivot(submission_detail: DataFrame) -> DataFrame:
     """Per submission that answered one of them: hiring manager, internal job id and purchase
     order. Where a question was answered twice, the later answer counts."""
-    columns = [answer_to(question).alias(name) for question, name in PIVOTED_QUESTIONS.items()]
-    return (submission_detail.where(F.size("award_answers") > 0).select("submission_id", *columns)
+    return (submission_detail.where(F.size("award_answers") > 0).select("submission_id", *answer_columns()[2:])
             .where(F.coalesce(*PIVOTED_QUESTIONS.values()).isNotNull()))
 
 

@@ -234,10 +234,11 @@ def with_award_usd(rows: DataFrame, conversion_rate: DataFrame,
                    as_of: dt.date | str | None) -> DataFrame:
     """Add the hire's USD rate (hire currency, probed at the posting time for a
     future start, else at the later of the hire's creation month and the start
-    date) as ``hire_usd_rate``."""
+    date) as ``hire_usd_rate``, and the date of the matched rate as ``rate_date``."""
     probe = award_probe_time(F.col("hire_date"), F.col("creation_date"), F.col("posted_at"), as_of)
     return with_usd_rate(rows.withColumn("hire_probe_time", probe), "currency_code",
-                         "hire_probe_time", usd_intervals(conversion_rate), rate="hire_usd_rate")
+                         "hire_probe_time", usd_intervals(conversion_rate), rate="hire_usd_rate",
+                         matched_date="rate_date")
 
 
 def period_award_buckets(rows: DataFrame, conversion_rate: DataFrame,

@@ -14,13 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.scalars import run_midnight
+from hirelens.functions.scalars import rank_of, run_midnight
+from hirelens.operators.rows import drop_copies, saved
 from hirelens.plans import awards as A
 from hirelens.plans import details as D
 from hirelens.plans import employers as E
 from hirelens.plans import hires as H
 from hirelens.plans import ledger as L
 from hirelens.plans import profiles as P
+from hirelens.plans.codes import EXPERIENCE_ORDER, SPEND_TYPES, SPLIT_PLACEMENT
 from hirelens.plans.currency import to_usd
 
 AWARD_REPORT_COLUMNS = [
@@ -31,19 +33,22 @@ AWARD_REPORT_COLUMNS = [
     "usd_rate", "salary_usd", "reported_date", "reported_rate", "employer_spend", "contract_id",
     "commission", "transaction_id", "transaction_type_id", "placement_type", "retainer_company",
     "retainer_recruiter", "platform_net", "platform_net_usd", "employer_net", "employer_net_usd",
-    "recruiter_net", "recruiter_net_usd",
+    "recruiter_net", "recruiter_net_usd", "required_answers", "optional_answers",
+    *D.PIVOTED_QUESTIONS.values(),
 ]
 
 
 def award_report(rows: DataFrame, contract: DataFrame, company: DataFrame, ledger: DataFrame,
-                 message: DataFrame, conversion_rate: DataFrame,
+                 message: DataFrame, conversion_rate: DataFrame, submission_detail: DataFrame,
                  as_of: dt.date | str | None) -> DataFrame:
     """One row per award request, contract, placement type and reply, with
-    response, fee, conversion, reported rate, employer spend, placement type
-    and the fee split."""
+    response, fee, conversion, reported rate, employer spend, placement type,
+    the fee split and the answers to the employer's award questions."""
     wide = A.award_split_rows(rows, contract, company, ledger, message, conversion_rate, as_of)
     spend = L.employer_spend(ledger, company)
+    answers = submission_detail.where(F.size("award_answers") > 0).select("submission_id", *D.answer_columns())
     out = (wide.withColumns(A.reported_rate_columns(as_of)).join(spend, "submission_id", "left")
+           .join(answers, "submission_id", "left")
            .withColumns({
                "fee_usd": to_usd(F.col("fee_amount"), F.col("usd_rate")),
                "salary_usd": to_usd(F.col("salary"), F.col("usd_rate")),
@@ -59,44 +64,55 @@ HIRE_REPORT_COLUMNS = [
     "due_date", "unadjusted_status", "adjusted_status", "contract_id", "contract_terms",
     "placement_type", "vendor_type", "hire_usd_rate", "award_usd", "salary_usd",
     "transaction_id", "platform_net", "recruiter_net", "employer_net", "platform_net_usd",
-    "recruiter_net_usd", "employer_net_usd", "revmod_flag",
+    "recruiter_net_usd", "employer_net_usd", "revmod_flag", "reported_date", "reported_rate",
+    "employer_fee", "employer_fee_usd", "worksite_city", "worksite_state", "worksite_country",
 ]
 
 
 def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
                 person: DataFrame, company: DataFrame, payment: DataFrame,
                 hire_message: DataFrame, message: DataFrame, ledger: DataFrame,
-                contract: DataFrame, conversion_rate: DataFrame,
+                contract: DataFrame, conversion_rate: DataFrame, party_detail: DataFrame,
                 as_of: dt.date | str | None) -> DataFrame:
     """Distinct hires that have a payment record, an accepted award reply and a
     placement transaction, with payment statuses, vendor terms, US-dollar
-    award and salary and the nets of the latest placement transaction.
-
-    The hire rows are built once; every other part (payment term, payment
-    records, latest placement, its nets, revenue modifications) is a per-key
-    table computed from its own source and joined on, so the wide row never
-    re-derives the hire join chain except for the contract matching.
+    award and salary, the conversion shown to readers, the nets of the latest
+    placement transaction, the employer's fee in the ledger (split placements
+    included) and the newest worksite of the hiring manager's company.
+
+    The hire rows are built and stored once, since contract matching needs
+    them again; every other part (payment term, payment records, latest
+    placement, its nets, revenue modifications) is a per-key table computed
+    from its own source and joined on. Repeated payment records are removed
+    before the join, so no wide row has to be compared.
     """
     rows = H.with_parties(H.hire_rows(hire, submission, job_posting), person)
     accepted_subs = (hire_message.select("submission_id", F.col("message_id").alias("request_message_id"))
                      .join(A.replies(message).where(F.col("response_code") == "A"), "request_message_id")
                      .select("submission_id").distinct())
-    rows = rows.join(accepted_subs, "submission_id", "left_semi")
+    rows = saved(rows.join(accepted_subs, "submission_id", "left_semi"))
     terms = company.select(F.col("company_id").alias("manager_company_id"),
                            F.col("payment_term").alias("term"))
-    pays = H.distinct_payments(payment).select(
-        "hire_id", "payment_status", "award_status", "count_as_on_time", "last_payment_date")
+    pays = H.distinct_payments(payment.select(
+        "hire_id", "payment_status", "award_status", "count_as_on_time", "last_payment_date"))
+    fees = L.employer_spend(ledger, company, (*SPEND_TYPES, SPLIT_PLACEMENT)).withColumnRenamed(
+        "employer_spend", "employer_fee")
+    worksites = party_detail.select(F.col("party_id").alias("manager_company_id"), D.newest_address("Worksite").alias("site"))
     latest = L.latest_placement_transaction(ledger).select("submission_id", "transaction_id")
     revmod = L.revenue_modified_totals(ledger)
     df = (rows.withColumn("hire_created", F.col("creation_date"))
           .join(terms, "manager_company_id").join(pays, "hire_id")
           .join(latest, "submission_id")
           .join(L.hire_transaction_nets(ledger, company), "transaction_id", "left")
-          .join(revmod, "submission_id", "left"))
-    df = H.with_award_usd(df, conversion_rate, as_of)
+          .join(revmod, "submission_id", "left").join(fees, "submission_id", "left")
+          .join(worksites, "manager_company_id", "left"))
+    df = H.with_award_usd(df, conversion_rate, as_of).withColumn("usd_rate", F.col("hire_usd_rate"))
     rate = F.col("hire_usd_rate")
     df = df.withColumns({
         **H.payment_status_columns(),
+        **A.reported_rate_columns(as_of),
+        **{f"worksite_{part}": F.col(f"site.{part}") for part in ("city", "state", "country")},
+        "employer_fee_usd": to_usd(F.col("employer_fee"), rate),
         "award_usd": to_usd(F.col("award"), rate),
         "salary_usd": to_usd(F.col("salary"), rate),
         "platform_net_usd": to_usd(F.col("platform_net"), rate),
@@ -105,18 +121,20 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
         "revmod_flag": F.when(F.col("revmod_total") > 0, F.lit("TRUE")).otherwise(F.lit("")),
     })
     terms_by_contract = H.vendor_terms(rows, contract, ledger)
-    return df.join(terms_by_contract, "hire_id", "left").select(HIRE_REPORT_COLUMNS).distinct()
+    return df.join(terms_by_contract, "hire_id", "left").select(HIRE_REPORT_COLUMNS)
 
 
 def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFrame,
-                         job_posting: DataFrame, company: DataFrame, hire_message: DataFrame,
-                         message: DataFrame, conversion_rate: DataFrame,
+                         job_posting: DataFrame, person: DataFrame, company: DataFrame,
+                         hire_message: DataFrame, message: DataFrame, conversion_rate: DataFrame,
+                         posting_detail: DataFrame, submission_detail: DataFrame,
                          as_of: dt.date | str | None,
                          notify_company_ids: tuple[int, ...] = ()) -> DataFrame:
-    """The hire report widened for reporting: first accepted award, cycle
-    times, fiscal years and period buckets, and the report fields (take
-    rate, company label, overdue-pending and client notification flags)."""
-    rows = H.hire_rows(hire, submission, job_posting)
+    """The hire report widened for reporting: the candidate's submission, the
+    recruiter and their agency, the award answers, the first accepted award,
+    cycle times, fiscal years and period buckets, where the job is, and the
+    report fields (see :func:`report_fields`)."""
+    rows = saved(H.hire_rows(hire, submission, job_posting))
     cycle = H.hire_cycle_times(rows, hire_message, message)
     periods = H.period_award_buckets(rows, conversion_rate, as_of).drop("award_usd")
     fiscal = H.fiscal_year_of_start(hire)
@@ -124,11 +142,24 @@ def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFra
         "submission_id", F.col("hire_message_id").alias("first_accepted_request_id"),
         F.col("request_date").alias("first_accepted_request_date"),
         F.col("accepted_date").alias("first_accepted_date"))
-    postings = job_posting.select("job_posting_id", "posting_number")
+    postings = job_posting.select("job_posting_id", "posting_number", F.col("title").alias("posting_title")).join(
+        posting_detail.select("job_posting_id", "years_experience"), "job_posting_id", "left")
+    people = drop_copies(submission.select(
+        "submission_id", F.col("creation_date").alias("submission_date"), "submission_status", "candidate_id",
+        F.col("name").alias("candidate_name"), F.col("title").alias("candidate_title")), "submission_id")
+    recruiters = person.select(
+        F.col("person_id").alias("recruiter_person_id"), F.concat_ws(" ", "first_name", "last_name").alias("recruiter_name"),
+        F.lower(F.trim("email_address")).alias("recruiter_email"), "company_id").join(
+        company.select("company_id", F.col("name").alias("agency_name")), "company_id", "left").drop("company_id")
+    answers = D.award_answers_pivot(submission_detail).withColumnsRenamed(
+        {name: f"{name}_answer" for name in D.PIVOTED_QUESTIONS.values()})
     names = company.select(F.col("company_id").alias("posting_company_id"),
                            F.col("name").alias("company_name"))
     enriched = (report.join(first, "submission_id", "left").join(cycle, "hire_id", "left")
                 .join(fiscal, "hire_id", "left").join(periods, "hire_id", "left")
+                .join(D.hire_geography(rows, posting_detail), "hire_id", "left")
+                .join(people, "submission_id", "left").join(answers, "submission_id", "left")
+                .join(recruiters, "recruiter_person_id", "left")
                 .join(postings, "job_posting_id", "left").join(names, "posting_company_id", "left"))
     return enriched.withColumns(report_fields(as_of, notify_company_ids)).select(ENRICHED_COLUMNS)
 
@@ -140,14 +171,20 @@ ENRICHED_COLUMNS = HIRE_REPORT_COLUMNS + [
     "in_range_jun", "award_current_fy_apr", "award_prior_fy_apr", "award_current_fy_jun",
     "award_prior_fy_jun", "award_current_year", "award_prior_year", "posting_number",
     "company_name", "take_rate", "company_label", "overdue_pending", "client_notification",
+    "experience_order", "filter_hire_date", "filter_company", "submission_date", "submission_status",
+    "candidate_id", "candidate_name", "candidate_title", "recruiter_name", "recruiter_email",
+    "agency_name", *[f"{name}_answer" for name in D.PIVOTED_QUESTIONS.values()], "posting_title",
+    "years_experience", "hire_international", "location_country",
 ]
 
 
 def report_fields(as_of: dt.date | str | None, notify_company_ids: tuple[int, ...] = ()) -> dict:
     """Take rate (USD platform net over the local award, NULL for a zero
     award), company label ``name (posting number)``, a flag for hires whose
-    award was never accepted and whose start has passed, and a flag for hires
-    of listed employers whose award is final."""
+    award was never accepted and whose start has passed, a flag for hires
+    of listed employers whose award is final, the place of the posting's
+    experience band among all bands, and the start date and company once more
+    for the dashboard's filters."""
     notify = (F.col("posting_company_id").isin(list(notify_company_ids))
               if notify_company_ids else F.lit(False))
     return {
@@ -156,12 +193,16 @@ def report_fields(as_of: dt.date | str | None, notify_company_ids: tuple[int, ..
                                   F.col("posting_number").cast("string"), F.lit(")")),
         "overdue_pending": (F.col("first_accepted_date").isNull()
                             & (F.col("hire_date") < run_midnight(as_of))).cast("int"),
-        "client_notification": (notify & (F.col("award_status") == "F")).cast("int"),
+        "client_notification": F.coalesce(notify & (F.col("award_status") == "F"), F.lit(False)).cast("int"),
+        "experience_order": rank_of("years_experience", EXPERIENCE_ORDER),
+        "filter_hire_date": F.to_date("hire_date"),
+        "filter_company": F.col("company_name"),
     }
 
 
 HIRE_REPORT_FIELD_COLUMNS = ["hire_id", "payment_status", "take_rate", "company_label",
-                             "overdue_pending", "client_notification"]
+                             "overdue_pending", "client_notification", "experience_order",
+                         "filter_hire_date", "filter_company"]
 
 
 def employer_user_report(person: DataFrame, company: DataFrame, job_posting: DataFrame,

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from conftest import assert_holds, assert_same, duck
 from hirelens.plans.ledger import award_transaction_nets
 from hirelens import jobs
 from hirelens.operators.joins import party_interval_matches
@@ -134,7 +134,7 @@ def test_net_split_matches_reference_sql(spark, as_of, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_award_report_matches_reference_sql(spark, as_of, folder):
     root = _root(folder)
-    assert_same(jobs.award_report(spark, root, as_of=as_of), duck(root), load("award_report"), as_of)
+    assert_holds(jobs.award_report(spark, root, as_of=as_of), duck(root), load("award_report"), as_of)
 
 
 def test_posted_nets_count_unmarked_lines_against_the_credit_side(spark):

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from conftest import assert_holds, assert_same, duck
 from hirelens import jobs
 from hirelens.functions.scalars import elapsed_days, fiscal_year
 from hirelens.plans.sql import load
@@ -123,18 +123,42 @@ def test_enriched_report_keeps_rows(spark, sf001):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_hire_report_matches_reference_sql(spark, as_of, folder):
     root = _root(folder)
-    assert_same(jobs.hire_report(spark, root, as_of=as_of), duck(root), load("hire_report"), as_of)
+    assert_holds(jobs.hire_report(spark, root, as_of=as_of), duck(root), load("hire_report"), as_of)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_hire_report_fields_match_reference_sql(spark, folder):
     root = _root(folder)
     as_of = dt.date(2012, 4, 1)
-    assert_same(jobs.hire_report_fields(spark, root, as_of=as_of), duck(root),
+    assert_holds(jobs.hire_report_fields(spark, root, as_of=as_of), duck(root),
                 load("hire_report_fields"), as_of)
 
 
 @pytest.mark.parametrize("as_of", RUN_DATES)
 def test_hire_report_enriched_matches_reference_sql(spark, sf001, as_of):
-    assert_same(jobs.hire_report_enriched(spark, sf001, as_of=as_of), duck(sf001),
+    assert_holds(jobs.hire_report_enriched(spark, sf001, as_of=as_of), duck(sf001),
                 load("hire_report_enriched"), as_of)
+
+
+def test_report_fields_of_listed_employers_and_experience(spark, sf001):
+    as_of = dt.date(2012, 4, 1)
+    report = jobs.hire_report(spark, sf001, as_of=as_of)
+    final = report.where("award_status = 'F'").select("posting_company_id").first()[0]
+    wide = jobs.hire_report_enriched(spark, sf001, as_of, notify=(final,)).collect()
+    assert {(r.posting_company_id == final and r.award_status == "F") for r in wide if r.client_notification} == {True}
+    bands = {r.years_experience: r.experience_order for r in wide}
+    assert (bands["Less than 1 year"], bands["2+ to 5 years"], bands.get("15+ years")) == (1, 3, None)
+    assert all(r.filter_hire_date == (r.hire_date and r.hire_date.date()) and r.filter_company == r.company_name for r in wide)
+    subs = {r.submission_id: r for r in spark.read.parquet(f"{sf001}/submission.parquet").collect()}
+    assert all((r.candidate_id, r.candidate_name) == (subs[r.submission_id].candidate_id, subs[r.submission_id].name) for r in wide)
+    assert any(r.purchase_order_answer for r in wide) and all(r.agency_name for r in wide)
+
+
+def test_hire_report_has_fee_worksite_and_shown_rate(spark, sf001):
+    as_of = dt.date(2012, 4, 1)
+    rows = jobs.hire_report(spark, sf001, as_of=as_of).collect()
+    fees = {r.submission_id: r.employer_fee for r in jobs.hire_fee_reconciliation(spark, sf001).collect()}
+    assert len(set(rows)) == len(rows) and all(r.employer_fee == fees[r.submission_id] for r in rows)
+    usd = [r for r in rows if r.reported_rate == 1 and r.hire_date and r.hire_date.date() < as_of]
+    assert usd and any(r.reported_date == r.hire_date for r in usd)
+    assert any(r.worksite_country for r in rows)
