@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.functions.scalars import resolve_as_of
 from hirelens.operators.rows import saved
 from hirelens.plans import (
-    accounts, awards, details, employers, funnel, hires, intake, ledger, postings, profiles, reports,
+    accounts, agencies, awards, details, employers, funnel, hires, intake, ledger, outlook, postings,
+    profiles, reports,
 )
 from hirelens.session import checkpoint_root
 from hirelens.sources.catalog import Tables
@@ -508,3 +509,44 @@ def duplicate_candidate_claims(spark: SparkSession, root: str) -> DataFrame:
     """Candidates submitted to one posting by several agencies, and who was first."""
     t = Tables(spark, root)
     return accounts.duplicate_candidate_claims(t.submission, t.person)
+
+
+def hires_missing_from_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hires that the hire report leaves out, with every reason."""
+    t = Tables(spark, root)
+    return reports.hires_missing_from_report(t.hire, t.submission, t.job_posting, t.person, t.company,
+                                             t.payment, t.hire_message, t.message, t.ledger_entry)
+
+
+# Agencies and outlook ------------------------------------------------------------------------
+
+def agency_scorecard(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Per agency: submissions, interviews and hires against an average agency, and earnings."""
+    t = Tables(spark, root)
+    nets = hires.hire_ledger_nets(_hire_rows(t), t.ledger_entry, t.company, t.conversion_rate,
+                                  resolve_as_of(spark, as_of))
+    return agencies.agency_scorecard(t.submission, t.submission_status_history, t.person, t.company, t.hire, nets)
+
+
+def agency_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency, currency and month: opening balance, earnings, deductions and closing balance."""
+    t = Tables(spark, root)
+    return agencies.agency_monthly_statement(t.ledger_entry, t.company, t.hire)
+
+
+def candidate_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate records that belong to one person, linked by email address."""
+    t = Tables(spark, root)
+    return agencies.candidate_identity(t.submission, t.person)
+
+
+def stage_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer company and month: submissions standing in each active status at its end."""
+    t = Tables(spark, root)
+    return outlook.stage_backlog_by_month(t.submission_status_history, t.submission, t.job_posting)
+
+
+def expected_hires(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer company: open submissions and the hires to expect from them."""
+    t = Tables(spark, root)
+    return outlook.expected_hires(t.submission, t.submission_status_history, t.job_posting)

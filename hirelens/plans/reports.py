@@ -56,6 +56,41 @@ def award_report(rows: DataFrame, contract: DataFrame, company: DataFrame, ledge
     return out.select(AWARD_REPORT_COLUMNS)
 
 
+def known_parties(hire: DataFrame, submission: DataFrame, job_posting: DataFrame, person: DataFrame,
+                  company: DataFrame) -> DataFrame:
+    """Hires with their posting, hiring manager and recruiter, all of them and the companies of both
+    people being known."""
+    rows = H.with_parties(H.hire_rows(hire, submission, job_posting), person)
+    for side in ("manager_company_id", "recruiter_company_id"):
+        rows = rows.join(company.select(F.col("company_id").alias(side)), side, "left_semi")
+    return rows
+
+
+def accepted_submissions(hire_message: DataFrame, message: DataFrame) -> DataFrame:
+    """Submissions with an award request that was accepted."""
+    return (hire_message.select("submission_id", F.col("message_id").alias("request_message_id"))
+            .join(A.replies(message).where(F.col("response_code") == "A"), "request_message_id")
+            .select("submission_id").distinct())
+
+
+def hires_missing_from_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
+                              person: DataFrame, company: DataFrame, payment: DataFrame,
+                              hire_message: DataFrame, message: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every hire that :func:`hire_report` leaves out, with all the reasons: an unknown party, no
+    payment record, no accepted award, no placement transaction."""
+    found = {
+        "no_party": known_parties(hire, submission, job_posting, person, company).select("hire_id"),
+        "no_payment": payment.select("hire_id").distinct(),
+        "no_acceptance": accepted_submissions(hire_message, message),
+        "no_transaction": L.latest_placement_transaction(ledger).select("submission_id"),
+    }
+    rows = hire.select("hire_id", "submission_id", "award", "currency_code")
+    for reason, there in found.items():
+        rows = (rows.join(there.withColumn("there", F.lit(True)), there.columns[0], "left")
+                .withColumn(reason, F.col("there").isNull()).drop("there"))
+    return rows.where(" OR ".join(found)).select("hire_id", "award", "currency_code", *found)
+
+
 HIRE_REPORT_COLUMNS = [
     "hire_id", "submission_id", "job_posting_id", "posting_company_id", "manager_company_id",
     "hiring_manager_person_id", "recruiter_person_id", "comp_owner_id", "hire_date",
@@ -86,11 +121,8 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
     from its own source and joined on. Repeated payment records are removed
     before the join, so no wide row has to be compared.
     """
-    rows = H.with_parties(H.hire_rows(hire, submission, job_posting), person)
-    accepted_subs = (hire_message.select("submission_id", F.col("message_id").alias("request_message_id"))
-                     .join(A.replies(message).where(F.col("response_code") == "A"), "request_message_id")
-                     .select("submission_id").distinct())
-    rows = saved(rows.join(accepted_subs, "submission_id", "left_semi"))
+    rows = known_parties(hire, submission, job_posting, person, company)
+    rows = saved(rows.join(accepted_submissions(hire_message, message), "submission_id", "left_semi"))
     terms = company.select(F.col("company_id").alias("manager_company_id"),
                            F.col("payment_term").alias("term"))
     pays = H.distinct_payments(payment.select(
