@@ -2,7 +2,7 @@
 
 The model file is a protocol buffer. Its pieces, scores and normaliser settings are read
 from there and rebuilt as a tokenizer that encodes whole batches on several threads. The
-sentencepiece library encodes the same texts, and where the two differ its ids are kept.
+sentencepiece library confirms the ids of each word, and corrects them where the two differ.
 
 Where the model has no piece that goes on past a word, texts are encoded word by word: each
 new word goes through both libraries once, and its ids are remembered.
@@ -16,6 +16,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ SPACE = "▁"  # the visible mark that stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Words whose ids a Python worker remembers before it starts afresh, and their greatest length.
-REMEMBERED, LONG_WORD = 400_000, 100
+REMEMBERED, LONG_WORD = 250_000, 100
 #: New words that the rebuilt tokenizer encodes as one text.
 TOGETHER = 64
 #: The space in front of each word but the first, which every encoded word gets back.
@@ -133,17 +134,23 @@ class Encoder:
         fresh = list({word for words in texts for word in words}.difference(self.ids))
         right = self.reference.encode(fresh, num_threads=1)
         # The rebuilt tokenizer takes many words as one text, which costs it much less than one by
-        # one. Only if the ids of such a text differ is each of its words compared.
+        # one. Its ids are kept where sentencepiece confirms them. Only if those of such a text
+        # differ is each word encoded alone, and a word that still differs is corrected.
         together = TOGETHER if self.by_words else 1
         starts = range(0, len(fresh), together)
         joined = self.tokenizer.encode_batch_fast(
             [" ".join(fresh[i:i + together]) for i in starts], add_special_tokens=False)
         for i, own in zip(starts, joined):
-            part = slice(i, i + together)
-            if own.ids != [x for ids in right[part] for x in ids]:
-                alone = self.tokenizer.encode_batch_fast(fresh[part], add_special_tokens=False)
-                self.unequal.update(w for w, x, y in zip(fresh[part], alone, right[part]) if x.ids != y)
-        self.ids.update((word, array("i", ids).tobytes()) for word, ids in zip(fresh, right))
+            words, confirmed = fresh[i:i + together], right[i:i + together]
+            found = array("i", own.ids)
+            if found == array("i", chain.from_iterable(confirmed)):
+                ends = list(accumulate(map(len, confirmed)))
+                self.ids.update((word, found[start:end].tobytes()) for word, start, end in zip(words, [0, *ends], ends))
+                continue
+            for word, alone, ids in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), confirmed):
+                self.ids[word] = array("i", alone.ids if alone.ids == ids else ids).tobytes()
+                if alone.ids != ids:
+                    self.unequal.add(word)
         ids = [b"".join(map(self.ids.__getitem__, words)) for words in texts]
         parity = [self.unequal.isdisjoint(words) for words in texts]
         for word in fresh:
@@ -166,8 +173,8 @@ def encode(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
            keep_text: bool = False) -> DataFrame:
     """The token ids of every whole text, without begin and end tokens.
 
-    Returns ``doc_id``, ``ids`` and ``parity``: whether both libraries gave these ids; if
-    not, they are sentencepiece's. With ``keep_text`` there is the ``text``, too. ``model`` is the
+    Returns ``doc_id``, ``ids`` and ``parity``: whether the sentencepiece library confirms the
+    rebuilt tokenizer's ids; where it doesn't, they are corrected. With ``keep_text`` there is the ``text``, too. ``model`` is the
     path of a SentencePiece model on every worker, by default ``piece_bpe_32k.model`` in the
     folder that TOKENIZER_DIR names there.
     A NULL text has NULL ids, an empty one none. Repeated rows are encoded alike, and an
