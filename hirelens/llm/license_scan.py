@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,10 +73,6 @@ TEMPLATES = {
         CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE""",
     "BSD-2-Clause": BSD_CLAUSES + BSD_DISCLAIMER,
     "BSD-3-Clause": BSD_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER,
-    "Apache-2.0-text": """
-        Apache License Version 2.0, January 2004 [http://www.apache.org/licenses/]
-        [https://www.apache.org/licenses/] TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND
-        DISTRIBUTION""",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT-notice": "released under the [terms of the] MIT License",
     "GPL-notice": """
@@ -96,6 +93,19 @@ TEMPLATES = {
     "CC-notice": """
         This work is licensed under a Creative Commons Attribution <4> [International] License""",
 }
+#: Licenses whose whole terms are looked for, as in the files of the folder ``licenses``.
+WHOLE_LICENSES = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1")
+
+
+def terms(license: str) -> str:
+    """The terms of a license: its text without title, preamble and advice on how to apply it."""
+    text = (files(__package__) / "licenses" / f"{license}.txt").read_text("utf-8")
+    return text[text.index("TERMS AND CONDITIONS"):text.index("END OF TERMS AND CONDITIONS")]
+
+
+def all_templates() -> dict[str, str]:
+    """The markups of all phrases, notices and whole licenses, by label."""
+    return PHRASES | TEMPLATES | {f"{name}-text": terms(name) for name in WHOLE_LICENSES}
 
 
 class Template:
@@ -179,13 +189,13 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Returns ``doc_id``, ``n_words``, ``matches`` (label, first word and the word after the
     last, for every place, by place) and ``score``, the share of the text's words that are
-    license wording. ``templates`` are markups by label, by default ``PHRASES`` and
-    ``TEMPLATES``; each has to begin with wording outside the markup.
+    license wording. ``templates`` are markups by label, by default
+    :func:`all_templates`; each has to begin with wording outside the markup.
 
     NULL and empty texts have no words, no matches and score 0. Repeated rows are scanned
     alike, and an empty table stays empty.
     """
-    markups = PHRASES | TEMPLATES if templates is None else templates
+    markups = all_templates() if templates is None else templates
     compiled = {label: Template(markup) for label, markup in markups.items()}
     kind = docs.schema[doc_id].dataType.simpleString()
     place = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

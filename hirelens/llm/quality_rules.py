@@ -17,22 +17,41 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = r"""[.!?:;…。！？；：।؟۔][\s"'”’»)\]]*$"""
 #: Menus and breadcrumb trails: short items between separators.
 NAVIGATION = r"(?:[|»›•·][^|»›•·]{0,40}){3}"
-#: Wording of page furniture.
-BOILERPLATE = (r"(?i)\b(?:all rights reserved|cookies? (?:policy|settings)|accept (?:all )?cookies"
-               r"|privacy policy|terms of (?:use|service)|enable javascript|click here|read more"
-               r"|sign (?:in|up)|log ?in|subscribe (?:now|to our)|share (?:this|on)|powered by)\b")
+#: Wording of page furniture in English, French, German and Spanish.
+FURNITURE = [
+    r"all rights reserved|cookies? (?:policy|settings)|accept (?:all )?cookies|privacy policy"
+    r"|terms of (?:use|service)|enable javascript|click here|read more|sign (?:in|up)|log ?in"
+    r"|subscribe (?:now|to our)|share (?:this|on)|powered by",
+    r"tous droits réservés|accepter (?:tous )?les cookies|politique de (?:confidentialité|cookies)"
+    r"|conditions (?:générales )?d['’]utilisation|mentions légales|cliquez ici|lire la suite"
+    r"|se connecter|s['’](?:inscrire|abonner)",
+    r"alle rechte vorbehalten|(?:alle )?cookies akzeptieren|cookie-einstellungen|datenschutzerklärung"
+    r"|nutzungsbedingungen|impressum|hier klicken|weiterlesen|jetzt (?:anmelden|registrieren|abonnieren)",
+    r"todos los derechos reservados|aceptar (?:todas )?las cookies|política de (?:privacidad|cookies)"
+    r"|(?:términos|condiciones) de uso|aviso legal|haga clic aquí|leer más|iniciar sesión|suscríbete",
+]
+BOILERPLATE = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(FURNITURE)})(?!\p{{L}})"
+#: Such wording makes a line page furniture from this share of its characters on.
+FURNITURE_SHARE = 1 / 8
 
 
 def symbols(text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
 
 
+def is_furniture(line: Column) -> Column:
+    """True where the wording of page furniture makes up much of a line. A long paragraph
+    that merely mentions a privacy policy is none."""
+    other = F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    return line.rlike(BOILERPLATE) & (F.length(line) - other >= FURNITURE_SHARE * F.length(line))
+
+
 def line_fails(line: Column) -> Column:
     """True for a line that ends in the middle of a sentence, has a symbol for every
     ten words or more, or reads as a menu or page furniture. Blank lines pass."""
     return (F.trim(line) != "") & (
         ~line.rlike(SENTENCE_END) | (10 * symbols(line) > F.size(F.split(line, " ")))
-        | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE))
+        | line.rlike(NAVIGATION) | is_furniture(line))
 
 
 def repeated_words(words: Column, hashes: Column) -> Column:

@@ -61,6 +61,17 @@ def test_failing_lines_go_and_texts_that_lose_too_much_are_rejected(spark):
     assert sorted(r[0] for r in kept.collect()) == [1, 3]
 
 
+def test_page_furniture_is_weighed_against_the_line(spark):
+    story = "They asked us to read more about the harbour, and so we spent the whole winter in its archive. " * 2
+    lines = {story: False, "Read more.": True, "© 2020 Example. All rights reserved.": True,
+             "Nous avons lu la suite.": False, "Lire la suite.": True, "TOUS DROITS RÉSERVÉS.": True,
+             "Hier klicken!": True, "Haga clic aquí.": True, "Leer más.": True, "Unser Impressum.": True,
+             "The blog inspired them.": False, " ": False}
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    fails = rows.select("line", quality_rules.line_fails(rows.line)).collect()
+    assert dict(map(tuple, fails)) == lines
+
+
 def test_token_counts_and_ids_equal_the_library(docs, spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -157,14 +168,39 @@ def test_more_licenses_are_recognised(spark):
             " 2.1 of the License, or (at your option) any later version.")
     texts = {"BSD-2-Clause": bsd[0] + bsd[2], "BSD-3-Clause": "".join(bsd),
              "LGPL-notice": free.format("Lesser"), "AGPL-notice": free.format("Affero"),
-             "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-             "Apache-2.0-text": "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n"
-                                "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"}
+             "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."}
     rows = spark.createDataFrame([*enumerate(texts.values())], "doc_id long, text string")
     found = by_id(license_scan.scan(rows))
     assert [{m.label for m in found[i].matches} - {"gpl"} for i in range(len(texts))] == [{x} for x in texts]
 
 
+def test_whole_licenses_match_only_unchanged(spark):
+    rows = []
+    for name in license_scan.WHOLE_LICENSES:
+        body = license_scan.terms(name)
+        middle = body.index(" not ", len(body) // 2)
+        rows += [(f"{name}-text", "Title\n" + " ".join(body.split()) + "\nEND"),
+                 (f"{name} changed", body[:middle] + body[middle + 4:]),
+                 (f"{name} begun", body[:300])]
+    found = by_id(license_scan.scan(spark.createDataFrame(rows, "doc_id string, text string")))
+    whole = {i: {m.label for m in r.matches if m.label.endswith("-text")} for i, r in found.items()}
+    assert whole == {i: {i} if i.endswith("-text") else set() for i, _ in rows}
+
+
+def test_license_places_equal_a_plain_search(spark):
+    """Random texts of a few words, so that phrases overlap, repeat and break off."""
+    draw = random.Random(6)
+    words = ["cc", "by", "CC-BY", "general", "public", "License", "all rights", "reserved", "é", "x1"]
+    texts = [draw.choice([" ", "\n", ", "]).join(draw.choices(words, k=draw.randint(0, 40))) for _ in range(200)]
+    found = by_id(license_scan.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        want = sorted((k, label) for label, phrase in license_scan.PHRASES.items() for k in range(len(own))
+                      if own[k:k + len(phrase.split())] == phrase.split())
+        assert found[i].n_words == len(own)
+        assert sorted((m.start, m.label) for m in found[i].matches) == want
+
+
 def test_classifier_agrees_with_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
