@@ -18,9 +18,9 @@ The deduplication state has no watermark on purpose: a late row may arrive
 at any time. Its size is one key per distinct row and it is spread over the
 shuffle partitions; on a cluster use the RocksDB state store provider.
 
-The aggregations run in complete mode; each micro-batch rewrites the result
-table as a new version (see :mod:`hirelens.sources.tables`), so a reader
-never sees a half-written result and a replayed batch writes the same rows.
+Each micro-batch writes only the keys whose totals it has changed, as a new version of
+the result table (see :mod:`hirelens.sources.tables`). A reader never sees a half-written
+result, and a replayed batch writes the same rows again.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from hirelens.plans.funnel import distinct_submissions
 from hirelens.session import checkpoint_root
 from hirelens.sources.catalog import check_files, read_table, table_path
 from hirelens.sources.schemas import SCHEMAS
-from hirelens.sources.tables import current_version_path, is_file, read_current, replace_table
+from hirelens.sources.tables import change_table, current_folders, is_file, read_current, replace_table
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -86,11 +86,20 @@ def interview_funnel_report(counts: DataFrame, submission: DataFrame) -> DataFra
         F.min("creation_date").alias("earliest_interview_date"))
 
 
-def publish_funnel(spark: SparkSession, counts: str, out: str, submission_root: str) -> None:
-    """Write the funnel from the stored counts and the submissions as they are now."""
+def publish_funnel(spark: SparkSession, counts: str, out: str, submission_root: str,
+                   rebuild: bool = False) -> None:
+    """Bring the stored funnel in line with the stored counts and the submissions as they are now.
+
+    Only postings whose row is new or different are written, unless ``rebuild`` is set. A posting
+    that loses all its submissions goes with the next rebuild.
+    """
+    key = ["job_posting_id"]
     report = interview_funnel_report(read_current(spark, counts),
                                      read_table(spark, submission_root, "submission"))
-    replace_table(report, out, key=["job_posting_id"], sort=["job_posting_id"])
+    if rebuild or current_folders(spark, out)[0] is None:
+        replace_table(report, out, key=key, sort=key)
+    else:
+        change_table(report.subtract(read_current(spark, out)), out, key)
 
 
 def ledger_balance_updates(lines: DataFrame) -> DataFrame:
@@ -107,7 +116,10 @@ def ledger_balance_updates(lines: DataFrame) -> DataFrame:
 
 def _publisher(out: str, key: list[str], then: Callable[[], None] | None):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, out, key=key, sort=key)
+        if batch_id:
+            change_table(batch, out, key)
+        else:  # a stream without a past doesn't build on what another one has left
+            replace_table(batch, out, key=key, sort=key)
         if then:
             then()
     return publish
@@ -118,7 +130,7 @@ def start(updates: DataFrame, out: str, checkpoint: str, key: list[str],
           then: Callable[[], None] | None = None) -> StreamingQuery:
     """Start a query that keeps the stored result at ``out`` current, and calls
     ``then`` after each update."""
-    writer = (updates.writeStream.outputMode("complete")
+    writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_publisher(out, key, then)))
     if once:
@@ -142,10 +154,9 @@ def state_folder(spark: SparkSession, report: str, source: str, schema: str = ""
 
 
 def _result(spark: SparkSession, out: str, updates: DataFrame) -> DataFrame:
-    current = current_version_path(spark, out)
-    if current is None:
+    if current_folders(spark, out)[0] is None:
         return spark.createDataFrame([], updates.schema)
-    return spark.read.parquet(current)
+    return read_current(spark, out)
 
 
 def funnel_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -179,16 +190,17 @@ def run_stream(spark: SparkSession, report: str, source: str, out: str, checkpoi
 
     ``report`` is ``funnel`` (status history rows arriving under ``source``;
     submissions read anew from ``submission_root`` for every update) or ``ledger`` (journal lines
-    arriving under ``source``). The result table at ``out`` gets a new
-    version per micro-batch; ``checkpoint`` must be a shared folder.
+    arriving under ``source``). The result table at ``out`` gets the changed rows of every
+    micro-batch; ``checkpoint`` must be a shared folder.
     """
     if report == "funnel":
         if submission_root is None:
             raise ValueError("the funnel stream needs the folder holding the submission table")
         counts = f"{out.rstrip('/')}/by_submission"
         then = lambda: publish_funnel(spark, counts, out, submission_root)
-        if current_version_path(spark, counts):
-            then()  # submissions may have come since the last run, without new history
+        if current_folders(spark, counts)[0]:
+            # Submissions may have come or changed since the last run, without new history.
+            publish_funnel(spark, counts, out, submission_root, rebuild=True)
         updates = interview_count_updates(read_stream(spark, source, "submission_status_history"))
         return start(updates, counts, checkpoint, ["submission_id"], once, processing_time, then)
     if report == "ledger":
