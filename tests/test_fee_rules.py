@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -90,3 +91,35 @@ def test_fees_are_flat_or_a_share_of_the_salary(spark):
             7: ("Fixed", "Fixed", "10", None)}
     assert {r[0]: tuple(r[1:]) for r in awards.award_fee(fx).collect()} == {
         i: (kind, shown, number(fee), number(usd)) for i, (kind, shown, fee, usd) in want.items()}
+
+
+def test_rates_follow_the_start_date_and_the_posting(spark):
+    time = lambda text: text and dt.datetime.fromisoformat(text)
+    rate = lambda day, value, source="EUR": {"source_currency_code": source, "target_currency_code": "USD",
+                                             "effective_date": time(day), "value": Decimal(value)}
+    rates = table(spark, "conversion_rate", rate("2013-01-01", "1.25"), rate("2013-03-01", "1.335"),
+                  rate("2013-03-01", "1.30"), rate("2013-06-01", "1.5"))
+    posted, created, asked = "2013-01-10", "2013-01-05", "2013-03-20"
+    cases = [
+        # request currency, posting currency, start date; then probe time, rate, salary, shown date and rate
+        ("EUR", "EUR", "2013-07-02", posted, "1.25", "125.01", "2013-01-01", "1.25"),  # starts after the run date
+        ("EUR", "EUR", "2013-07-01", "2013-07-01", "1.5", "150.02", "2013-06-01", "1.50"),
+        (" eur", "EUR", None, "2013-03-01", "1.335", "133.51", "2013-03-01", "1.34"),  # larger of two rates
+        ("USD", "EUR", "2013-02-01", "2013-03-01", "1", "100.01", posted, "1.00"),
+        ("EUR", "USD", "2013-07-02", posted, "1.25", "125.01", created, "1.00"),
+        ("EUR", "USD", "2013-04-01", "2013-04-01", "1.335", "133.51", "2013-04-01", "1.00"),
+        ("usd", "EUR", None, "2013-03-01", None, None, None, None),
+        (None, None, None, "2013-03-01", None, None, None, None),
+    ]
+    requests = spark.createDataFrame(
+        [(i, c[0], c[1], time(c[2]), time(asked), time(posted), time(created), Decimal("100.01"))
+         for i, c in enumerate(cases)],
+        "hire_message_id long, currency_code string, posting_currency string, hire_date timestamp_ntz,"
+        " request_date timestamp_ntz, posted_at timestamp_ntz, posting_created timestamp_ntz, salary decimal(12,2)")
+    fx = awards.award_fx(requests, rates, "2013-07-01")
+    number = lambda x: None if x is None else Decimal(x)
+    applied = {r[0]: tuple(r[1:]) for r in awards.hire_fx_conversion(fx).collect()}
+    shown = {r[0]: tuple(r[1:]) for r in awards.fx_reported_rate(fx, "2013-07-01").collect()}
+    for i, (*_, probe, usd, salary, date, reported) in enumerate(cases):
+        assert applied[i] == (time(probe), number(usd), number(salary)), i
+        assert shown[i] == (time(date), number(reported)), i
