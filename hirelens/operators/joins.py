@@ -115,12 +115,14 @@ def salted_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
 
     Each fact row gets a salt from a hash of ``spread_by`` (a column that
     varies within a key), and each lookup row is repeated once per salt; the
-    join on ``(key, salt)`` then spreads a hot key over ``buckets`` tasks
-    whatever the join strategy. The lookup grows ``buckets`` times, so this
-    is meant for dimensions much smaller than the facts.
+    join on ``(key, salt)`` then spreads a hot key over ``buckets`` tasks.
+    The lookup grows ``buckets`` times, so this is meant for dimensions much
+    smaller than the facts. It is always shuffled: Spark's size estimate
+    leaves out the repeats, and would have the driver collect and broadcast a
+    lookup many times over the broadcast threshold.
     """
     salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int")
     salted_facts = facts.withColumn("_salt", salt)
     salted_lookup_rows = lookup.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).hint("merge")
     return salted_facts.join(salted_lookup_rows, [key, "_salt"], how).drop("_salt")

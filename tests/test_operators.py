@@ -22,6 +22,15 @@ def test_salted_lookup_equals_plain_join(spark):
     assert salted.count() == facts.count()
 
 
+def test_salted_lookup_is_never_broadcast(spark, tmp_path):
+    # Many alike rows make a small file, which Spark takes for a small lookup.
+    spark.range(1000).select(F.col("id").alias("company"), F.lit("E").alias("kind")).write.parquet(str(tmp_path / "lookup"))
+    facts = spark.range(50).select(F.col("id").alias("txn"), (F.col("id") % 5).alias("company"))
+    salted = salted_lookup(facts, spark.read.parquet(str(tmp_path / "lookup")), "company", "txn")
+    assert salted.where("kind = 'E'").count() == 50
+    assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_per_group_takes_highest_order(spark):
     df = spark.createDataFrame([(1, 10, "a"), (1, 12, "b"), (1, 12, "b"), (2, 5, None)],
                                "g long, t long, v string")
