@@ -459,7 +459,7 @@ def contractor_assignment_report(spark: SparkSession, root: str) -> DataFrame:
 
 def hire_geography(spark: SparkSession, root: str) -> DataFrame:
     """Per hire: US or International, and the country of the posting's location."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, shuffled=True)
     return details.hire_geography(_hire_rows(t), t.posting_detail)
 
 

@@ -87,22 +87,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return rows
 
 
+#: Tables that stay small however much the marketplace grows: one row per currency and month, or per
+#: industry, job category and postal code.
+SMALL_TABLES = ("conversion_rate", "classification")
+
+
 class Tables:
     """Lazily read operational tables under one root folder.
 
     Each table is read once per instance; the DataFrames are plans, not data,
     so sharing them only shares the scan definition and lets Spark reuse
     exchanges when a report reads a table twice.
+
+    With ``shuffled``, joins shuffle every table but the small ones. Spark
+    judges a table by its compressed files, so a million rows may pass for
+    small enough to broadcast. A report that joins most of the tables would
+    have the driver hold many such broadcasts at once.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shuffled: bool = False):
         self.spark = spark
         self.root = root
+        self.shuffled = shuffled
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            rows = read_table(self.spark, self.root, name)
+            self._frames[name] = rows.hint("merge") if self.shuffled and name not in SMALL_TABLES else rows
         return self._frames[name]
