@@ -26,7 +26,7 @@ def root(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["hire_geography", "hire_report_enriched"])
+@pytest.mark.parametrize("name", ["hire_geography", "hire_report_enriched", "hire_report_fields"])
 def test_growing_tables_are_not_broadcast(spark, root, name):
     scans = broadcast_scans(getattr(jobs, name)(spark, root))
     assert all("effective_date" in columns for columns in scans), scans
