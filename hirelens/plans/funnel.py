@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.scalars import one_of, ratio_2dp
-from hirelens.operators.rows import drop_copies
+from hirelens.operators.rows import drop_copies, partitions_for
 from hirelens.plans.codes import (
     ACTIVE_INTERVIEW_STATUSES, ACTIVE_STATUSES, HIRED_STATUSES, IN_PERSON_STATUSES,
     NOT_OPENED_STATUSES, PHONE_STATUSES, REJECTED_STATUSES, REPORTABLE_STAGES,
@@ -38,7 +38,7 @@ def _tag(status: str) -> str:
     return "s%02d" % REPORTABLE_STAGES[status]
 
 
-def distinct_submissions(submission: DataFrame) -> DataFrame:
+def distinct_submissions(submission: DataFrame, partitions: int | None = None) -> DataFrame:
     """Submissions with exact repeats removed, keeping the funnel's columns,
     hash-partitioned by submission.
 
@@ -48,10 +48,10 @@ def distinct_submissions(submission: DataFrame) -> DataFrame:
     every use of this plan identical, so Spark computes its shuffle once.
     """
     rows = submission.select(SID, PID, "submission_status", "creation_date")
-    return drop_copies(rows.where(F.col(SID).isNotNull()), SID)
+    return drop_copies(rows.where(F.col(SID).isNotNull()), SID, partitions)
 
 
-def distinct_history(history: DataFrame, statuses=None) -> DataFrame:
+def distinct_history(history: DataFrame, statuses=None, partitions: int | None = None) -> DataFrame:
     """Status history rows with exact repeats removed, hash-partitioned by submission.
 
     ``statuses`` keeps only rows whose status is in the list; the filter is
@@ -60,25 +60,27 @@ def distinct_history(history: DataFrame, statuses=None) -> DataFrame:
     h = history.select("submission_status_history_id", SID, "status", "creation_date")
     if statuses is not None:
         h = h.where(F.col("status").isin(list(statuses)))
-    return drop_copies(h, SID)
+    return drop_copies(h, SID, partitions)
 
 
 def history_by_submission(submission: DataFrame, history: DataFrame,
                           furthest: bool = True, current: bool = True,
-                          interviews: bool = True) -> DataFrame:
+                          interviews: bool = True, partitions: int | None = None) -> DataFrame:
     """One row per submission that has relevant history.
 
     Carries its posting, its creation time (``sub_created``), its phone and
     in-person history row counts and, per reportable status, the latest time
     it was reached ever (``ever_sNN``) and while it is the submission's
-    current status (``now_sNN``)."""
+    current status (``now_sNN``). ``partitions`` is given by callers that join
+    the result to :func:`distinct_submissions` dealt out alike."""
+    partitions = partitions or partitions_for(submission, history)
     wanted = set()
     if interviews:
         wanted |= set(PHONE_STATUSES) | set(IN_PERSON_STATUSES)
     if furthest or current:
         wanted |= set(REPORTABLE_STAGES)
-    s = distinct_submissions(submission).withColumnRenamed("creation_date", "sub_created")
-    h = distinct_history(history, sorted(wanted))
+    s = distinct_submissions(submission, partitions).withColumnRenamed("creation_date", "sub_created")
+    h = distinct_history(history, sorted(wanted), partitions)
     hs = h.join(s, SID)
     st, ts, cur = F.col("status"), F.col("creation_date"), F.col("submission_status")
     aggs: list[Column] = []
@@ -184,8 +186,9 @@ def posting_submission_summary(submission: DataFrame, history: DataFrame) -> Dat
     history summary, then adds the interview rate. Active interviews is NULL
     when the posting has no interview history, as in the funnel's definition.
     """
-    s = distinct_submissions(submission)
-    per_sub = history_by_submission(submission, history).drop(PID, "sub_created")
+    partitions = partitions_for(submission, history)
+    s = distinct_submissions(submission, partitions)
+    per_sub = history_by_submission(submission, history, partitions=partitions).drop(PID, "sub_created")
     joined = s.join(per_sub, SID, "left")
     interviewed = (F.coalesce(F.col("phone_rows"), F.lit(0))
                    + F.coalesce(F.col("in_person_rows"), F.lit(0))) > 0
@@ -228,8 +231,9 @@ def employer_funnel_rollup(job_posting: DataFrame, submission: DataFrame,
     posting is; a second aggregation rolls postings up per company. Neither
     needs a distinct count.
     """
-    s = distinct_submissions(submission)
-    per_sub = history_by_submission(submission, history, furthest=False, current=False)
+    partitions = partitions_for(submission, history)
+    s = distinct_submissions(submission, partitions)
+    per_sub = history_by_submission(submission, history, furthest=False, current=False, partitions=partitions)
     interviewed = per_sub.where((F.col("phone_rows") + F.col("in_person_rows")) > 0).select(
         SID, F.lit(True).alias("interviewed"))
     per_posting = (s.join(interviewed, SID, "left").groupBy(PID).agg(
