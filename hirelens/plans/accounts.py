@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.scalars import add_days, floor_at, run_date
 from hirelens.operators.joins import salted_lookup
-from hirelens.operators.rows import drop_copies, saved
+from hirelens.operators.rows import drop_copies, partitions_for, saved
 from hirelens.plans.codes import MIN_DUE_TERM_DAYS, SPEND_TYPES, SPLIT_PLACEMENT
 from hirelens.plans.ledger import employer_spend
 
@@ -78,8 +78,9 @@ def status_durations(history: DataFrame, submission: DataFrame, job_posting: Dat
     submission's last stay is still open and isn't counted. Late history rows take their place by
     the time of the change. Statuses are compared as stored.
     """
+    partitions = partitions_for(history, submission)
     changes = drop_copies(history.where("status IS NOT NULL").select(
-        SID, "submission_status_history_id", "status", "creation_date"), SID)
+        SID, "submission_status_history_id", "status", "creation_date"), SID, partitions)
     in_order = Window.partitionBy(SID).orderBy("creation_date", "submission_status_history_id")
     begun = (changes.withColumn("before", F.lag("status").over(in_order))
              .where("before IS NULL OR before != status"))
@@ -90,7 +91,7 @@ def status_durations(history: DataFrame, submission: DataFrame, job_posting: Dat
                            F.max("stay").alias("longest")))
     sums = lambda stays, submissions: [F.sum(stays).alias("stays"), submissions.alias("submissions"),
                                        F.sum("total").alias("total"), F.max("longest").alias("longest")]
-    per_posting = (drop_copies(submission.select(SID, PID), SID).join(per_submission, SID)
+    per_posting = (drop_copies(submission.select(SID, PID), SID, partitions).join(per_submission, SID)
                    .groupBy(PID, "status").agg(*sums("stays", F.count("*"))))
     return (per_posting.join(job_posting.select(PID, CID), PID).groupBy(CID, "status")
             .agg(*sums("stays", F.sum("submissions")))

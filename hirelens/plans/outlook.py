@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.rows import drop_copies
+from hirelens.operators.rows import drop_copies, partitions_for
 from hirelens.plans.agencies import month_of, until_next_month
 from hirelens.plans.codes import ACTIVE_STATUSES, HIRED_STATUSES
 
@@ -20,13 +20,14 @@ def stage_backlog_by_month(history: DataFrame, submission: DataFrame, job_postin
     Only arrivals and departures are counted, and their running total gives the backlog, so a
     submission costs the same however long it waits.
     """
+    partitions = partitions_for(history, submission)
     changes = drop_copies(history.where("status IS NOT NULL").select(
-        SID, "submission_status_history_id", "status", "creation_date"), SID)
+        SID, "submission_status_history_id", "status", "creation_date"), SID, partitions)
     in_order = Window.partitionBy(SID).orderBy("creation_date", "submission_status_history_id")
     stands = changes.select(SID, "status", month_of("creation_date").alias("month"),
                             month_of("creation_date").alias("since"),
                             F.trunc(F.lead("creation_date").over(in_order), "month").alias("until"))
-    subs = drop_copies(submission.select(SID, PID), SID)
+    subs = drop_copies(submission.select(SID, PID), SID, partitions)
     known = stands.join(subs, SID)
     per_posting = known.groupBy(PID, "status", "since", "until").agg(F.count("*").alias("many"), F.max("month").alias("month"))
     per_company = per_posting.join(job_posting.select(PID, CID), PID)

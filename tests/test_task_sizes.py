@@ -9,7 +9,7 @@ import pytest
 
 from conftest import table
 from hirelens.operators import rows
-from hirelens.plans import funnel
+from hirelens.plans import accounts, funnel
 
 
 @pytest.fixture
@@ -31,3 +31,11 @@ def test_funnel_tasks_take_a_bounded_number_of_rows(tables):
     summary = funnel.posting_submission_summary(*tables)
     assert dealt_to(summary) == {"12"}
     assert [r.total_interviews for r in summary.collect()] == [10, 10]
+
+
+def test_stay_tasks_take_a_bounded_number_of_rows(spark, tables):
+    submission, history = tables
+    posting = table(spark, "job_posting", *[dict(job_posting_id=i, company_id=7) for i in range(2)])
+    stays = accounts.status_durations(history, submission, posting)
+    assert dealt_to(stays) == {"12"}
+    assert sorted((r.status, r.stays, r.mean_days) for r in stays.collect()) == [("Phone Interview", 20, 1.0), ("Unopened", 20, 1.0)]
