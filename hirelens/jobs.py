@@ -312,12 +312,15 @@ def award_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFram
                                 t.conversion_rate, t.submission_detail, resolve_as_of(spark, as_of))
 
 
-def hire_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
-    """The nightly hire report: paid, accepted, placed hires with terms and nets."""
-    t = Tables(spark, root, shuffled=True)
+def _hire_report(t: Tables, as_of: AsOf) -> DataFrame:
     return reports.hire_report(t.hire, t.submission, t.job_posting, t.person, t.company,
                                t.payment, t.hire_message, t.message, t.ledger_entry, t.contract,
-                               t.conversion_rate, t.party_detail, resolve_as_of(spark, as_of))
+                               t.conversion_rate, t.party_detail, as_of)
+
+
+def hire_report(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The nightly hire report: paid, accepted, placed hires with terms and nets."""
+    return _hire_report(Tables(spark, root, shuffled=True), resolve_as_of(spark, as_of))
 
 
 def hire_report_enriched(spark: SparkSession, root: str, as_of: AsOf = None,
@@ -331,10 +334,9 @@ def hire_report_enriched(spark: SparkSession, root: str, as_of: AsOf = None,
         notify = tuple(map(int, filter(None, spark.conf.get("hirelens.notify_company_ids", "").split(","))))
     t = Tables(spark, root, shuffled=True)
     as_of = resolve_as_of(spark, as_of)
-    base = hire_report(spark, root, as_of)
-    return reports.hire_report_enriched(base, t.hire, t.submission, t.job_posting, t.person, t.company,
-                                        t.hire_message, t.message, t.conversion_rate, t.posting_detail,
-                                        t.submission_detail, as_of, notify)
+    return reports.hire_report_enriched(_hire_report(t, as_of), t.hire, t.submission, t.job_posting,
+                                        t.person, t.company, t.hire_message, t.message, t.conversion_rate,
+                                        t.posting_detail, t.submission_detail, as_of, notify)
 
 
 def hire_report_fields(spark: SparkSession, root: str, as_of: AsOf = None,

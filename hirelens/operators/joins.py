@@ -108,6 +108,18 @@ def latest_per_group(df: DataFrame, group: Sequence[str], order: str,
         *group, F.col("_best." + order).alias(order), *[F.col("_best." + c).alias(c) for c in carry])
 
 
+def with_parts(rows: DataFrame, key: str, *parts: DataFrame, how: str = "left") -> DataFrame:
+    """``rows`` joined on ``key`` to each of ``parts``, tables that grow with them.
+
+    The parts are always shuffled. Spark judges a computed part by its compressed
+    shuffle files, so one with hundreds of thousands of rows may pass for small
+    enough to broadcast, and a wide report would have the driver hold several at once.
+    """
+    for part in parts:
+        rows = rows.join(part.hint("merge"), key, how)
+    return rows
+
+
 def salted_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
                   buckets: int = 16, how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``lookup`` table on ``key`` when one key may hold a

@@ -19,7 +19,7 @@ from hirelens.operators.rows import drop_copies
 from hirelens.functions.scalars import (
     add_days, days_between, elapsed_days, fiscal_year, floor_at, is_y, run_date, value_map,
 )
-from hirelens.operators.joins import party_interval_matches
+from hirelens.operators.joins import party_interval_matches, with_parts
 from hirelens.plans import ledger as L
 from hirelens.plans.awards import placement_label, replies
 from hirelens.plans.codes import (
@@ -78,7 +78,7 @@ def contract_interval_match(rows: DataFrame, contract: DataFrame) -> DataFrame:
     """Each hire with the contracts in force at its start date from the hiring
     manager's company to the recruiter or the recruiter's company."""
     matches = _vendor_matches(rows, contract, "hire_date", ("contract_id",))
-    return (rows.select(HID).join(matches, HID, "left")
+    return (with_parts(rows.select(HID), HID, matches)
             .select(HID, "contract_id", F.col("contract_id").isNotNull().alias("vendor_contract")))
 
 
@@ -90,14 +90,14 @@ def vendor_terms(rows: DataFrame, contract: DataFrame, ledger: DataFrame) -> Dat
                      .groupBy(HID).agg(F.bool_or(F.col("start_date") < F.col("sub_created"))
                                        .alias("contract_before_submission")))
     latest = L.latest_placement_transaction(ledger).select(SID, "transaction_type_id")
-    typed = (rows.select(HID, SID, "sub_created", "recruiter_activation")
-             .join(latest, SID, "left").join(at_submission, HID, "left"))
+    typed = with_parts(rows.select(HID, SID, "sub_created", "recruiter_activation"), SID, latest)
+    typed = with_parts(typed, HID, at_submission)
     days = days_between(F.col("recruiter_activation"), F.col("sub_created"))
     label = placement_label(F.col("transaction_type_id"), days, F.col("recruiter_activation"),
                             F.col("sub_created"),
                             F.coalesce(F.col("contract_before_submission"), F.lit(False)))
     typed = typed.select(HID, label.alias("placement_type"))
-    return (at_start.join(typed, HID, "left").select(
+    return (with_parts(at_start, HID, typed).select(
         HID, "contract_id",
         F.when(F.col("vendor_contract"), F.lit("Preferred")).otherwise(F.lit("Marketplace"))
         .alias("contract_terms"),
@@ -216,7 +216,7 @@ def hire_cycle_times(rows: DataFrame, hire_message: DataFrame, message: DataFram
                                  F.min("offer_accepted_date").alias("offer")))
     p = F.col("posting_created")
     start = elapsed_days(p, F.col("hire_date"))
-    return rows.join(per_sub, SID, "left").select(
+    return with_parts(rows, SID, per_sub).select(
         HID,
         elapsed_days(p, F.col("sub_created")).alias("time_to_inbox"),
         elapsed_days(p, F.col("accepted")).alias("time_to_fill_on_award"),

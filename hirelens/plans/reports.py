@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.scalars import rank_of, run_midnight
+from hirelens.operators.joins import with_parts
 from hirelens.operators.rows import drop_copies, saved
 from hirelens.plans import awards as A
 from hirelens.plans import details as D
@@ -122,7 +123,7 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
     before the join, so no wide row has to be compared.
     """
     rows = known_parties(hire, submission, job_posting, person, company)
-    rows = saved(rows.join(accepted_submissions(hire_message, message), "submission_id", "left_semi"))
+    rows = saved(with_parts(rows, "submission_id", accepted_submissions(hire_message, message), how="left_semi"))
     terms = company.select(F.col("company_id").alias("manager_company_id"),
                            F.col("payment_term").alias("term"))
     pays = H.distinct_payments(payment.select(
@@ -132,12 +133,13 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
     worksites = party_detail.select(F.col("party_id").alias("manager_company_id"), D.newest_address("Worksite").alias("site"))
     latest = L.latest_placement_transaction(ledger).select("submission_id", "transaction_id")
     revmod = L.revenue_modified_totals(ledger)
-    df = (rows.withColumn("hire_created", F.col("creation_date"))
-          .join(terms, "manager_company_id").join(pays, "hire_id")
-          .join(latest, "submission_id")
-          .join(L.hire_transaction_nets(ledger, company), "transaction_id", "left")
-          .join(revmod, "submission_id", "left").join(fees, "submission_id", "left")
-          .join(worksites, "manager_company_id", "left"))
+    df = rows.withColumn("hire_created", F.col("creation_date"))
+    df = with_parts(df, "manager_company_id", terms, how="inner")
+    df = with_parts(df, "manager_company_id", worksites)
+    df = with_parts(df, "hire_id", pays, how="inner")
+    df = with_parts(df, "submission_id", latest, how="inner")
+    df = with_parts(df, "submission_id", revmod, fees)
+    df = with_parts(df, "transaction_id", L.hire_transaction_nets(ledger, company))
     df = H.with_award_usd(df, conversion_rate, as_of).withColumn("usd_rate", F.col("hire_usd_rate"))
     rate = F.col("hire_usd_rate")
     df = df.withColumns({
@@ -153,7 +155,7 @@ def hire_report(hire: DataFrame, submission: DataFrame, job_posting: DataFrame,
         "revmod_flag": F.when(F.col("revmod_total") > 0, F.lit("TRUE")).otherwise(F.lit("")),
     })
     terms_by_contract = H.vendor_terms(rows, contract, ledger)
-    return df.join(terms_by_contract, "hire_id", "left").select(HIRE_REPORT_COLUMNS)
+    return with_parts(df, "hire_id", terms_by_contract).select(HIRE_REPORT_COLUMNS)
 
 
 def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFrame,
@@ -187,12 +189,11 @@ def hire_report_enriched(report: DataFrame, hire: DataFrame, submission: DataFra
         {name: f"{name}_answer" for name in D.PIVOTED_QUESTIONS.values()})
     names = company.select(F.col("company_id").alias("posting_company_id"),
                            F.col("name").alias("company_name"))
-    enriched = (report.join(first, "submission_id", "left").join(cycle, "hire_id", "left")
-                .join(fiscal, "hire_id", "left").join(periods, "hire_id", "left")
-                .join(D.hire_geography(rows, posting_detail), "hire_id", "left")
-                .join(people, "submission_id", "left").join(answers, "submission_id", "left")
-                .join(recruiters, "recruiter_person_id", "left")
-                .join(postings, "job_posting_id", "left").join(names, "posting_company_id", "left"))
+    enriched = with_parts(report, "hire_id", cycle, fiscal, periods, D.hire_geography(rows, posting_detail))
+    enriched = with_parts(enriched, "submission_id", first, people, answers)
+    enriched = with_parts(enriched, "recruiter_person_id", recruiters)
+    enriched = with_parts(enriched, "job_posting_id", postings)
+    enriched = with_parts(enriched, "posting_company_id", names)
     return enriched.withColumns(report_fields(as_of, notify_company_ids)).select(ENRICHED_COLUMNS)
 
 

@@ -30,3 +30,11 @@ def root(spark, tmp_path_factory):
 def test_growing_tables_are_not_broadcast(spark, root, name):
     scans = broadcast_scans(getattr(jobs, name)(spark, root))
     assert all("effective_date" in columns for columns in scans), scans
+
+
+@pytest.mark.parametrize("name", ["hire_report", "hire_report_enriched", "hire_report_fields"])
+def test_only_rates_are_broadcast_however_small_a_part_seems(spark, root, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(2**63 - 1))
+    plan = getattr(jobs, name)(session, root)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) == {"_asof_key"}
